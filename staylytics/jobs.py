@@ -279,3 +279,336 @@ def parse_feed_timestamps(spark, root):
 def feed_quarantine(spark, root):
     from staylytics.sources import csv_feed
     return csv_feed.quarantine(landing.csv_lines(spark, root))
+
+
+# -- day-range metrics -------------------------------------------------------------------
+
+# Span of the daily series: every calendar day of the stays' check-in years.
+SERIES_FIRST_DAY = "2023-01-01"
+SERIES_LAST_DAY = "2025-12-31"
+
+
+def daily_kpi_series(spark, root):
+    from staylytics.operators import intervals
+    return intervals.daily_kpi_series(worksheet_fact(spark, root), landing.rooms(spark, root),
+                                      SERIES_FIRST_DAY, SERIES_LAST_DAY)
+
+
+def approx_rooms_occupied_series(spark, root):
+    from staylytics.operators import intervals
+    return intervals.approx_rooms_occupied_series(worksheet_fact(spark, root),
+                                                  SERIES_FIRST_DAY, SERIES_LAST_DAY)
+
+
+def nightly_occupancy_by_room_type(spark, root):
+    from staylytics.operators import intervals
+    return intervals.nightly_occupancy_by_room_type(landing.stays(spark, root),
+                                                    landing.rooms(spark, root), AS_OF)
+
+
+def overlapping_room_stays(spark, root):
+    from staylytics.operators import intervals
+    return intervals.overlapping_room_stays(landing.stays(spark, root))
+
+
+# -- loads, upserts and the audit trail ------------------------------------------------
+
+def _run_dir(spark, job):
+    from staylytics.session import new_run_folder
+    return new_run_folder(spark, job)
+
+
+def full_load_worksheet(spark, root):
+    """Full set-based reload; returns the published fact."""
+    from staylytics.plans import worksheet
+    stays, guests, rooms = _inputs(spark, root)
+    res = worksheet.run_full_load(stays, guests, rooms, landing.audit_log(spark, root),
+                                  _run_dir(spark, "full_load_worksheet"), AS_OF, REPORT_DAY)
+    return res.fact
+
+
+def full_load_script(spark, root):
+    """Row-validating full load; returns the published fact."""
+    from staylytics.plans import script
+    stays, guests, rooms = _inputs(spark, root)
+    res = script.run_load(stays, guests, rooms, landing.audit_log(spark, root),
+                          _run_dir(spark, "full_load_script"), AS_OF, REPORT_DAY)
+    return res.fact
+
+
+def incremental_load_script(spark, root):
+    """Incremental run after a full load of the rows not updated since the cutoff.
+
+    Returns the fact rows of the stays in the incremental batch, as upserted.
+    """
+    from staylytics.plans import script
+    stays, guests, rooms = _inputs(spark, root)
+    audit = landing.audit_log(spark, root)
+    out = _run_dir(spark, "incremental_load_script")
+    earlier = stays.filter(~(F.col("last_updated") > X.date_literal(SINCE))
+                           | F.col("last_updated").isNull())
+    first = script.run_load(earlier, guests, rooms, audit, f"{out}/full", AS_OF, REPORT_DAY)
+    second = script.run_load(stays, guests, rooms, audit, f"{out}/incremental", AS_OF, REPORT_DAY,
+                             since=SINCE, prior_fact=first.fact,
+                             prior_staging=first.tables["stg_checkin_checkout"])
+    batch_ids = script.changed_since(stays, SINCE).select("stay_id")
+    return second.fact.join(batch_ids, "stay_id", "left_semi")
+
+
+def append_stay_staging(spark, root):
+    """Stay staging after a full load (rows landed before the cutoff) and one appended batch."""
+    from staylytics.sources import staging
+    s = landing.stays(spark, root)
+    path = f"{_run_dir(spark, 'append_stay_staging')}/stg_checkin_checkout"
+    cols = ["stay_id", "guest_id", "room_id", "checkin_ts", "checkout_ts", "status",
+            "total_amount", "last_updated", "ingest_seq", "load_timestamp"]
+    full = s.filter(F.col("load_timestamp") < X.ts_literal("2025-10-01 00:00:00"))
+    staging.replace_table(staging.stage_stays(full, staging.run_timestamp()).select(*cols), path)
+    batch = s.filter(F.col("last_updated") > X.date_literal("2025-09-20"))
+    staging.append_table(staging.stage_stays(batch, staging.run_timestamp()).select(*cols), path)
+    return spark.read.parquet(path)
+
+
+def stage_guest_master(spark, root):
+    from staylytics.sources import staging
+    path = f"{_run_dir(spark, 'stage_guest_master')}/stg_guest_master"
+    return staging.replace_table(staging.stage_guests(landing.guests(spark, root), staging.run_timestamp()), path)
+
+
+def stage_room_master(spark, root):
+    from staylytics.sources import staging
+    path = f"{_run_dir(spark, 'stage_room_master')}/stg_room_master"
+    return staging.replace_table(staging.stage_rooms(landing.rooms(spark, root), staging.run_timestamp()), path)
+
+
+def staging_row_counts(spark, root):
+    from staylytics.plans import worksheet
+    from staylytics.sources import staging
+    out = _run_dir(spark, "staging_row_counts")
+    ts = staging.run_timestamp()
+    stays, guests, rooms = _inputs(spark, root)
+    tables = {
+        "stg_guest_master": staging.replace_table(staging.stage_guests(guests, ts, blank_fill=False),
+                                                  f"{out}/stg_guest_master"),
+        "stg_room_master": staging.replace_table(staging.stage_rooms(rooms, ts, blank_fill=False),
+                                                 f"{out}/stg_room_master"),
+        "stg_checkin_checkout": staging.replace_table(staging.stage_stays(stays, ts),
+                                                      f"{out}/stg_checkin_checkout"),
+    }
+    return worksheet.staging_row_counts(tables)
+
+
+def upsert_stay_batch(spark, root):
+    """Merge the stays landed from the cutoff on into the fact built from earlier rows."""
+    from staylytics.operators import changes
+    from staylytics.sources import staging
+    stays, guests, rooms = _inputs(spark, root)
+    cut = X.ts_literal("2025-10-01 00:00:00")
+    target = enrich.fact_worksheet(stays.filter(F.col("load_timestamp") < cut), guests, rooms, AS_OF)
+    source = enrich.fact_worksheet(stays.filter(F.col("load_timestamp") >= cut), guests, rooms, AS_OF)
+    table = f"{_run_dir(spark, 'upsert_stay_batch')}/guest_stay"
+    before = staging.publish_snapshot(target, table)
+    merged = staging.publish_snapshot(changes.upsert(before, source), table)
+    return merged.select("stay_id", "guest_id", "room_id", "checkin_ts", "checkout_ts",
+                         "stay_duration_days", "total_amount", "status", "last_updated")
+
+
+def _valid_versions(spark, root):
+    stays, guests, rooms = _inputs(spark, root)
+    return dedupe.distinct_versions(
+        quality.drop_invalid(stays, guests, rooms).filter(F.col("stay_id").isNotNull()))
+
+
+def audit_stay_changes(spark, root):
+    from staylytics.operators import changes
+    return changes.audit_changes(_valid_versions(spark, root))
+
+
+def assign_audit_ids(spark, root):
+    """Ids for the audit rows of a load, above every id in the audit log."""
+    from staylytics.operators import changes
+    from staylytics.sources import staging
+    path = f"{_run_dir(spark, 'assign_audit_ids')}/audit_pending"
+    pending = staging.replace_table(changes.audit_changes(_valid_versions(spark, root)), path)
+    return changes.assign_audit_ids(pending, landing.audit_log(spark, root)).select("ingest_seq", "audit_id")
+
+
+def audit_backfill(spark, root):
+    """INSERT rows for fact stays never audited, appended with generated ids."""
+    from staylytics.operators import changes
+    from staylytics.sources import staging
+    out = _run_dir(spark, "audit_backfill")
+    audit = landing.audit_log(spark, root)
+    rows = staging.replace_table(
+        changes.audit_backfill(worksheet_fact(spark, root), audit, staging.run_timestamp()),
+        f"{out}/audit_pending")
+    staging.replace_table(changes.assign_audit_ids(rows, audit), f"{out}/guest_stay_audit_new")
+    return rows
+
+
+def unaudited_stays(spark, root):
+    from staylytics.operators import changes
+    return changes.unaudited(worksheet_fact(spark, root).select("stay_id"), landing.audit_log(spark, root))
+
+
+def audit_reconciliation(spark, root):
+    from staylytics.operators import changes
+    return changes.audit_reconciliation(worksheet_fact(spark, root), landing.audit_log(spark, root))
+
+
+def audit_activity_by_day(spark, root):
+    a = landing.audit_log(spark, root)
+    return (a.groupBy(F.to_date("changed_at").alias("change_date"),
+                      X.normalise_code("operation_type").alias("operation"))
+            .agg(F.count("*").alias("audit_rows"),
+                 F.count_distinct("stay_id").alias("stays"),
+                 F.count_if(F.col("stay_id").isNull()).alias("null_stay_rows")))
+
+
+def load_counts(spark, root):
+    """Row counts of one load under each rule set."""
+    from staylytics.operators import changes
+    stays, guests, rooms = _inputs(spark, root)
+    audit = landing.audit_log(spark, root)
+    ws_fact = worksheet_fact(spark, root)
+    kept = quality.drop_invalid(stays, guests, rooms)
+
+    def measure(variant, name, df):
+        return df.agg(F.count("*").alias("row_count")).select(
+            F.lit(variant).alias("variant"), F.lit(name).alias("measure"), "row_count")
+
+    parts = [
+        measure("worksheet", "extracted", stays),
+        stays.limit(0).agg(F.count("*").alias("row_count")).select(
+            F.lit("worksheet").alias("variant"), F.lit("dropped").alias("measure"), "row_count"),
+        measure("worksheet", "enriched", ws_fact),
+        measure("worksheet", "upserted", ws_fact),
+        measure("worksheet", "audited", changes.audit_backfill(ws_fact, audit)),
+        measure("worksheet", "fact", ws_fact),
+        measure("script", "extracted", stays),
+        measure("script", "dropped", quality.invalid_rows(stays, guests, rooms)),
+        measure("script", "enriched", kept),
+        measure("script", "upserted", kept.filter(F.col("stay_id").isNotNull())),
+        measure("script", "audited", changes.audit_changes(_valid_versions(spark, root))),
+        measure("script", "fact", script_fact(spark, root)),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def batch_replay_worksheet(spark, root):
+    """Fact after applying every nightly batch in order as a set-based merge."""
+    from staylytics.plans import replay
+    stays, guests, rooms = _inputs(spark, root)
+    log = replay.write_batches(stays, _run_dir(spark, "batch_replay_worksheet"))
+    state = replay.state_from_log(log, stays.columns)
+    return enrich.enrich_rows_worksheet(state, guests, rooms, AS_OF, key_source=stays).select(
+        "stay_id", "guest_id", "guest_full_name", "room_id", "room_type", "checkin_ts",
+        "checkout_ts", "stay_duration_days", "booking_source", "total_amount", "payment_mode",
+        "status", "last_updated")
+
+
+def resume_after_stop(spark, root):
+    """Audit rows of a restartable batch replay, one INSERT per stay."""
+    from staylytics.plans import replay
+    runner = replay.BatchReplay(landing.stays(spark, root), _run_dir(spark, "resume_after_stop"),
+                                unit="month")
+    runner.run()
+    return runner.audit_rows().select("audit_id", "stay_id", "operation_type", "new_status",
+                                      "new_total_amount", "changed_at")
+
+
+def feed_merge_into_fact(spark, root):
+    """Landed stay state with the clean feed rows applied on top, as a new snapshot."""
+    from staylytics.plans import feed
+    from staylytics.sources import staging
+    merged = feed.merge_feed(landing.stays(spark, root), landing.csv_lines(spark, root))
+    return staging.publish_snapshot(merged, f"{_run_dir(spark, 'feed_merge_into_fact')}/stay_state")
+
+
+# -- version history ----------------------------------------------------------------------
+
+def stale_overwrites(spark, root):
+    from staylytics.operators import history
+    return history.stale_overwrites(landing.stays(spark, root))
+
+
+def stay_version_history(spark, root):
+    from staylytics.operators import history
+    return history.stay_version_history(landing.stays(spark, root))
+
+
+# -- streaming ------------------------------------------------------------------------------
+
+def _stream(spark, root, name):
+    from staylytics.streaming.sources import landing_stream
+    return landing_stream(spark, root, name)
+
+
+def streaming_fact_upsert(spark, root):
+    from staylytics.streaming import jobs as sj
+    return sj.fact_upsert(_stream(spark, root, landing.STAYS), landing.guests(spark, root),
+                          landing.rooms(spark, root), _run_dir(spark, "streaming_fact_upsert"))
+
+
+def streaming_audit_changes(spark, root):
+    from staylytics.streaming import jobs as sj
+    return sj.audit_changes_stream(_stream(spark, root, landing.STAYS), landing.guests(spark, root),
+                                   landing.rooms(spark, root), _run_dir(spark, "streaming_audit_changes"))
+
+
+def streaming_daily_arrivals(spark, root):
+    from staylytics.streaming import jobs as sj
+    return sj.daily_arrivals(_stream(spark, root, landing.STAYS), _run_dir(spark, "streaming_daily_arrivals"))
+
+
+def streaming_quality_counts(spark, root):
+    from staylytics.streaming import jobs as sj
+    return sj.quality_counts_stream(_stream(spark, root, landing.STAYS), landing.guests(spark, root),
+                                    landing.rooms(spark, root), _run_dir(spark, "streaming_quality_counts"))
+
+
+def streaming_csv_feed_ingest(spark, root):
+    from staylytics.streaming import jobs as sj
+    return sj.csv_feed_ingest(_stream(spark, root, landing.CSV_LINES), _run_dir(spark, "streaming_csv_feed_ingest"))
+
+
+def streaming_late_version_alerts(spark, root):
+    from staylytics.streaming import jobs as sj
+    return sj.late_version_alerts(_stream(spark, root, landing.STAYS), _run_dir(spark, "streaming_late_version_alerts"))
+
+
+# -- approximate, identity and learned queries ------------------------------------------------
+
+def approx_stay_length_quantiles(spark, root):
+    from staylytics.operators import approx
+    return approx.stay_length_quantiles(worksheet_fact(spark, root))
+
+
+def approx_distinct_guests_by_country(spark, root):
+    from staylytics.operators import approx
+    return approx.distinct_guests_by_country(worksheet_fact(spark, root))
+
+
+def approx_top_guests(spark, root):
+    from staylytics.operators import approx
+    return approx.heavy_hitters(worksheet_fact(spark, root).select("guest_id"), "guest_id")
+
+
+def guest_identity_resolution(spark, root):
+    from staylytics.operators import identity
+    from staylytics.session import shared_root
+    shared_root(spark)
+    return identity.resolve_identities(landing.guests(spark, root))
+
+
+def cancellation_propensity(spark, root):
+    from staylytics.operators import models
+    return models.cancellation_propensity(landing.stays(spark, root))
+
+
+def occupancy_forecast(spark, root):
+    from staylytics.operators import models
+    return models.occupancy_forecast(nightly_occupancy_by_room_type(spark, root))

@@ -69,6 +69,13 @@ def enrich_versions_worksheet(stays: DataFrame, guests: DataFrame, rooms: DataFr
     return _enrich_worksheet(distinct_versions(stays), guests, rooms, as_of, stays)
 
 
+def enrich_rows_worksheet(rows: DataFrame, guests: DataFrame, rooms: DataFrame, as_of,
+                          key_source: DataFrame | None = None) -> DataFrame:
+    """Worksheet attributes and durations for stay rows already chosen (one per stay)."""
+    key_source = rows if key_source is None else key_source
+    return _enrich_worksheet(rows, guests, rooms, as_of, key_source)
+
+
 def fact_worksheet(stays: DataFrame, guests: DataFrame, rooms: DataFrame, as_of,
                    load_ts=None) -> DataFrame:
     """The stay fact under the worksheet rules: one row per stay, first landed version."""

@@ -147,3 +147,31 @@ class BatchReplay:
         tagged = log.withColumn("batch_date", F.to_date("load_timestamp"))
         return (tagged.groupBy("stay_id").agg(*[F.max_by(c, order).alias(c) for c in cols])
                 .select(*self.stays.columns))
+
+
+def write_batches(stays: DataFrame, out_dir: str) -> DataFrame:
+    """Append every batch to staging and write each batch's merge into the
+    fact change log, both partitioned by batch date, in one pass each.
+
+    The fact as of batch d is the latest change per stay over batches <= d.
+    Returns a reader over the change log.
+    """
+    tagged = with_batch(stays)
+    # Rows land in load order, so each scan partition spans few batch dates;
+    # sorting within partitions keeps one open file per task while writing.
+    (tagged.sortWithinPartitions("batch_date").write.mode("overwrite")
+     .partitionBy("batch_date").parquet(f"{out_dir}/stg_checkin_checkout"))
+    cols = [c for c in stays.columns if c != "stay_id"]
+    order = F.col("ingest_seq")
+    per_batch = (tagged.filter(F.col("stay_id").isNotNull()).groupBy("stay_id", "batch_date")
+                 .agg(*[F.min_by(c, order).alias(c) for c in cols]))
+    (per_batch.sortWithinPartitions("batch_date").write.mode("overwrite")
+     .partitionBy("batch_date").parquet(f"{out_dir}/fact_log"))
+    return stays.sparkSession.read.parquet(f"{out_dir}/fact_log")
+
+
+def state_from_log(log: DataFrame, columns: list[str]) -> DataFrame:
+    """Latest batch's row per stay from a change log written by ``write_batches``."""
+    cols = [c for c in columns if c != "stay_id"]
+    return (log.groupBy("stay_id").agg(*[F.max_by(c, "batch_date").alias(c) for c in cols])
+            .select(*columns))
