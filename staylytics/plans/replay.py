@@ -157,16 +157,18 @@ def write_batches(stays: DataFrame, out_dir: str) -> DataFrame:
     Returns a reader over the change log.
     """
     tagged = with_batch(stays)
-    # Rows land in load order, so each scan partition spans few batch dates;
-    # sorting within partitions keeps one open file per task while writing.
-    (tagged.sortWithinPartitions("batch_date").write.mode("overwrite")
-     .partitionBy("batch_date").parquet(f"{out_dir}/stg_checkin_checkout"))
+    # Range-partitioning by (batch_date, ingest_seq) gives each task a run of
+    # consecutive batches, so each batch folder gets few files, while a very
+    # large batch is still split over several tasks.
+    parts = int(stays.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (tagged.repartitionByRange(parts, "batch_date", "ingest_seq").sortWithinPartitions("batch_date")
+     .write.mode("overwrite").partitionBy("batch_date").parquet(f"{out_dir}/stg_checkin_checkout"))
     cols = [c for c in stays.columns if c != "stay_id"]
     order = F.col("ingest_seq")
     per_batch = (tagged.filter(F.col("stay_id").isNotNull()).groupBy("stay_id", "batch_date")
                  .agg(*[F.min_by(c, order).alias(c) for c in cols]))
-    (per_batch.sortWithinPartitions("batch_date").write.mode("overwrite")
-     .partitionBy("batch_date").parquet(f"{out_dir}/fact_log"))
+    (per_batch.repartitionByRange(parts, "batch_date", "stay_id").sortWithinPartitions("batch_date")
+     .write.mode("overwrite").partitionBy("batch_date").parquet(f"{out_dir}/fact_log"))
     return stays.sparkSession.read.parquet(f"{out_dir}/fact_log")
 
 
