@@ -399,7 +399,7 @@ SELECT s.ingest_seq, s.stay_id,
   {_days_script(_hours_script('s.checkin_ts', 's.checkout_ts'))} AS stay_duration_days
 FROM {DISTINCT_STAYS} s LEFT JOIN g ON s.guest_id = g.guest_id LEFT JOIN r ON s.room_id = r.room_id""",
     "stale_overwrites": """WITH a AS (SELECT stay_id, max(ingest_seq) AS final_ingest_seq,
-  arg_max(last_updated, ingest_seq) AS final_last_updated, max(last_updated) AS max_last_updated
+  arg_max_null(last_updated, ingest_seq) AS final_last_updated, max(last_updated) AS max_last_updated
   FROM stay_records WHERE stay_id IS NOT NULL GROUP BY stay_id)
 SELECT * FROM a WHERE max_last_updated IS NOT NULL
   AND (final_last_updated IS NULL OR final_last_updated < max_last_updated)""",
@@ -408,7 +408,7 @@ SELECT * FROM a WHERE max_last_updated IS NOT NULL
 l AS (SELECT *, lag(status) OVER (PARTITION BY stay_id ORDER BY ingest_seq) AS prev,
         row_number() OVER (PARTITION BY stay_id ORDER BY ingest_seq) AS pos FROM v)
 SELECT stay_id, count(*) AS versions, min(load_timestamp) AS first_load, max(load_timestamp) AS last_load,
-  arg_min(status, ingest_seq) AS first_status, arg_max(status, ingest_seq) AS last_status,
+  arg_min_null(status, ingest_seq) AS first_status, arg_max_null(status, ingest_seq) AS last_status,
   count(*) FILTER (WHERE pos > 1 AND prev IS DISTINCT FROM status) AS status_changes
 FROM l GROUP BY stay_id""",
     "audit_activity_by_day": """SELECT CAST(changed_at AS DATE) AS change_date, upper(trim(operation_type)) AS operation,
