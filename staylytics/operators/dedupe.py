@@ -1,25 +1,24 @@
 """One row per key, chosen by landing order.
 
-Both helpers are a single hash-partitioned aggregation with map-side partial
-aggregation, so a key with millions of rows is reduced to one row per input
-partition before the shuffle.  Each column is its own ``min_by``/``max_by``
-aggregate, which lets Catalyst drop the columns a query never reads.
+``row_number() == 1`` over (key ORDER BY order) is planned with a partial
+``WindowGroupLimit`` before the shuffle, so each input partition keeps at
+most one row per key before anything moves: a key with millions of versions
+is reduced map-side, as a partial aggregation would.  Columns a query never
+reads are pruned below the window.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _pick(df: DataFrame, key: str, order: str, chooser, keep_null_key: bool) -> DataFrame:
+def _pick(df: DataFrame, key: str, order: str, descending: bool, keep_null_key: bool) -> DataFrame:
     if not keep_null_key:
         df = df.filter(F.col(key).isNotNull())
-    others = [c for c in df.columns if c not in (key, order)]
-    aggs = [chooser(F.col(c), F.col(order)).alias(c) for c in others]
-    agg_order = F.min(order) if chooser is F.min_by else F.max(order)
-    out = df.groupBy(key).agg(agg_order.alias(order), *aggs)
-    return out.select(*df.columns)
+    o = F.col(order).desc() if descending else F.col(order).asc()
+    w = Window.partitionBy(key).orderBy(o)
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def first_landed(df: DataFrame, key: str, order: str = "ingest_seq",
@@ -28,13 +27,13 @@ def first_landed(df: DataFrame, key: str, order: str = "ingest_seq",
 
     Rows equal in ``order`` are exact copies, so any of them may be taken.
     """
-    return _pick(df, key, order, F.min_by, keep_null_key)
+    return _pick(df, key, order, False, keep_null_key)
 
 
 def last_landed(df: DataFrame, key: str, order: str = "ingest_seq",
                 keep_null_key: bool = False) -> DataFrame:
     """The row with the highest ``order`` per non-NULL ``key``."""
-    return _pick(df, key, order, F.max_by, keep_null_key)
+    return _pick(df, key, order, True, keep_null_key)
 
 
 def distinct_versions(df: DataFrame, order: str = "ingest_seq") -> DataFrame:

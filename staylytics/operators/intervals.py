@@ -1,21 +1,22 @@
 """Metrics over day ranges without expanding every stay into every day.
 
-A stay that is in house from day a to day b is covered by at most two
-aligned blocks per level (blocks of 1, 2, 4, ... days starting at multiples
-of their size), the canonical segment-tree cover.  Per-day totals then come
-from a small table of block totals: day d sums the blocks that contain it,
-one per level.  An open stay spanning three years becomes about twenty rows
-instead of a thousand.
-
-Distinct counts need care: a room with two overlapping stays would be
-counted twice.  Per room, blocks contained in another block of the same
-room are dropped; the rest are disjoint, so summing them per day counts
-each room once.
+Counts and sums per day are running sums of per-day changes (+v on the first
+day of a stay, -v on the day after its last).  Distinct rooms per day use the
+same sweep over each room's merged islands, so a room with overlapping stays
+counts once.  Every window here is ordered by day and holds at most one row
+per day of the range per key, however many stays there are.
+
+Distinct estimates from mergeable sketches cannot be swept, so they use
+aligned blocks instead: a stay in house from day a to day b is covered by at
+most two blocks per level (blocks of 1, 2, 4, ... days starting at multiples
+of their size), the canonical segment-tree cover.  A day's estimate is the
+union of the sketches of the blocks containing it, one per level.  An open
+stay spanning three years becomes about twenty rows instead of a thousand.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylytics.functions import expressions as X
@@ -64,25 +65,6 @@ def blocks(df: DataFrame, start: str, end: str) -> DataFrame:
             .withColumn("lvl", F.col("_b.lvl")).withColumn("idx", F.col("_b.idx")).drop("_b"))
 
 
-def ancestors(lvl: Column, idx: Column, max_level: int = MAX_LEVEL) -> Column:
-    """array<struct<lvl, idx>> of the strictly larger blocks containing a block."""
-    ups = F.sequence(lvl + 1, F.lit(max_level)) 
-    return F.transform(F.filter(ups, lambda u: u <= F.lit(max_level)),
-                       lambda u: F.struct(u.alias("lvl"),
-                                          _fdiv(idx, F.pow(F.lit(2), u - lvl).cast("long")).alias("idx")))
-
-
-def disjoint_blocks(pieces: DataFrame, keys: list[str]) -> DataFrame:
-    """Distinct (keys, lvl, idx) with blocks nested in another block of the same keys removed."""
-    distinct = pieces.select(*keys, "lvl", "idx").distinct()
-    covered = (distinct.filter(F.col("lvl") < MAX_LEVEL)
-               .withColumn("_a", F.explode(ancestors(F.col("lvl"), F.col("idx"))))
-               .select(*keys, "lvl", "idx", F.col("_a.lvl").alias("alvl"), F.col("_a.idx").alias("aidx")))
-    nested = covered.join(distinct.select(*keys, F.col("lvl").alias("alvl"), F.col("idx").alias("aidx")),
-                          [*keys, "alvl", "aidx"], "left_semi").select(*keys, "lvl", "idx")
-    return distinct.join(nested, [*keys, "lvl", "idx"], "left_anti")
-
-
 def days_to_blocks(days: DataFrame, day_col: str = "d") -> DataFrame:
     """Each day with every block containing it, one per level."""
     return (days.withColumn("lvl", F.explode(F.sequence(F.lit(0), F.lit(MAX_LEVEL))))
@@ -111,28 +93,67 @@ def in_house_blocks(fact: DataFrame, first_day, last_day) -> DataFrame:
     return blocks(stays, "a", "b")
 
 
+def merge_islands(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """Union of each key's day intervals [a, b] as disjoint islands.
+
+    Spans are first reduced to the longest per (keys, start day), so a key
+    has at most one row per day of the range however many stays it has;
+    the per-key window that follows is bounded by the range, not the data.
+    """
+    starts = spans.groupBy(*keys, "a").agg(F.max("b").alias("b"))
+    w = Window.partitionBy(*keys).orderBy("a")
+    prev_end = F.max("b").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    tagged = starts.withColumn("_new", F.when(prev_end.isNull() | (F.col("a") > prev_end + 1), 1).otherwise(0))
+    tagged = tagged.withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return tagged.groupBy(*keys, "_island").agg(F.min("a").alias("a"), F.max("b").alias("b")).drop("_island")
+
+
+def sweep_events(spans: DataFrame, keys: list[str], values: dict) -> DataFrame:
+    """Per (keys, day): the change of each running total, +v on day a and -v on day b + 1."""
+    opening = spans.select(*keys, F.col("a").alias("day"), *[F.col(c).alias(n) for n, c in values.items()])
+    closing = spans.select(*keys, (F.col("b") + 1).alias("day"), *[(-F.col(c)).alias(n) for n, c in values.items()])
+    return opening.unionByName(closing).groupBy(*keys, "day").agg(*[F.sum(n).alias(n) for n in values])
+
+
+def running_totals(calendar: DataFrame, events: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    """Running sums of the day changes over every calendar day (one window per key, ordered by day)."""
+    w = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    j = calendar.join(events, [*keys, "day"], "left")
+    return j.select(*keys, "day", *[F.coalesce(F.sum(n).over(w), F.lit(0)).alias(n) for n in names])
+
+
 def daily_kpi_series(fact: DataFrame, rooms: DataFrame, first_day, last_day) -> DataFrame:
-    """The daily KPI record for every day of a range, from block totals."""
+    """The daily KPI record for every day of a range.
+
+    Stay counts and revenue are running sums of per-day changes; distinct
+    rooms are running sums over each room's merged in-house islands.  The
+    calendar and every window are bounded by the number of days in the range.
+    """
     spark = fact.sparkSession
-    pieces = in_house_blocks(fact, first_day, last_day)
-    per_block = pieces.groupBy("lvl", "idx").agg(
-        F.count("*").alias("stays"), F.sum("total_amount").alias("revenue"))
-    rooms_per_block = (disjoint_blocks(pieces.filter(F.col("room_id").isNotNull()), ["room_id"])
-                       .groupBy("lvl", "idx").agg(F.count("*").alias("rooms")))
-    days = days_to_blocks(day_range(spark, first_day, last_day))
-    # Both block tables hold at most two blocks per level per day of the range.
-    totals = (days.join(per_block, ["lvl", "idx"], "left").join(rooms_per_block, ["lvl", "idx"], "left")
-              .groupBy("d").agg(
-                  F.coalesce(F.sum("stays"), F.lit(0)).cast("long").alias("active_stays"),
-                  F.coalesce(F.sum("revenue"), F.lit(0)).cast(SUM_MONEY).alias("total_revenue"),
-                  F.coalesce(F.sum("rooms"), F.lit(0)).cast("long").alias("rooms_occupied")))
+    lo = epoch_day(F.lit(str(first_day)).cast("date"))
+    hi = epoch_day(F.lit(str(last_day)).cast("date"))
+    spans = (fact.filter(F.col("status").isin(IN_HOUSE_STATUSES) & F.col("checkin_ts").isNotNull())
+             .select("room_id", F.coalesce(F.col("total_amount"), F.lit(0)).cast(SUM_MONEY).alias("total"),
+                     F.lit(1).alias("one"),
+                     F.greatest(epoch_day("checkin_ts"), lo).alias("a"),
+                     F.least(F.coalesce(epoch_day("checkout_ts"), hi), hi).alias("b"))
+             .filter(F.col("a") <= F.col("b")))
+    stay_events = sweep_events(spans, [], {"active_stays": "one", "total_revenue": "total"})
+    islands = merge_islands(spans.filter(F.col("room_id").isNotNull()), ["room_id"]).withColumn("one", F.lit(1))
+    room_events = sweep_events(islands, [], {"rooms_occupied": "one"})
+    calendar = day_range(spark, first_day, last_day).withColumnRenamed("d", "day")
+    totals = running_totals(calendar, stay_events.join(room_events, "day", "full"), [],
+                            ["active_stays", "total_revenue", "rooms_occupied"])
     arrivals = (fact.filter(F.col("checkin_ts").isNotNull())
-                .groupBy(epoch_day("checkin_ts").alias("d")).agg(F.count("*").alias("check_ins_today")))
-    out = (totals.join(arrivals, "d", "left")
+                .groupBy(epoch_day("checkin_ts").alias("day")).agg(F.count("*").alias("check_ins_today")))
+    out = (totals.join(arrivals, "day", "left")
            .withColumn("check_ins_today", F.coalesce("check_ins_today", F.lit(0)).cast("long"))
-           .withColumn("total_rooms_available", rooms.select(F.count("*")).scalar()))
+           .withColumn("total_rooms_available", rooms.select(F.count("*")).scalar())
+           .withColumn("rooms_occupied", F.col("rooms_occupied").cast("long"))
+           .withColumn("active_stays", F.col("active_stays").cast("long"))
+           .withColumn("total_revenue", F.col("total_revenue").cast(SUM_MONEY)))
     return out.select(
-        day_of(F.col("d")).alias("run_date"), "total_rooms_available", "rooms_occupied",
+        day_of(F.col("day")).alias("run_date"), "total_rooms_available", "rooms_occupied",
         X.safe_ratio(F.col("rooms_occupied"), F.col("total_rooms_available"), 100, 0).alias("occupancy_rate_pct"),
         "total_revenue", "active_stays", "check_ins_today",
         X.safe_ratio(F.col("total_revenue"), F.col("rooms_occupied"), 1, 0).alias("avg_revenue_per_room"))
@@ -167,32 +188,35 @@ def nightly_occupancy_by_room_type(stays: DataFrame, rooms: DataFrame, as_of) ->
     """Rooms, stays and guests occupying each night, per room type.
 
     A stay occupies nights from its check-in date up to the night before its
-    end date; the end is the check-out, or ``as_of`` for an open stay.
+    end date; the end is the check-out, or ``as_of`` for an open stay.  Totals
+    are running sums of per-night changes per room type; distinct rooms come
+    from each room's merged islands.
     """
     cur = latest_updated_versions(stays, ["stay_id", "room_id", "checkin_ts", "checkout_ts",
                                           "status", "number_of_guests"])
     types = first_landed(rooms.select("room_id", "room_type", "ingest_seq"), "room_id").drop("ingest_seq")
-    cur = (cur.filter(F.col("status").isin(IN_HOUSE_STATUSES) & F.col("checkin_ts").isNotNull())
-           .join(types, "room_id", "left")
-           .withColumn("room_type", F.coalesce("room_type", F.lit("Unknown")))
-           .select("room_id", "room_type", "number_of_guests",
-                   epoch_day("checkin_ts").alias("a"),
-                   (epoch_day(F.coalesce(F.col("checkout_ts"), X.ts_literal(as_of))) - 1).alias("b")))
-    pieces = blocks(cur, "a", "b")
-    per_block = pieces.groupBy("room_type", "lvl", "idx").agg(
-        F.count("*").alias("stays"), F.sum("number_of_guests").alias("guests"))
-    rooms_per_block = (disjoint_blocks(pieces.filter(F.col("room_id").isNotNull()), ["room_type", "room_id"])
-                       .groupBy("room_type", "lvl", "idx").agg(F.count("*").alias("rooms")))
-    merged = (per_block.join(rooms_per_block, ["room_type", "lvl", "idx"], "full")
-              .withColumn("night", F.explode(F.sequence(
-                  F.col("idx") * F.pow(F.lit(2), F.col("lvl")).cast("long"),
-                  (F.col("idx") + 1) * F.pow(F.lit(2), F.col("lvl")).cast("long") - 1))))
-    out = merged.groupBy("night", "room_type").agg(
-        F.coalesce(F.sum("rooms"), F.lit(0)).cast("long").alias("rooms_occupied"),
-        F.coalesce(F.sum("stays"), F.lit(0)).cast("long").alias("stays"),
-        F.coalesce(F.sum("guests"), F.lit(0)).cast("long").alias("guests"))
-    return out.filter(F.col("stays") > 0).select(day_of(F.col("night")).alias("night"), "room_type",
-                                                 "rooms_occupied", "stays", "guests")
+    spans = (cur.filter(F.col("status").isin(IN_HOUSE_STATUSES) & F.col("checkin_ts").isNotNull())
+             .join(types, "room_id", "left")
+             .withColumn("room_type", F.coalesce("room_type", F.lit("Unknown")))
+             .select("room_id", "room_type", F.lit(1).alias("one"),
+                     F.coalesce(F.col("number_of_guests"), F.lit(0)).alias("party"),
+                     epoch_day("checkin_ts").alias("a"),
+                     (epoch_day(F.coalesce(F.col("checkout_ts"), X.ts_literal(as_of))) - 1).alias("b"))
+             .filter(F.col("a") <= F.col("b")))
+    stay_events = sweep_events(spans, ["room_type"], {"stays": "one", "guests": "party"})
+    islands = (merge_islands(spans.filter(F.col("room_id").isNotNull()), ["room_type", "room_id"])
+               .withColumn("one", F.lit(1)))
+    room_events = sweep_events(islands, ["room_type"], {"rooms_occupied": "one"})
+    # Calendar per room type from its first to its last occupied night.
+    calendar = (spans.groupBy("room_type").agg(F.min("a").alias("a"), F.max("b").alias("b"))
+                .select("room_type", F.explode(F.sequence("a", "b")).alias("day")))
+    totals = running_totals(calendar, stay_events.join(room_events, ["room_type", "day"], "full"),
+                            ["room_type"], ["stays", "guests", "rooms_occupied"])
+    return (totals.filter(F.col("stays") > 0)
+            .select(day_of(F.col("day")).alias("night"), "room_type",
+                    F.col("rooms_occupied").cast("long").alias("rooms_occupied"),
+                    F.col("stays").cast("long").alias("stays"),
+                    F.col("guests").cast("long").alias("guests")))
 
 
 def overlapping_room_stays(stays: DataFrame) -> DataFrame:

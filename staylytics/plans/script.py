@@ -87,7 +87,7 @@ def run_load(stays: DataFrame, guests: DataFrame, rooms: DataFrame, audit_log: D
     written["audit_new"] = staging.replace_table(
         changes.assign_audit_ids(audit_rows, audit_log), f"{out_dir}/guest_stay_audit_new")
     fact = staging.publish_snapshot(staged_fact, f"{out_dir}/guest_stay")
-    for name, df in script_reports(fact, stg_rooms, day).items():
-        written[name] = staging.replace_table(df, f"{out_dir}/reports/{name}")
+    written.update(staging.replace_tables(
+        {name: (df, f"{out_dir}/reports/{name}") for name, df in script_reports(fact, stg_rooms, day).items()}))
     return LoadResult(fact=fact, tables={"stg_guest_master": stg_guests, "stg_room_master": stg_rooms,
                                          "stg_checkin_checkout": stg_stays, **written})

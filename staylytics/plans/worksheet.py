@@ -53,14 +53,13 @@ def run_full_load(stays: DataFrame, guests: DataFrame, rooms: DataFrame,
     """Run the set-based load into ``out_dir`` and return the published fact."""
     load_ts = load_ts or staging.run_timestamp()
     spark = stays.sparkSession
-    stg = {
-        "stg_guest_master": staging.replace_table(
-            staging.stage_guests(guests, load_ts, blank_fill=False), f"{out_dir}/stg_guest_master"),
-        "stg_room_master": staging.replace_table(
-            staging.stage_rooms(rooms, load_ts, blank_fill=False), f"{out_dir}/stg_room_master"),
-        "stg_checkin_checkout": staging.replace_table(
-            staging.stage_stays(stays, load_ts), f"{out_dir}/stg_checkin_checkout"),
-    }
+    stg = staging.replace_tables({
+        "stg_guest_master": (staging.stage_guests(guests, load_ts, blank_fill=False),
+                             f"{out_dir}/stg_guest_master"),
+        "stg_room_master": (staging.stage_rooms(rooms, load_ts, blank_fill=False),
+                            f"{out_dir}/stg_room_master"),
+        "stg_checkin_checkout": (staging.stage_stays(stays, load_ts), f"{out_dir}/stg_checkin_checkout"),
+    })
     written = {"staging_row_counts": staging.replace_table(
         staging_row_counts(stg), f"{out_dir}/staging_row_counts")}
     s, g, r = stg["stg_checkin_checkout"], stg["stg_guest_master"], stg["stg_room_master"]
@@ -77,6 +76,6 @@ def run_full_load(stays: DataFrame, guests: DataFrame, rooms: DataFrame,
     written["audit_new"] = staging.replace_table(
         new_audit.select("audit_id", *[c for c in backfill.columns]), f"{out_dir}/guest_stay_audit_new")
     fact = staging.publish_snapshot(staged_fact, f"{out_dir}/guest_stay")
-    for name, df in worksheet_reports(fact, r, day).items():
-        written[name] = staging.replace_table(df, f"{out_dir}/reports/{name}")
+    written.update(staging.replace_tables(
+        {name: (df, f"{out_dir}/reports/{name}") for name, df in worksheet_reports(fact, r, day).items()}))
     return LoadResult(fact=fact, tables={**stg, **written})

@@ -54,6 +54,14 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def replace_tables(tables: dict[str, tuple[DataFrame, str]], parallel: int = 4) -> dict[str, DataFrame]:
+    """Replace several independent tables at once; Spark runs the jobs side by side."""
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(replace_table, df, path) for name, (df, path) in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 

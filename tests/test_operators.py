@@ -94,18 +94,12 @@ def test_dyadic_cover_is_exact_partition(spark, spans):
         assert len([p for p in pieces if p.id == i]) <= 2 * (intervals.MAX_LEVEL + 1)
 
 
-def test_disjoint_blocks_count_each_room_once(spark):
-    # Two overlapping stays in room 1, one in room 2.
-    df = spark.createDataFrame([(1, 10, 40), (1, 20, 30), (2, 35, 50)], "room_id long, a long, b long")
-    pieces = intervals.blocks(df, "a", "b")
-    kept = intervals.disjoint_blocks(pieces, ["room_id"]).collect()
-    per_day = {}
-    for p in kept:
-        for d in range(p.idx * 2 ** p.lvl, (p.idx + 1) * 2 ** p.lvl):
-            per_day[d] = per_day.get(d, 0) + 1
-    for d in range(0, 60):
-        want = (1 if 10 <= d <= 40 else 0) + (1 if 35 <= d <= 50 else 0)
-        assert per_day.get(d, 0) == want
+def test_merged_islands_count_each_room_once(spark):
+    # Two overlapping stays and one adjacent stay in room 1, one in room 2.
+    df = spark.createDataFrame([(1, 10, 40), (1, 20, 30), (1, 41, 45), (1, 60, 61), (2, 35, 50)],
+                               "room_id long, a long, b long")
+    islands = sorted(tuple(r) for r in intervals.merge_islands(df, ["room_id"]).select("room_id", "a", "b").collect())
+    assert islands == [(1, 10, 45), (1, 60, 61), (2, 35, 50)]
 
 
 def test_upsert_is_idempotent_and_keeps_keys_unique(spark):
