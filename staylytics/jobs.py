@@ -99,13 +99,20 @@ def expected_bills(spark, root):
 
 
 def bill_discrepancies(spark, root):
+    """Validated versions whose total is off the recomputed bill by more than 1; the
+    warning count is written, and the recorded totals are what gets loaded."""
+    from staylytics.sources import staging
     stays, guests, rooms = _inputs(spark, root)
     valid = dedupe.distinct_versions(quality.drop_invalid(stays, guests, rooms))
     b = _bills(valid)
     diff = (F.col("total_amount") - F.col("expected_total")).cast("decimal(21,2)")
-    return (b.withColumn("difference", diff)
-            .filter(F.abs(F.col("difference")) > 1)
-            .select("ingest_seq", "stay_id", "total_amount", "expected_total", "difference"))
+    out = _run_dir(spark, "bill_discrepancies")
+    rows = staging.replace_table(
+        b.withColumn("difference", diff).filter(F.abs(F.col("difference")) > 1)
+        .select("ingest_seq", "stay_id", "total_amount", "expected_total", "difference"),
+        f"{out}/discrepancies")
+    staging.replace_table(rows.agg(F.count("*").alias("discrepant_rows")), f"{out}/warning_count")
+    return rows
 
 
 # -- the fact tables --------------------------------------------------------------
@@ -249,8 +256,15 @@ def open_stays(spark, root):
 
 
 def drop_invalid_stays(spark, root):
+    """Valid stay rows; the number of dropped rows is written alongside."""
+    from staylytics.sources import staging
     stays, guests, rooms = _inputs(spark, root)
-    return quality.drop_invalid(stays, guests, rooms)
+    out = _run_dir(spark, "drop_invalid_stays")
+    kept = staging.replace_table(quality.drop_invalid(stays, guests, rooms), f"{out}/kept")
+    staging.replace_table(
+        stays.agg(F.count("*").alias("extracted")).withColumn("dropped", F.col("extracted") - kept.count()),
+        f"{out}/drop_counts")
+    return kept
 
 
 def changed_since_stays(spark, root):
@@ -261,14 +275,22 @@ def changed_since_stays(spark, root):
 # -- stay feed files ------------------------------------------------------------------
 
 def csv_feed_by_name(spark, root):
-    from staylytics.sources import csv_feed
-    return csv_feed.stays_by_name(landing.csv_lines(spark, root))
+    """Typed stay rows of the feed files; per-file counts of unparseable values are written."""
+    from staylytics.sources import csv_feed, staging
+    out = _run_dir(spark, "csv_feed_by_name")
+    parsed = staging.replace_table(csv_feed.parse_by_name(landing.csv_lines(spark, root)), f"{out}/parsed")
+    staging.replace_table(csv_feed.unparsed_counts(parsed), f"{out}/unparsed_counts")
+    return parsed.select(*csv_feed.STAY_OUTPUT_COLUMNS)
 
 
 def csv_feed_by_position(spark, root):
-    from staylytics.sources import csv_feed
-    accepted, _ = csv_feed.load_by_position(landing.csv_lines(spark, root))
-    return accepted
+    """Positional bulk copy; rejected files (with their first failing line) and the
+    accepted rows, as the new stay staging, are written."""
+    from staylytics.sources import csv_feed, staging
+    out = _run_dir(spark, "csv_feed_by_position")
+    accepted, rejected = csv_feed.load_by_position(landing.csv_lines(spark, root))
+    staging.replace_table(rejected, f"{out}/rejected_files")
+    return staging.replace_table(accepted, f"{out}/stg_checkin_checkout")
 
 
 def parse_feed_timestamps(spark, root):
@@ -277,8 +299,17 @@ def parse_feed_timestamps(spark, root):
 
 
 def feed_quarantine(spark, root):
-    from staylytics.sources import csv_feed
-    return csv_feed.quarantine(landing.csv_lines(spark, root))
+    """Quarantined feed lines with reasons, written apart from the clean rows."""
+    from staylytics.sources import csv_feed, staging
+    out = _run_dir(spark, "feed_quarantine")
+    parsed = csv_feed.parse_by_name(landing.csv_lines(spark, root))
+    tagged = staging.replace_table(parsed.withColumn("reasons", csv_feed.quarantine_reasons(parsed)),
+                                   f"{out}/parsed")
+    staging.replace_table(tagged.filter(F.size("reasons") == 0).select(*csv_feed.STAY_OUTPUT_COLUMNS),
+                          f"{out}/loaded")
+    return staging.replace_table(
+        tagged.filter(F.size("reasons") > 0).select("file_name", "line_no", "reasons", "line"),
+        f"{out}/quarantine")
 
 
 # -- day-range metrics -------------------------------------------------------------------
