@@ -116,3 +116,30 @@ def test_made_up_feed_by_position_rejects_bad_files(spark):
     assert {r.file_name: r.first_bad_line for r in rejected.collect()} == {"a.csv": 2}
     got = accepted.collect()
     assert len(got) == 1 and got[0].booking_source == "Card" and got[0].payment_mode == "Online"
+
+
+def test_by_position_accepts_the_same_files_as_python_csv(spark):
+    lines = landing.csv_lines(spark, data_dir("sf0.1"))
+    files = {}
+    for r in lines.collect():
+        files.setdefault(r.file_name, []).append((r.line_no, r.line))
+    want = set()
+    for name, body in files.items():
+        ok = True
+        for no, line in body:
+            if no == 1:
+                continue
+            fields = next(csv.reader([line]))
+            if len(fields) != len(STAY_DATA_COLUMNS):
+                ok = False
+                break
+            for col, text in zip(STAY_DATA_COLUMNS, fields):
+                if text not in ("NULL", "null", "") and col in PARSE and PARSE[col](text) is None:
+                    ok = False
+            if not ok:
+                break
+        if ok:
+            want.add(name)
+    accepted, rejected = csv_feed.load_by_position(lines)
+    assert {r.file_name for r in accepted.select("file_name").distinct().collect()} == want
+    assert {r.file_name for r in rejected.collect()} == set(files) - want
