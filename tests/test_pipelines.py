@@ -85,3 +85,38 @@ def test_plans_stay_on_the_jvm_and_push_filters(spark):
     assert "Python" not in plan
     scan = jobs.changed_since_stays(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in scan and "last_updated" in scan
+
+
+def test_fact_is_the_same_when_hot_guests_are_salted(spark):
+    root = data_dir(ROOT)
+    plain = _rows(jobs.worksheet_fact(spark, root))
+    plain_script = _rows(jobs.script_fact(spark, root))
+    from staylytics.operators import joins
+    stays = landing.stays(spark, root)
+    spark.conf.set("staylytics.skew.hotKeyRows", "50")
+    spark.conf.set("staylytics.skew.sampleFraction", "1.0")
+    try:
+        hot = joins.hot_key_values(stays, ["guest_id", "room_id"])
+        assert 10000000042 in hot["guest_id"]
+        assert _rows(jobs.worksheet_fact(spark, root)) == plain
+        assert _rows(jobs.script_fact(spark, root)) == plain_script
+        report = jobs.quality_report_worksheet(spark, root).collect()
+    finally:
+        spark.conf.unset("staylytics.skew.hotKeyRows")
+        spark.conf.unset("staylytics.skew.sampleFraction")
+    assert sorted(report) == sorted(jobs.quality_report_worksheet(spark, root).collect())
+
+
+def test_reports_do_not_depend_on_partitioning(spark):
+    root = data_dir(ROOT)
+    names = ["room_type_performance_worksheet", "guest_value_ranking", "daily_kpi_series",
+             "nightly_occupancy_by_room_type", "overlapping_room_stays"]
+    before = {n: sorted((tuple(r) for r in getattr(jobs, n)(spark, root).collect()), key=repr) for n in names}
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        after = {n: sorted((tuple(r) for r in getattr(jobs, n)(spark, root).collect()), key=repr) for n in names}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert before == after
