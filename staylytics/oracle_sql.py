@@ -254,7 +254,29 @@ b AS ({_enrich_ws(_first("(SELECT * FROM stay_records WHERE load_timestamp >= TI
 m AS (SELECT * FROM t WHERE stay_id NOT IN (SELECT stay_id FROM b) UNION ALL SELECT * FROM b)
 SELECT stay_id, guest_id, room_id, checkin_ts, checkout_ts, stay_duration_days, total_amount, status, last_updated FROM m"""
 
+_LOAD_COUNTS = f"""WITH {WORKSHEET_ROWS},
+wfact AS ({_enrich_ws(_first('stay_records', 'stay_id'))}), {_VALID},
+v AS (SELECT DISTINCT ingest_seq, stay_id, status, total_amount FROM stays_valid WHERE stay_id IS NOT NULL),
+l AS (SELECT *, lag(status) OVER w AS old_status, lag(total_amount) OVER w AS old_total,
+             row_number() OVER w AS pos FROM v WINDOW w AS (PARTITION BY stay_id ORDER BY ingest_seq)),
+audit AS (SELECT * FROM l WHERE pos = 1 OR old_status IS DISTINCT FROM status
+          OR old_total IS DISTINCT FROM total_amount)
+SELECT 'worksheet' AS variant, 'extracted' AS measure, (SELECT count(*) FROM stay_records) AS row_count
+UNION ALL SELECT 'worksheet', 'dropped', 0
+UNION ALL SELECT 'worksheet', 'enriched', (SELECT count(*) FROM wfact)
+UNION ALL SELECT 'worksheet', 'upserted', (SELECT count(*) FROM wfact)
+UNION ALL SELECT 'worksheet', 'audited', (SELECT count(*) FROM wfact
+  WHERE stay_id NOT IN (SELECT stay_id FROM stay_audit_log WHERE stay_id IS NOT NULL))
+UNION ALL SELECT 'worksheet', 'fact', (SELECT count(*) FROM wfact)
+UNION ALL SELECT 'script', 'extracted', (SELECT count(*) FROM stay_records)
+UNION ALL SELECT 'script', 'dropped', (SELECT count(*) FROM stay_records) - (SELECT count(*) FROM stays_valid)
+UNION ALL SELECT 'script', 'enriched', (SELECT count(*) FROM stays_valid)
+UNION ALL SELECT 'script', 'upserted', (SELECT count(*) FROM stays_valid WHERE stay_id IS NOT NULL)
+UNION ALL SELECT 'script', 'audited', (SELECT count(*) FROM audit)
+UNION ALL SELECT 'script', 'fact', (SELECT count(DISTINCT stay_id) FROM stays_valid)"""
+
 ORACLE_SQL: dict[str, str] = {
+    "load_counts": _LOAD_COUNTS,
     # -- fact-based reports, set-based rules
     "room_type_performance_worksheet": f"""{WORKSHEET_FACT}
 SELECT room_type, count(DISTINCT stay_id) AS total_bookings, count(DISTINCT room_id) AS rooms_used,

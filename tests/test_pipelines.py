@@ -120,3 +120,20 @@ def test_reports_do_not_depend_on_partitioning(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert before == after
+
+
+def test_kpi_json_carries_the_kpi_values(spark):
+    import json
+    root = data_dir(ROOT)
+    kpis = jobs.daily_kpis_worksheet(spark, root).first()
+    rec = jobs.kpi_record_json(spark, root).first()
+    assert str(rec.run_date) == jobs.REPORT_DAY
+    got = json.loads(rec.kpi)
+    assert set(got) == {"TotalRoomsAvailable", "RoomsOccupied", "OccupancyRatePct", "TotalRevenue",
+                        "ActiveStays", "CheckInsToday", "AvgRevenuePerRoom"}
+    assert got["TotalRoomsAvailable"] == kpis.total_rooms_available
+    assert got["RoomsOccupied"] == kpis.rooms_occupied
+    assert abs(got["OccupancyRatePct"] - kpis.occupancy_rate_pct) < 1e-9
+    assert abs(got["TotalRevenue"] - float(kpis.total_revenue)) < 1e-6
+    assert got["ActiveStays"] == kpis.active_stays and got["CheckInsToday"] == kpis.check_ins_today
+    assert abs(got["AvgRevenuePerRoom"] - kpis.avg_revenue_per_room) < 1e-9
