@@ -99,6 +99,18 @@ def publish_snapshot(df: DataFrame, table_dir: str, version: int | None = None)
     return spark.read.parquet(path)
 
 
+def read_before(spark: SparkSession, table_dir: str, version: int) -> DataFrame | None:
+    """The latest committed snapshot numbered below ``version``.
+
+    A retried step reads the same input as its first attempt, even when that
+    attempt already committed its own snapshot.
+    """
+    versions = [v for v in committed_versions(spark, table_dir) if v < version]
+    if not versions:
+        return None
+    return spark.read.parquet(f"{table_dir}/v={versions[-1]}")
+
+
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The latest committed snapshot, or None for a table never published."""
     versions = committed_versions(spark, table_dir)

@@ -1,21 +1,20 @@
 """Streaming jobs.  Each keeps its progress in a checkpoint, so a restart
 neither loses nor repeats input, and each micro-batch writes its output
 under its batch id, so a retried batch overwrites its own partial output.
+
+Per-stay state (the last version seen) is a snapshot table numbered by batch
+id.  A micro-batch reads the snapshot committed before it, compares its rows
+with it in one JVM-side join and window, and commits the next snapshot, so
+a retried batch sees exactly the state its first attempt saw.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from staylytics.operators import quality
+from staylytics.operators import changes, quality
 from staylytics.operators.dedupe import last_landed
-from staylytics.schemas import MONEY
 from staylytics.sources import csv_feed, staging
 from staylytics.streaming.sources import run_to_end
 
@@ -53,7 +52,7 @@ def fact_upsert(stream: DataFrame, guests: DataFrame, rooms: DataFrame, out_dir:
         (checked.filter(~F.col("_valid")).select(*FACT_STREAM_COLUMNS)
          .write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}"))
         newest = last_landed(checked.filter("_valid").select(*FACT_STREAM_COLUMNS), "stay_id")
-        current = staging.read_current(spark, table)
+        current = staging.read_before(spark, table, batch_id)
         if current is not None:
             both = current.unionByName(newest)
             newest = last_landed(both, "stay_id")
@@ -65,93 +64,77 @@ def fact_upsert(stream: DataFrame, guests: DataFrame, rooms: DataFrame, out_dir:
 
 # -- audit rows with per-stay state -------------------------------------------------
 
-AUDIT_OUT = T.StructType([
-    T.StructField("ingest_seq", T.LongType()), T.StructField("stay_id", T.LongType()),
-    T.StructField("operation_type", T.StringType()), T.StructField("old_status", T.StringType()),
-    T.StructField("new_status", T.StringType()), T.StructField("old_total_amount", MONEY),
-    T.StructField("new_total_amount", MONEY),
-])
-AUDIT_STATE = T.StructType([
-    T.StructField("last_seq", T.LongType()), T.StructField("status", T.StringType()),
-    T.StructField("total", T.StringType()),
-])
-
-
-def _money(text):
-    return None if text is None else Decimal(text)
-
-
-def _audit_state_fn(key, pdfs, state):
-    """Compare each arriving version with the stay's previous one (kept in state)."""
-    stay_id = key[0]
-    have = state.exists
-    last_seq, status, total = state.get if have else (None, None, None)
-    total = _money(total)
-    out = []
-    rows = pd.concat(list(pdfs)).drop_duplicates("ingest_seq").sort_values("ingest_seq")
-    for r in rows.itertuples(index=False):
-        if last_seq is not None and r.ingest_seq <= last_seq:
-            continue
-        new_status = None if pd.isna(r.status) else r.status
-        new_total = None if r.total_amount is None or pd.isna(r.total_amount) else Decimal(r.total_amount)
-        if last_seq is None:
-            out.append((r.ingest_seq, stay_id, "INSERT", None, new_status, None, new_total))
-        elif new_status != status or new_total != total:
-            out.append((r.ingest_seq, stay_id, "UPDATE", status, new_status, total, new_total))
-        last_seq, status, total = r.ingest_seq, new_status, new_total
-    state.update((last_seq, status, None if total is None else str(total)))
-    yield pd.DataFrame(out, columns=[f.name for f in AUDIT_OUT.fields])
+def audit_changes_stream(stream: DataFrame, guests: DataFrame, rooms: DataFrame, out_dir: str) -> DataFrame:
+    """Audit rows emitted as versions arrive; over the whole stream they equal
+    the batch audit.  A version already seen (same or lower ingest_seq) gives
+    no row; the first new version of a known stay is compared with its state."""
+    spark = stream.sparkSession
+    state_dir = f"{out_dir}/state"
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        valid = (validate_stream(batch, guests, rooms).filter("_valid")
+                 .select("ingest_seq", "stay_id", "status", "total_amount").dropDuplicates(["ingest_seq"]))
+        prev = staging.read_before(spark, state_dir, batch_id)
+        if prev is not None:
+            valid = (valid.join(prev.select("stay_id", "last_seq"), "stay_id", "left")
+                     .filter(F.col("last_seq").isNull() | (F.col("ingest_seq") > F.col("last_seq")))
+                     .drop("last_seq"))
+        valid = valid.persist()
+        existing = None if prev is None else prev.select("stay_id", "status", "total_amount")
+        (changes.audit_changes(valid, existing)
+         .write.mode("overwrite").parquet(f"{out_dir}/audit/batch_id={batch_id}"))
+        newest = (last_landed(valid, "stay_id")
+                  .select("stay_id", F.col("ingest_seq").alias("last_seq"), "status", "total_amount"))
+        state = newest if prev is None else changes.upsert(prev, newest)
+        staging.publish_snapshot(state, state_dir, version=batch_id)
+        valid.unpersist()
 
-def audit_changes_stream(stream: DataFrame, guests: DataFrame, rooms: DataFrame, out_dir: str) -> DataFrame:
-    """Audit rows emitted as versions arrive; the result equals the batch audit."""
-    valid = (validate_stream(stream, guests, rooms).filter("_valid")
-             .select("stay_id", "ingest_seq", "status", "total_amount"))
-    rows = valid.groupBy("stay_id").applyInPandasWithState(
-        _audit_state_fn, AUDIT_OUT, AUDIT_STATE, "append", GroupStateTimeout.NoTimeout)
-    run_to_end(rows.writeStream.format("parquet").option("path", f"{out_dir}/audit"),
-               f"{out_dir}/_checkpoint")
-    return stream.sparkSession.read.parquet(f"{out_dir}/audit")
+    run_to_end(stream.writeStream.foreachBatch(apply), f"{out_dir}/_checkpoint")
+    return spark.read.parquet(f"{out_dir}/audit").select(*AUDIT_COLUMNS)
 
 
-# -- late version alerts ---------------------------------------------------------------
+AUDIT_COLUMNS = ["ingest_seq", "stay_id", "operation_type", "old_status", "new_status",
+                 "old_total_amount", "new_total_amount"]
 
-LATE_OUT = T.StructType([
-    T.StructField("ingest_seq", T.LongType()), T.StructField("stay_id", T.LongType()),
-    T.StructField("last_updated", T.DateType()), T.StructField("max_seen_last_updated", T.DateType()),
-    T.StructField("load_timestamp", T.TimestampNTZType()),
-])
-LATE_STATE = T.StructType([T.StructField("last_seq", T.LongType()),
-                           T.StructField("max_seen", T.DateType())])
-
-
-def _late_state_fn(key, pdfs, state):
-    stay_id = key[0]
-    last_seq, max_seen = state.get if state.exists else (None, None)
-    out = []
-    rows = pd.concat(list(pdfs)).drop_duplicates("ingest_seq").sort_values("ingest_seq")
-    for r in rows.itertuples(index=False):
-        if last_seq is not None and r.ingest_seq <= last_seq:
-            continue
-        lu = None if pd.isna(r.last_updated) else r.last_updated
-        if lu is not None and max_seen is not None and lu < max_seen:
-            out.append((r.ingest_seq, stay_id, lu, max_seen, r.load_timestamp))
-        if lu is not None and (max_seen is None or lu > max_seen):
-            max_seen = lu
-        last_seq = r.ingest_seq
-    state.update((last_seq, max_seen))
-    yield pd.DataFrame(out, columns=[f.name for f in LATE_OUT.fields])
 
+# -- late version alerts ---------------------------------------------------------------
 
 def late_version_alerts(stream: DataFrame, out_dir: str) -> DataFrame:
-    """Alert on versions older than one already seen for the same stay."""
-    rows = (stream.filter(F.col("stay_id").isNotNull())
-            .select("stay_id", "ingest_seq", "last_updated", "load_timestamp")
-            .groupBy("stay_id").applyInPandasWithState(
-                _late_state_fn, LATE_OUT, LATE_STATE, "append", GroupStateTimeout.NoTimeout))
-    run_to_end(rows.writeStream.format("parquet").option("path", f"{out_dir}/alerts"),
-               f"{out_dir}/_checkpoint")
-    return stream.sparkSession.read.parquet(f"{out_dir}/alerts")
+    """Alert on versions older than one already seen for the same stay.
+
+    The state keeps, per stay, the highest ingest_seq and the greatest
+    last_updated seen so far; within a micro-batch a running maximum over
+    earlier rows extends it.
+    """
+    spark = stream.sparkSession
+    state_dir = f"{out_dir}/state"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = (batch.filter(F.col("stay_id").isNotNull())
+                .select("ingest_seq", "stay_id", "last_updated", "load_timestamp").dropDuplicates(["ingest_seq"]))
+        prev = staging.read_before(spark, state_dir, batch_id)
+        if prev is None:
+            rows = (rows.withColumn("last_seq", F.lit(None).cast("long"))
+                    .withColumn("max_seen", F.lit(None).cast("date")))
+        else:
+            rows = rows.join(prev, "stay_id", "left")
+        rows = rows.filter(F.col("last_seq").isNull() | (F.col("ingest_seq") > F.col("last_seq"))).persist()
+        earlier = Window.partitionBy("stay_id").orderBy("ingest_seq").rowsBetween(Window.unboundedPreceding, -1)
+        seen = F.greatest(F.col("max_seen"), F.max("last_updated").over(earlier))
+        (rows.withColumn("max_seen_last_updated", seen)
+         .filter(F.col("last_updated") < F.col("max_seen_last_updated"))
+         .select("ingest_seq", "stay_id", "last_updated", "max_seen_last_updated", "load_timestamp")
+         .write.mode("overwrite").parquet(f"{out_dir}/alerts/batch_id={batch_id}"))
+        newest = rows.groupBy("stay_id").agg(
+            F.max("ingest_seq").alias("last_seq"),
+            F.greatest(F.max("max_seen"), F.max("last_updated")).alias("max_seen"))
+        state = newest if prev is None else changes.upsert(prev, newest)
+        staging.publish_snapshot(state, state_dir, version=batch_id)
+        rows.unpersist()
+
+    run_to_end(stream.writeStream.foreachBatch(apply), f"{out_dir}/_checkpoint")
+    return spark.read.parquet(f"{out_dir}/alerts").select(
+        "ingest_seq", "stay_id", "last_updated", "max_seen_last_updated", "load_timestamp")
 
 
 # -- arrivals per check-in date, corrected by later versions -------------------------------
@@ -169,7 +152,7 @@ def daily_arrivals(stream: DataFrame, out_dir: str) -> DataFrame:
                 .select("stay_id", F.to_date("checkin_ts").alias("checkin_date"),
                         "total_amount", "status", "ingest_seq"))
         newest = last_landed(rows, "stay_id")
-        prev = staging.read_current(spark, state_dir)
+        prev = staging.read_before(spark, state_dir, batch_id)
         if prev is None:
             prev = spark.createDataFrame([], newest.schema)
         merged = last_landed(prev.unionByName(newest), "stay_id")
@@ -180,7 +163,7 @@ def daily_arrivals(stream: DataFrame, out_dir: str) -> DataFrame:
         fresh = (state.join(touched, "checkin_date", "left_semi").groupBy("checkin_date").agg(
             F.count("*").alias("arrivals"), F.sum("total_amount").alias("revenue"),
             F.count_if(F.col("status") == "Cancelled").alias("cancelled")))
-        old = staging.read_current(spark, daily_dir)
+        old = staging.read_before(spark, daily_dir, batch_id)
         daily = fresh if old is None else old.join(touched, "checkin_date", "left_anti").unionByName(fresh)
         staging.publish_snapshot(daily, daily_dir, version=batch_id)
 

@@ -164,3 +164,26 @@ def test_forecast_beats_flat_mean_on_last_weeks(spark):
     err = sum(abs(r.rooms_occupied - r.forecast_rooms_occupied) for r in joined)
     flat = sum(abs(r.rooms_occupied - mean[r.room_type]) for r in joined)
     assert joined and err < flat
+
+
+def test_streaming_audit_and_alerts_survive_restart_and_redelivery(spark):
+    root = data_dir("sf0.001")
+    stays = landing.stays(spark, root)
+    land = tempfile.mkdtemp(prefix="landing-")
+    table = os.path.join(land, "stay_records.parquet")
+    guests, rooms = landing.guests(spark, root), landing.rooms(spark, root)
+    audit_out, alert_out = tempfile.mkdtemp(prefix="audit-"), tempfile.mkdtemp(prefix="alerts-")
+    # Versions arrive in landing order: the first half, then a restart with the
+    # second half and a file re-delivering part of the first half.
+    mid = stays.approxQuantile("ingest_seq", [0.5], 0.0)[0]
+    stays.filter(F.col("ingest_seq") < mid).write.parquet(table + "/part=a")
+    sj.audit_changes_stream(landing_stream(spark, land, "stay_records"), guests, rooms, audit_out)
+    sj.late_version_alerts(landing_stream(spark, land, "stay_records"), alert_out)
+    stays.filter(F.col("ingest_seq") >= mid).write.parquet(table + "/part=b")
+    stays.filter((F.col("ingest_seq") < mid) & (F.col("ingest_seq") % 2 == 0)).write.parquet(table + "/part=c")
+    audit = sj.audit_changes_stream(landing_stream(spark, land, "stay_records"), guests, rooms, audit_out)
+    alerts = sj.late_version_alerts(landing_stream(spark, land, "stay_records"), alert_out)
+    from staylytics.operators import history
+    assert sorted(tuple(r) for r in audit.collect()) == sorted(tuple(r) for r in jobs.audit_stay_changes(spark, root).collect())
+    got = sorted(tuple(r) for r in alerts.collect())
+    assert got == sorted(tuple(r) for r in history.late_versions(stays).collect())
