@@ -42,6 +42,7 @@ def script_fact(spark: SparkSession, root: str) -> DataFrame:
 # -- enrichment and deduplication ------------------------------------------------
 
 def enrich_stays_worksheet(spark, root):
+    """Every distinct landed stay version with guest name, room attributes and durations under the set-based rules."""
     stays, guests, rooms = _inputs(spark, root)
     return enrich.enrich_versions_worksheet(stays, guests, rooms, AS_OF).select(
         "ingest_seq", "stay_id", "guest_full_name", "room_type", "bed_type", "amenities",
@@ -49,6 +50,7 @@ def enrich_stays_worksheet(spark, root):
 
 
 def enrich_stays_script(spark, root):
+    """Every distinct landed stay version with guest name, room attributes and durations under the row-by-row rules."""
     stays, guests, rooms = _inputs(spark, root)
     return enrich.enrich_versions_script(stays, guests, rooms, AS_OF).select(
         "ingest_seq", "stay_id", "guest_full_name", "room_type", "bed_type", "amenities",
@@ -56,18 +58,22 @@ def enrich_stays_script(spark, root):
 
 
 def dedupe_guest_master(spark, root):
+    """One row per guest id: its first landed row, unchanged."""
     return dedupe.first_landed(landing.guests(spark, root), "guest_id")
 
 
 def dedupe_room_master(spark, root):
+    """One row per room id: its first landed row, unchanged."""
     return dedupe.first_landed(landing.rooms(spark, root), "room_id")
 
 
 def dedupe_stay_records(spark, root):
+    """Current version of each stay: its last landed row, even when an older version landed last."""
     return dedupe.last_landed(landing.stays(spark, root), "stay_id")
 
 
 def guest_full_names(spark, root):
+    """Guest display names under both rules, per distinct guest row."""
     g = dedupe.distinct_versions(landing.guests(spark, root))
     return g.select("ingest_seq", "guest_id",
                     X.full_name_worksheet("first_name", "last_name").alias("full_name_worksheet"),
@@ -75,6 +81,7 @@ def guest_full_names(spark, root):
 
 
 def stay_durations(spark, root):
+    """Hours and days of every distinct stay version under both rounding rules; open stays run to the load time."""
     s = dedupe.distinct_versions(landing.stays(spark, root))
     hours = X.hours_script("checkin_ts", "checkout_ts", AS_OF)
     return (s.select("ingest_seq", "stay_id",
@@ -94,6 +101,7 @@ def _bills(stays: DataFrame) -> DataFrame:
 
 
 def expected_bills(spark, root):
+    """Recomputed bill of every distinct stay version: rate x billable nights + extras - discount."""
     s = dedupe.distinct_versions(landing.stays(spark, root))
     return _bills(s).select("ingest_seq", "stay_id", "billable_nights", "expected_total")
 
@@ -118,11 +126,13 @@ def bill_discrepancies(spark, root):
 # -- the fact tables --------------------------------------------------------------
 
 def in_house_stays_on_day(spark, root):
+    """Fact stays in house on the report day."""
     return reports.in_house_on(worksheet_fact(spark, root), REPORT_DAY).select(
         "stay_id", "room_id", "guest_id", "checkin_ts", "checkout_ts", "status", "total_amount")
 
 
 def arrivals_on_day(spark, root):
+    """Fact stays checking in on the report day, whatever their status."""
     return reports.arrivals_on(worksheet_fact(spark, root), REPORT_DAY).select(
         "stay_id", "room_id", "guest_id", "checkin_ts", "status", "total_amount")
 
@@ -130,128 +140,158 @@ def arrivals_on_day(spark, root):
 # -- KPIs and reports ---------------------------------------------------------------
 
 def daily_kpis_worksheet(spark, root):
+    """KPI record of the report day over stays in house."""
     return reports.daily_kpis_worksheet(worksheet_fact(spark, root), landing.rooms(spark, root), REPORT_DAY)
 
 
 def daily_kpis_script(spark, root):
+    """KPI record of the report day where revenue counts that day's arrivals."""
     return reports.daily_kpis_script(script_fact(spark, root), landing.rooms(spark, root), REPORT_DAY)
 
 
 def kpi_record_json(spark, root):
+    """The worksheet KPI record packed into one JSON object for the report day."""
     return reports.kpi_record_json(daily_kpis_worksheet(spark, root), REPORT_DAY)
 
 
 def occupancy_summary_worksheet(spark, root):
+    """One-day occupancy and revenue summary over stays in house; undefined ratios are NULL."""
     return reports.occupancy_summary(worksheet_fact(spark, root), landing.rooms(spark, root),
                                      REPORT_DAY, "worksheet")
 
 
 def occupancy_summary_script(spark, root):
+    """One-day occupancy and revenue summary over that day's arrivals."""
     return reports.occupancy_summary(script_fact(spark, root), landing.rooms(spark, root),
                                      REPORT_DAY, "script")
 
 
 def room_type_performance_worksheet(spark, root):
+    """Bookings, rooms used, revenue, average rate and stay length per room type."""
     return reports.room_type_performance_worksheet(worksheet_fact(spark, root))
 
 
 def room_type_performance_script(spark, root):
+    """Bookings, rooms used, revenue and average rate per room type, missing sums as zero."""
     return reports.room_type_performance_script(script_fact(spark, root))
 
 
 def stay_duration_worksheet(spark, root):
+    """Length-of-stay profile with short, mid and long stay counts."""
     return reports.stay_duration_profile(worksheet_fact(spark, root), with_buckets=True)
 
 
 def stay_duration_script(spark, root):
+    """Length-of-stay profile: average, shortest, longest and guest nights."""
     return reports.stay_duration_profile(script_fact(spark, root), with_buckets=False)
 
 
 def top_guests_worksheet(spark, root):
+    """Ten highest-revenue guests with country, visits, average spend and stay length."""
     return reports.top_guests_worksheet(worksheet_fact(spark, root))
 
 
 def top_guests_script(spark, root):
+    """Ten highest-revenue guests with visits and average spend."""
     return reports.top_guests_script(script_fact(spark, root))
 
 
 def booking_source_distribution(spark, root):
+    """Bookings, revenue and share of bookings per booking source."""
     return reports.booking_source_distribution(worksheet_fact(spark, root))
 
 
 def payment_mode_analysis(spark, root):
+    """Transactions, amount collected and average value per payment mode."""
     return reports.payment_mode_analysis(worksheet_fact(spark, root))
 
 
 def revenue_by_room_type(spark, root):
+    """Total revenue per room type."""
     return reports.revenue_by_room_type(worksheet_fact(spark, root))
 
 
 def revenue_by_guest_name(spark, root):
+    """Total revenue per guest display name, namesakes merged, highest first."""
     return reports.revenue_by_guest_name(worksheet_fact(spark, root))
 
 
 def guest_value_ranking(spark, root):
+    """Every guest's stays, revenue, check-in range and revenue rank (ties share a rank)."""
     return reports.guest_value_ranking(worksheet_fact(spark, root))
 
 
 def country_revenue_summary(spark, root):
+    """Stays, distinct guests, revenue and average stay length per guest country."""
     return reports.country_revenue_summary(worksheet_fact(spark, root))
 
 
 def room_capacity_violations(spark, root):
+    """Stays whose party is larger than the room's maximum occupancy."""
     return reports.room_capacity_violations(worksheet_fact(spark, root), landing.rooms(spark, root))
 
 
 def monthly_revenue_by_booking_source(spark, root):
+    """Bookings, revenue and cancellations per check-in month and booking source."""
     return reports.monthly_revenue_by_booking_source(worksheet_fact(spark, root))
 
 
 def monthly_payment_mode_trend(spark, root):
+    """Transactions, amount and average value per check-in month and payment mode."""
     return reports.monthly_payment_mode_trend(worksheet_fact(spark, root))
 
 
 # -- quality checks -------------------------------------------------------------------
 
 def quality_report_worksheet(spark, root):
+    """The six data-quality counts over all landed stay rows."""
     stays, guests, rooms = _inputs(spark, root)
     return quality.quality_report(stays, guests, rooms, "worksheet")
 
 
 def quality_report_script(spark, root):
+    """The six data-quality counts with unknown guests and rooms counted as distinct ids."""
     stays, guests, rooms = _inputs(spark, root)
     return quality.quality_report(stays, guests, rooms, "script")
 
 
 def unknown_guest_stays(spark, root):
+    """Landed stay rows whose guest is NULL or missing from the guest master."""
     return quality.unknown_guest_stays(landing.stays(spark, root), landing.guests(spark, root))
 
 
 def unknown_room_stays(spark, root):
+    """Landed stay rows whose room is NULL or missing from the room master."""
     return quality.unknown_room_stays(landing.stays(spark, root), landing.rooms(spark, root))
 
 
 def missing_guest_ids(spark, root):
+    """Guest ids referenced by stays but absent from the guest master, with their row counts."""
     return quality.missing_ids(landing.stays(spark, root), landing.guests(spark, root), "guest_id")
 
 
 def missing_room_ids(spark, root):
+    """Room ids referenced by stays but absent from the room master, with their row counts."""
     return quality.missing_ids(landing.stays(spark, root), landing.rooms(spark, root), "room_id")
 
 
 def null_checkin_stays(spark, root):
+    """Landed stay rows without a check-in time."""
     return quality.null_checkin_stays(landing.stays(spark, root))
 
 
 def reversed_date_stays(spark, root):
+    """Landed stay rows checking out before they check in."""
     return quality.reversed_date_stays(landing.stays(spark, root))
 
 
 def negative_total_stays(spark, root):
+    """Landed stay rows with a negative total."""
     return quality.negative_total_stays(landing.stays(spark, root))
 
 
 def open_stays(spark, root):
+    """Landed stay rows without a check-out, whatever their status."""
     return quality.open_stays(landing.stays(spark, root))
 
 
@@ -268,6 +308,7 @@ def drop_invalid_stays(spark, root):
 
 
 def changed_since_stays(spark, root):
+    """Landed stay rows updated strictly after the incremental cutoff."""
     s = landing.stays(spark, root)
     return s.filter(F.col("last_updated") > X.date_literal(SINCE))
 
@@ -294,6 +335,7 @@ def csv_feed_by_position(spark, root):
 
 
 def parse_feed_timestamps(spark, root):
+    """Check-in, check-out and last-updated text of every feed line, each parsed on its own."""
     from staylytics.sources import csv_feed
     return csv_feed.timestamp_texts(landing.csv_lines(spark, root))
 
@@ -320,24 +362,28 @@ SERIES_LAST_DAY = "2025-12-31"
 
 
 def daily_kpi_series(spark, root):
+    """The daily KPI record for every day of the series span."""
     from staylytics.operators import intervals
     return intervals.daily_kpi_series(worksheet_fact(spark, root), landing.rooms(spark, root),
                                       SERIES_FIRST_DAY, SERIES_LAST_DAY)
 
 
 def approx_rooms_occupied_series(spark, root):
+    """Estimated distinct occupied rooms for every day of the series span."""
     from staylytics.operators import intervals
     return intervals.approx_rooms_occupied_series(worksheet_fact(spark, root),
                                                   SERIES_FIRST_DAY, SERIES_LAST_DAY)
 
 
 def nightly_occupancy_by_room_type(spark, root):
+    """Rooms, stays and guests occupying each night, per room type."""
     from staylytics.operators import intervals
     return intervals.nightly_occupancy_by_room_type(landing.stays(spark, root),
                                                     landing.rooms(spark, root), AS_OF)
 
 
 def overlapping_room_stays(spark, root):
+    """Pairs of completed stays double-booked into one room, with the overlap in seconds."""
     from staylytics.operators import intervals
     return intervals.overlapping_room_stays(landing.stays(spark, root))
 
@@ -401,18 +447,21 @@ def append_stay_staging(spark, root):
 
 
 def stage_guest_master(spark, root):
+    """Guest staging table: phone numbers as trimmed text, missing text blank-filled, load time stamped."""
     from staylytics.sources import staging
     path = f"{_run_dir(spark, 'stage_guest_master')}/stg_guest_master"
     return staging.replace_table(staging.stage_guests(landing.guests(spark, root), staging.run_timestamp()), path)
 
 
 def stage_room_master(spark, root):
+    """Room staging table: missing text blank-filled, load time stamped, repeats kept."""
     from staylytics.sources import staging
     path = f"{_run_dir(spark, 'stage_room_master')}/stg_room_master"
     return staging.replace_table(staging.stage_rooms(landing.rooms(spark, root), staging.run_timestamp()), path)
 
 
 def staging_row_counts(spark, root):
+    """Row count of each staging table after a full reload."""
     from staylytics.plans import worksheet
     from staylytics.sources import staging
     out = _run_dir(spark, "staging_row_counts")
@@ -451,6 +500,7 @@ def _valid_versions(spark, root):
 
 
 def audit_stay_changes(spark, root):
+    """Audit rows of a row-validating load: INSERT per new stay, UPDATE per change of status or total."""
     from staylytics.operators import changes
     return changes.audit_changes(_valid_versions(spark, root))
 
@@ -478,16 +528,19 @@ def audit_backfill(spark, root):
 
 
 def unaudited_stays(spark, root):
+    """Fact stays with no audit row at all."""
     from staylytics.operators import changes
     return changes.unaudited(worksheet_fact(spark, root).select("stay_id"), landing.audit_log(spark, root))
 
 
 def audit_reconciliation(spark, root):
+    """Fact stays whose latest audit row disagrees with their current status or total."""
     from staylytics.operators import changes
     return changes.audit_reconciliation(worksheet_fact(spark, root), landing.audit_log(spark, root))
 
 
 def audit_activity_by_day(spark, root):
+    """Audit rows, stays and rows without a stay per day and normalised operation."""
     a = landing.audit_log(spark, root)
     return (a.groupBy(F.to_date("changed_at").alias("change_date"),
                       X.normalise_code("operation_type").alias("operation"))
@@ -562,11 +615,13 @@ def feed_merge_into_fact(spark, root):
 # -- version history ----------------------------------------------------------------------
 
 def stale_overwrites(spark, root):
+    """Stays whose last landed version is older than an earlier landed one."""
     from staylytics.operators import history
     return history.stale_overwrites(landing.stays(spark, root))
 
 
 def stay_version_history(spark, root):
+    """Per stay: versions, first and last load, first and last status, and status changes."""
     from staylytics.operators import history
     return history.stay_version_history(landing.stays(spark, root))
 
@@ -579,34 +634,40 @@ def _stream(spark, root, name):
 
 
 def streaming_fact_upsert(spark, root):
+    """Stay fact kept current from the landing stream, invalid rows quarantined."""
     from staylytics.streaming import jobs as sj
     return sj.fact_upsert(_stream(spark, root, landing.STAYS), landing.guests(spark, root),
                           landing.rooms(spark, root), _run_dir(spark, "streaming_fact_upsert"))
 
 
 def streaming_audit_changes(spark, root):
+    """Audit rows emitted as stay versions stream in."""
     from staylytics.streaming import jobs as sj
     return sj.audit_changes_stream(_stream(spark, root, landing.STAYS), landing.guests(spark, root),
                                    landing.rooms(spark, root), _run_dir(spark, "streaming_audit_changes"))
 
 
 def streaming_daily_arrivals(spark, root):
+    """Arrivals, revenue and cancellations per check-in date, maintained from the stream."""
     from staylytics.streaming import jobs as sj
     return sj.daily_arrivals(_stream(spark, root, landing.STAYS), _run_dir(spark, "streaming_daily_arrivals"))
 
 
 def streaming_quality_counts(spark, root):
+    """Data-quality counts per landing date, maintained from the stream."""
     from staylytics.streaming import jobs as sj
     return sj.quality_counts_stream(_stream(spark, root, landing.STAYS), landing.guests(spark, root),
                                     landing.rooms(spark, root), _run_dir(spark, "streaming_quality_counts"))
 
 
 def streaming_csv_feed_ingest(spark, root):
+    """Feed files ingested as they arrive; bad lines quarantined, repeated files skipped."""
     from staylytics.streaming import jobs as sj
     return sj.csv_feed_ingest(_stream(spark, root, landing.CSV_LINES), _run_dir(spark, "streaming_csv_feed_ingest"))
 
 
 def streaming_late_version_alerts(spark, root):
+    """Alerts for versions that land after a newer version of the same stay."""
     from staylytics.streaming import jobs as sj
     return sj.late_version_alerts(_stream(spark, root, landing.STAYS), _run_dir(spark, "streaming_late_version_alerts"))
 
@@ -614,21 +675,25 @@ def streaming_late_version_alerts(spark, root):
 # -- approximate, identity and learned queries ------------------------------------------------
 
 def approx_stay_length_quantiles(spark, root):
+    """Approximate median, 90th and 99th percentile of positive stay lengths."""
     from staylytics.operators import approx
     return approx.stay_length_quantiles(worksheet_fact(spark, root))
 
 
 def approx_distinct_guests_by_country(spark, root):
+    """Approximate distinct guests per guest country."""
     from staylytics.operators import approx
     return approx.distinct_guests_by_country(worksheet_fact(spark, root))
 
 
 def approx_top_guests(spark, root):
+    """Guests holding at least 1% of fact stays, found in one pass with bounded memory."""
     from staylytics.operators import approx
     return approx.heavy_hitters(worksheet_fact(spark, root).select("guest_id"), "guest_id")
 
 
 def guest_identity_resolution(spark, root):
+    """Guest ids grouped into persons by shared email or identity number, transitively."""
     from staylytics.operators import identity
     from staylytics.session import shared_root
     shared_root(spark)
@@ -636,10 +701,12 @@ def guest_identity_resolution(spark, root):
 
 
 def cancellation_propensity(spark, root):
+    """Cancellation probability of each open booking from a model trained on finished stays."""
     from staylytics.operators import models
     return models.cancellation_propensity(landing.stays(spark, root))
 
 
 def occupancy_forecast(spark, root):
+    """Rooms occupied per room type and night for four weeks after the data ends."""
     from staylytics.operators import models
     return models.occupancy_forecast(nightly_occupancy_by_room_type(spark, root))

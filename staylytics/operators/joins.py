@@ -32,11 +32,31 @@ def _conf(df: DataFrame, key: str, default):
     return type(default)(df.sparkSession.conf.get(key, str(default)))
 
 
+# Hot keys found per session, input files and settings.  The list only steers
+# how rows are spread over tasks, never which rows match, so reusing it for a
+# later query over the same files is safe even if the data has changed since.
+_HOT_CACHE: dict[tuple, dict[str, list]] = {}
+_HOT_CACHE_SIZE = 64
+
+
 def hot_key_values(df: DataFrame, keys: list[str], hot_rows: int | None = None,
                    fraction: float | None = None) -> dict[str, list]:
     """Hot values of each column in ``keys``, found in one sampled pass."""
     hot_rows = hot_rows or _conf(df, HOT_ROWS_CONF, DEFAULT_HOT_ROWS)
     fraction = fraction or _conf(df, SAMPLE_CONF, DEFAULT_SAMPLE)
+    files = tuple(sorted(df.inputFiles()))
+    cache_key = (df.sparkSession.sparkContext.applicationId, files, tuple(keys), hot_rows, fraction)
+    if files and cache_key in _HOT_CACHE:
+        return {k: list(v) for k, v in _HOT_CACHE[cache_key].items()}
+    found = _find_hot(df, keys, hot_rows, fraction)
+    if files:
+        if len(_HOT_CACHE) >= _HOT_CACHE_SIZE:
+            _HOT_CACHE.pop(next(iter(_HOT_CACHE)))
+        _HOT_CACHE[cache_key] = found
+    return {k: list(v) for k, v in found.items()}
+
+
+def _find_hot(df: DataFrame, keys: list[str], hot_rows: int, fraction: float) -> dict[str, list]:
     pairs = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(k).cast("string").alias("v"))
                                 for k in keys]))
     sample = df.select(*keys)
