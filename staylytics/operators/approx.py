@@ -40,27 +40,25 @@ def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
 def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, error: float = 0.001) -> DataFrame:
     """Keys holding at least ``share`` of the rows, with counts within ``error`` x n.
 
-    Each partition keeps k = 1/error counters (Misra-Gries), so every
-    estimate undercounts by at most n / (k + 1).  Reporting keys whose
-    estimate reaches (share - error/2) x n returns every key at ``share`` or
-    above and none below share - error/2.
+    Each partition keeps k = 2/error counters (Misra-Gries), so every
+    estimate undercounts by at most n / (k + 1) < (error/2) x n, summed over
+    partitions.  Reporting keys whose estimate reaches (share - error/2) x n
+    therefore returns every key at ``share`` or above, none below
+    share - error/2, and estimates within ``error`` x n.
     """
-    k = int(round(1.0 / error))
+    k = int(round(2.0 / error))
 
     def summarise(batches):
         summary = pd.Series(dtype="int64")
-        rows = 0
         for pdf in batches:
-            rows += len(pdf)
             vc = pdf[key].dropna().astype("int64").value_counts()
             summary = _misra_gries(summary.add(vc, fill_value=0).astype("int64"), k)
-        out = pd.DataFrame({"k": summary.index.astype("int64"), "c": summary.values.astype("int64"),
-                            "rows": 0})
-        yield pd.concat([out, pd.DataFrame({"k": [None], "c": [0], "rows": [rows]})], ignore_index=True)
+        yield pd.DataFrame({"k": summary.index.astype("int64"), "c": summary.values.astype("int64")})
 
-    parts = df.select(key).mapInPandas(summarise, "k long, c long, rows long")
-    n = parts.agg(F.sum("rows")).scalar()
-    merged = parts.filter(F.col("k").isNotNull()).groupBy("k").agg(F.sum("c").alias("c"))
+    parts = df.select(key).mapInPandas(summarise, "k long, c long")
+    # The row total comes from a plain count, so the summaries run only once.
+    n = df.select(F.count("*")).scalar()
+    merged = parts.groupBy("k").agg(F.sum("c").alias("c"))
     threshold = (F.lit(share) - F.lit(error / 2)) * n
     return (merged.filter(F.col("c") >= threshold)
             .select(F.col("k").alias(key), (F.col("c") + F.lit(0)).cast("long").alias("stays_estimate")))

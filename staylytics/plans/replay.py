@@ -98,45 +98,60 @@ class BatchReplay:
         return self._table("audit", self.committed())
 
     # -- one unit ---------------------------------------------------------
-    def apply_unit(self, unit: str, stop_before_publish: bool = False) -> None:
-        done = self.committed()
+    def _next_audit_id(self, done: set[str]) -> int:
+        prior = self._table("audit", done)
+        if prior is None:
+            return 1
+        return prior.select(F.coalesce(F.max("audit_id"), F.lit(0))).first()[0] + 1
+
+    def apply_unit(self, unit: str, stop_before_publish: bool = False,
+                   done: set[str] | None = None, next_id: int | None = None) -> int:
+        """Apply one unit and return the next free audit id.
+
+        ``done`` and ``next_id`` default to what the committed output says;
+        a run passes them along to avoid re-reading them for every unit.
+        """
+        done = self.committed() if done is None else done
+        next_id = self._next_audit_id(done) if next_id is None else next_id
         rows = self.stays.filter((self.unit_col == unit) & F.col("stay_id").isNotNull())
         tagged = with_batch(rows)
         cols = [c for c in self.stays.columns]
         changes = _latest_batch_first_row(tagged, cols).select(*cols)
         seen = self._table("fact_log", done)
+        order = F.struct("batch_date", "ingest_seq")
         firsts = tagged.groupBy("stay_id").agg(
-            F.min_by("status", F.struct("batch_date", "ingest_seq")).alias("new_status"),
-            F.min_by("total_amount", F.struct("batch_date", "ingest_seq")).alias("new_total_amount"))
+            F.min_by("status", order).alias("new_status"),
+            F.min_by("total_amount", order).alias("new_total_amount"))
         if seen is not None:
             firsts = firsts.join(seen.select("stay_id"), "stay_id", "left_anti")
-        prior_audit = self._table("audit", done)
-        base = 0
-        if prior_audit is not None:
-            base = prior_audit.select(F.coalesce(F.max("audit_id"), F.lit(0))).first()[0]
         audit = firsts.select(
-            (F.lit(base + 1) + F.monotonically_increasing_id()).alias("audit_id"),
+            (F.lit(next_id) + F.monotonically_increasing_id()).alias("audit_id"),
             "stay_id", F.lit("INSERT").alias("operation_type"),
             "new_status", F.col("new_total_amount").cast(MONEY).alias("new_total_amount"),
             F.localtimestamp().alias("changed_at"), F.lit(unit).alias("unit"))
         # Audit rows first, then the fact changes, then the commit record.
-        audit.write.mode("overwrite").parquet(f"{self.out_dir}/audit/unit={unit}")
+        path = f"{self.out_dir}/audit/unit={unit}"
+        audit.write.mode("overwrite").parquet(path)
+        written_max = self.spark.read.parquet(path).select(F.max("audit_id")).first()[0]
         if stop_before_publish:
-            return
+            return next_id
         changes.write.mode("overwrite").parquet(f"{self.out_dir}/fact_log/unit={unit}")
         commit = self.spark.createDataFrame([(unit, dt.datetime.now())], _COMMITS)
         commit.coalesce(1).write.mode("append").parquet(f"{self.out_dir}/_commits")
+        return next_id if written_max is None else max(next_id, written_max + 1)
 
     def run(self, stop_after: int | None = None) -> None:
         """Apply every uncommitted unit in order; ``stop_after`` stops early."""
         done = self.committed()
+        next_id = self._next_audit_id(done)
         applied = 0
         for unit in self.units():
             if unit in done:
                 continue
             if stop_after is not None and applied >= stop_after:
                 return
-            self.apply_unit(unit)
+            next_id = self.apply_unit(unit, done=done, next_id=next_id)
+            done = done | {unit}
             applied += 1
 
     def current_fact(self) -> DataFrame:

@@ -80,13 +80,14 @@ def run_load(stays: DataFrame, guests: DataFrame, rooms: DataFrame, audit_log: D
 
     source = enrich.fact_from_valid_script(kept, guests, rooms, as_of, load_ts, key_source=kept)
     merged = source if prior_fact is None else changes.upsert(prior_fact, source)
-    staged_fact = staging.replace_table(merged, f"{out_dir}/fact_pending")
+    version, staged_fact = staging.write_snapshot(merged, f"{out_dir}/guest_stay")
     versions = dedupe.distinct_versions(kept.filter(F.col("stay_id").isNotNull()))
     audit_rows = staging.replace_table(changes.audit_changes(versions, prior_fact),
                                        f"{out_dir}/audit_pending")
     written["audit_new"] = staging.replace_table(
         changes.assign_audit_ids(audit_rows, audit_log), f"{out_dir}/guest_stay_audit_new")
-    fact = staging.publish_snapshot(staged_fact, f"{out_dir}/guest_stay")
+    staging.commit_snapshot(kept.sparkSession, f"{out_dir}/guest_stay", version)
+    fact = staged_fact
     written.update(staging.replace_tables(
         {name: (df, f"{out_dir}/reports/{name}") for name, df in script_reports(fact, stg_rooms, day).items()}))
     return LoadResult(fact=fact, tables={"stg_guest_master": stg_guests, "stg_room_master": stg_rooms,

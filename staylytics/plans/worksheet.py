@@ -68,14 +68,16 @@ def run_full_load(stays: DataFrame, guests: DataFrame, rooms: DataFrame,
         quality.quality_report(s, g, r, "worksheet"), f"{out_dir}/quality_report")
     source = enrich.fact_worksheet(s, g, r, as_of, load_ts)
     merged = source if prior_fact is None else changes.upsert(prior_fact, source)
-    # Materialise the merge once: audit rows and the snapshot both read it.
-    staged_fact = staging.replace_table(merged, f"{out_dir}/fact_pending")
+    # Write the merged fact once, uncommitted; the audit rows are computed from
+    # those files and appended before the snapshot is committed.
+    version, staged_fact = staging.write_snapshot(merged, f"{out_dir}/guest_stay")
     backfill = changes.audit_backfill(staged_fact, audit_log, load_ts)
     new_audit = changes.assign_audit_ids(
         staging.replace_table(backfill, f"{out_dir}/audit_pending"), audit_log)
     written["audit_new"] = staging.replace_table(
         new_audit.select("audit_id", *[c for c in backfill.columns]), f"{out_dir}/guest_stay_audit_new")
-    fact = staging.publish_snapshot(staged_fact, f"{out_dir}/guest_stay")
+    staging.commit_snapshot(spark, f"{out_dir}/guest_stay", version)
+    fact = staged_fact
     written.update(staging.replace_tables(
         {name: (df, f"{out_dir}/reports/{name}") for name, df in worksheet_reports(fact, r, day).items()}))
     return LoadResult(fact=fact, tables={**stg, **written})

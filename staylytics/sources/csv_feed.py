@@ -22,6 +22,19 @@ _SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 STAY_OUTPUT_COLUMNS = ["file_name", "line_no"] + STAY_DATA_COLUMNS
 
 
+def read_feed_files(spark, path: str) -> DataFrame:
+    """Lines of the CSV files under ``path`` as (file_name, line_no, line).
+
+    Each file is read whole, so line numbers are exact; feed files are small
+    (hundreds of lines), and files are spread over tasks.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body"))
+    lines = files.select("file_name", F.posexplode(F.split(F.regexp_replace("body", r"\r?\n$", ""),
+                                                           r"\r?\n", -1)).alias("pos", "line"))
+    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+
+
 def _unquote(x: Column) -> Column:
     quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
     inner = F.regexp_replace(x.substr(F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))

@@ -83,10 +83,11 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
         raise
 
 
-def publish_snapshot(df: DataFrame, table_dir: str, version: int | None = None) -> DataFrame:
-    """Write ``df`` as a new snapshot of ``table_dir`` and commit it.
+def write_snapshot(df: DataFrame, table_dir: str, version: int | None = None) -> tuple[int, DataFrame]:
+    """Write ``df`` as the next snapshot of ``table_dir`` without committing it.
 
-    Returns a reader over the committed snapshot.
+    Readers of the table do not see it until ``commit_snapshot``; a retry
+    overwrites the same folder.  Returns the version and a reader over it.
     """
     spark = df.sparkSession
     if version is None:
@@ -94,9 +95,23 @@ def publish_snapshot(df: DataFrame, table_dir: str, version: int | None = None)
         version = (versions[-1] + 1) if versions else 0
     path = f"{table_dir}/v={version}"
     df.write.mode("overwrite").parquet(path)
+    return version, spark.read.parquet(path)
+
+
+def commit_snapshot(spark: SparkSession, table_dir: str, version: int) -> None:
+    """Make a written snapshot the table's current one."""
     commit = spark.createDataFrame([(version, dt.datetime.now())], _COMMIT_SCHEMA)
     commit.coalesce(1).write.mode("append").parquet(f"{table_dir}/_commits")
-    return spark.read.parquet(path)
+
+
+def publish_snapshot(df: DataFrame, table_dir: str, version: int | None = None) -> DataFrame:
+    """Write ``df`` as a new snapshot of ``table_dir`` and commit it.
+
+    Returns a reader over the committed snapshot.
+    """
+    version, reader = write_snapshot(df, table_dir, version)
+    commit_snapshot(df.sparkSession, table_dir, version)
+    return reader
 
 
 def read_before(spark: SparkSession, table_dir: str, version: int) -> DataFrame | None:

@@ -15,6 +15,7 @@ def data_dir(name: str) -> str:
 def spark():
     ckpt = tempfile.mkdtemp(prefix="staylytics-test-")
     s = build_session("local[4]", app="staylytics-tests", shuffle_partitions=8,
-                      extra={"spark.checkpoint.dir": ckpt, "spark.driver.memory": "4g"})
+                      extra={"spark.checkpoint.dir": ckpt, "spark.driver.memory": "4g",
+                             "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="staylytics-wh-")})
     yield s
     s.stop()

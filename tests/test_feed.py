@@ -143,3 +143,23 @@ def test_by_position_accepts_the_same_files_as_python_csv(spark):
     accepted, rejected = csv_feed.load_by_position(lines)
     assert {r.file_name for r in accepted.select("file_name").distinct().collect()} == want
     assert {r.file_name for r in rejected.collect()} == set(files) - want
+
+
+def test_feed_files_read_from_storage_round_trip(spark, tmp_path):
+    lines = landing.csv_lines(spark, data_dir("sf0.001")).collect()
+    for name in {r.file_name for r in lines}:
+        body = sorted((r.line_no, r.line) for r in lines if r.file_name == name)
+        target = tmp_path / name.replace("/", "_")
+        target.write_text("\n".join(text for _, text in body) + "\n")
+    read = csv_feed.read_feed_files(spark, str(tmp_path))
+    got = sorted((r.file_name.rsplit("/", 1)[-1], r.line_no, r.line) for r in read.collect())
+    want = sorted((r.file_name.replace("/", "_"), r.line_no, r.line) for r in lines)
+    assert got == want
+
+
+def test_catalog_tables_are_created_once(spark, tmp_path):
+    from staylytics.sources import catalog
+    names = catalog.create_tables(spark, "staylytics_test", str(tmp_path))
+    assert catalog.create_tables(spark, "staylytics_test", str(tmp_path)) == names
+    cols = [c.name for c in spark.catalog.listColumns("staylytics_test.guest_stay")]
+    assert cols[0] == "stay_id" and cols[-1] == "etl_load_timestamp"
