@@ -27,16 +27,27 @@ def _inputs(spark: SparkSession, root: str):
     return landing.stays(spark, root), landing.guests(spark, root), landing.rooms(spark, root)
 
 
-def worksheet_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The stay fact under the set-based rules, built lazily from the landing tables."""
+def worksheet_fact(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """The stay fact under the set-based rules, built lazily from the landing tables.
+
+    Reports pass the fact columns they read, so unused dimensions are skipped.
+    """
     stays, guests, rooms = _inputs(spark, root)
-    return enrich.fact_worksheet(stays, guests, rooms, AS_OF)
+    return enrich.fact_worksheet(stays, guests, rooms, AS_OF, columns=columns)
 
 
-def script_fact(spark: SparkSession, root: str) -> DataFrame:
+def script_fact(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
     """The stay fact under the row-by-row rules, built lazily from the landing tables."""
     stays, guests, rooms = _inputs(spark, root)
-    return enrich.fact_script(stays, guests, rooms, AS_OF)
+    return enrich.fact_script(stays, guests, rooms, AS_OF, columns=columns)
+
+
+# Fact columns that reports read, by the dimension they come from.
+STAY_ONLY = ["stay_id", "guest_id", "room_id", "checkin_ts", "checkout_ts", "stay_duration_days",
+             "booking_source", "number_of_guests", "room_rate", "total_amount", "payment_mode",
+             "status"]
+WITH_ROOMS = STAY_ONLY + ["room_type"]
+WITH_GUESTS = STAY_ONLY + ["guest_full_name", "country"]
 
 
 # -- enrichment and deduplication ------------------------------------------------
@@ -127,13 +138,13 @@ def bill_discrepancies(spark, root):
 
 def in_house_stays_on_day(spark, root):
     """Fact stays in house on the report day."""
-    return reports.in_house_on(worksheet_fact(spark, root), REPORT_DAY).select(
+    return reports.in_house_on(worksheet_fact(spark, root, STAY_ONLY), REPORT_DAY).select(
         "stay_id", "room_id", "guest_id", "checkin_ts", "checkout_ts", "status", "total_amount")
 
 
 def arrivals_on_day(spark, root):
     """Fact stays checking in on the report day, whatever their status."""
-    return reports.arrivals_on(worksheet_fact(spark, root), REPORT_DAY).select(
+    return reports.arrivals_on(worksheet_fact(spark, root, STAY_ONLY), REPORT_DAY).select(
         "stay_id", "room_id", "guest_id", "checkin_ts", "status", "total_amount")
 
 
@@ -141,12 +152,12 @@ def arrivals_on_day(spark, root):
 
 def daily_kpis_worksheet(spark, root):
     """KPI record of the report day over stays in house."""
-    return reports.daily_kpis_worksheet(worksheet_fact(spark, root), landing.rooms(spark, root), REPORT_DAY)
+    return reports.daily_kpis_worksheet(worksheet_fact(spark, root, STAY_ONLY), landing.rooms(spark, root), REPORT_DAY)
 
 
 def daily_kpis_script(spark, root):
     """KPI record of the report day where revenue counts that day's arrivals."""
-    return reports.daily_kpis_script(script_fact(spark, root), landing.rooms(spark, root), REPORT_DAY)
+    return reports.daily_kpis_script(script_fact(spark, root, STAY_ONLY), landing.rooms(spark, root), REPORT_DAY)
 
 
 def kpi_record_json(spark, root):
@@ -156,89 +167,89 @@ def kpi_record_json(spark, root):
 
 def occupancy_summary_worksheet(spark, root):
     """One-day occupancy and revenue summary over stays in house; undefined ratios are NULL."""
-    return reports.occupancy_summary(worksheet_fact(spark, root), landing.rooms(spark, root),
+    return reports.occupancy_summary(worksheet_fact(spark, root, STAY_ONLY), landing.rooms(spark, root),
                                      REPORT_DAY, "worksheet")
 
 
 def occupancy_summary_script(spark, root):
     """One-day occupancy and revenue summary over that day's arrivals."""
-    return reports.occupancy_summary(script_fact(spark, root), landing.rooms(spark, root),
+    return reports.occupancy_summary(script_fact(spark, root, STAY_ONLY), landing.rooms(spark, root),
                                      REPORT_DAY, "script")
 
 
 def room_type_performance_worksheet(spark, root):
     """Bookings, rooms used, revenue, average rate and stay length per room type."""
-    return reports.room_type_performance_worksheet(worksheet_fact(spark, root))
+    return reports.room_type_performance_worksheet(worksheet_fact(spark, root, WITH_ROOMS))
 
 
 def room_type_performance_script(spark, root):
     """Bookings, rooms used, revenue and average rate per room type, missing sums as zero."""
-    return reports.room_type_performance_script(script_fact(spark, root))
+    return reports.room_type_performance_script(script_fact(spark, root, WITH_ROOMS))
 
 
 def stay_duration_worksheet(spark, root):
     """Length-of-stay profile with short, mid and long stay counts."""
-    return reports.stay_duration_profile(worksheet_fact(spark, root), with_buckets=True)
+    return reports.stay_duration_profile(worksheet_fact(spark, root, STAY_ONLY), with_buckets=True)
 
 
 def stay_duration_script(spark, root):
     """Length-of-stay profile: average, shortest, longest and guest nights."""
-    return reports.stay_duration_profile(script_fact(spark, root), with_buckets=False)
+    return reports.stay_duration_profile(script_fact(spark, root, STAY_ONLY), with_buckets=False)
 
 
 def top_guests_worksheet(spark, root):
     """Ten highest-revenue guests with country, visits, average spend and stay length."""
-    return reports.top_guests_worksheet(worksheet_fact(spark, root))
+    return reports.top_guests_worksheet(worksheet_fact(spark, root, WITH_GUESTS))
 
 
 def top_guests_script(spark, root):
     """Ten highest-revenue guests with visits and average spend."""
-    return reports.top_guests_script(script_fact(spark, root))
+    return reports.top_guests_script(script_fact(spark, root, WITH_GUESTS))
 
 
 def booking_source_distribution(spark, root):
     """Bookings, revenue and share of bookings per booking source."""
-    return reports.booking_source_distribution(worksheet_fact(spark, root))
+    return reports.booking_source_distribution(worksheet_fact(spark, root, STAY_ONLY))
 
 
 def payment_mode_analysis(spark, root):
     """Transactions, amount collected and average value per payment mode."""
-    return reports.payment_mode_analysis(worksheet_fact(spark, root))
+    return reports.payment_mode_analysis(worksheet_fact(spark, root, STAY_ONLY))
 
 
 def revenue_by_room_type(spark, root):
     """Total revenue per room type."""
-    return reports.revenue_by_room_type(worksheet_fact(spark, root))
+    return reports.revenue_by_room_type(worksheet_fact(spark, root, WITH_ROOMS))
 
 
 def revenue_by_guest_name(spark, root):
     """Total revenue per guest display name, namesakes merged, highest first."""
-    return reports.revenue_by_guest_name(worksheet_fact(spark, root))
+    return reports.revenue_by_guest_name(worksheet_fact(spark, root, WITH_GUESTS))
 
 
 def guest_value_ranking(spark, root):
     """Every guest's stays, revenue, check-in range and revenue rank (ties share a rank)."""
-    return reports.guest_value_ranking(worksheet_fact(spark, root))
+    return reports.guest_value_ranking(worksheet_fact(spark, root, STAY_ONLY))
 
 
 def country_revenue_summary(spark, root):
     """Stays, distinct guests, revenue and average stay length per guest country."""
-    return reports.country_revenue_summary(worksheet_fact(spark, root))
+    return reports.country_revenue_summary(worksheet_fact(spark, root, WITH_GUESTS))
 
 
 def room_capacity_violations(spark, root):
     """Stays whose party is larger than the room's maximum occupancy."""
-    return reports.room_capacity_violations(worksheet_fact(spark, root), landing.rooms(spark, root))
+    return reports.room_capacity_violations(worksheet_fact(spark, root, STAY_ONLY), landing.rooms(spark, root))
 
 
 def monthly_revenue_by_booking_source(spark, root):
     """Bookings, revenue and cancellations per check-in month and booking source."""
-    return reports.monthly_revenue_by_booking_source(worksheet_fact(spark, root))
+    return reports.monthly_revenue_by_booking_source(worksheet_fact(spark, root, STAY_ONLY))
 
 
 def monthly_payment_mode_trend(spark, root):
     """Transactions, amount and average value per check-in month and payment mode."""
-    return reports.monthly_payment_mode_trend(worksheet_fact(spark, root))
+    return reports.monthly_payment_mode_trend(worksheet_fact(spark, root, STAY_ONLY))
 
 
 # -- quality checks -------------------------------------------------------------------
@@ -364,14 +375,14 @@ SERIES_LAST_DAY = "2025-12-31"
 def daily_kpi_series(spark, root):
     """The daily KPI record for every day of the series span."""
     from staylytics.operators import intervals
-    return intervals.daily_kpi_series(worksheet_fact(spark, root), landing.rooms(spark, root),
+    return intervals.daily_kpi_series(worksheet_fact(spark, root, STAY_ONLY), landing.rooms(spark, root),
                                       SERIES_FIRST_DAY, SERIES_LAST_DAY)
 
 
 def approx_rooms_occupied_series(spark, root):
     """Estimated distinct occupied rooms for every day of the series span."""
     from staylytics.operators import intervals
-    return intervals.approx_rooms_occupied_series(worksheet_fact(spark, root),
+    return intervals.approx_rooms_occupied_series(worksheet_fact(spark, root, STAY_ONLY),
                                                   SERIES_FIRST_DAY, SERIES_LAST_DAY)
 
 
@@ -521,7 +532,7 @@ def audit_backfill(spark, root):
     out = _run_dir(spark, "audit_backfill")
     audit = landing.audit_log(spark, root)
     rows = staging.replace_table(
-        changes.audit_backfill(worksheet_fact(spark, root), audit, staging.run_timestamp()),
+        changes.audit_backfill(worksheet_fact(spark, root, STAY_ONLY), audit, staging.run_timestamp()),
         f"{out}/audit_pending")
     staging.replace_table(changes.assign_audit_ids(rows, audit), f"{out}/guest_stay_audit_new")
     return rows
@@ -530,13 +541,13 @@ def audit_backfill(spark, root):
 def unaudited_stays(spark, root):
     """Fact stays with no audit row at all."""
     from staylytics.operators import changes
-    return changes.unaudited(worksheet_fact(spark, root).select("stay_id"), landing.audit_log(spark, root))
+    return changes.unaudited(worksheet_fact(spark, root, STAY_ONLY).select("stay_id"), landing.audit_log(spark, root))
 
 
 def audit_reconciliation(spark, root):
     """Fact stays whose latest audit row disagrees with their current status or total."""
     from staylytics.operators import changes
-    return changes.audit_reconciliation(worksheet_fact(spark, root), landing.audit_log(spark, root))
+    return changes.audit_reconciliation(worksheet_fact(spark, root, STAY_ONLY), landing.audit_log(spark, root))
 
 
 def audit_activity_by_day(spark, root):
@@ -554,7 +565,7 @@ def load_counts(spark, root):
     from staylytics.operators import changes
     stays, guests, rooms = _inputs(spark, root)
     audit = landing.audit_log(spark, root)
-    ws_fact = worksheet_fact(spark, root)
+    ws_fact = worksheet_fact(spark, root, STAY_ONLY)
     kept = quality.drop_invalid(stays, guests, rooms)
 
     def measure(variant, name, df):
@@ -574,7 +585,7 @@ def load_counts(spark, root):
         measure("script", "enriched", kept),
         measure("script", "upserted", kept.filter(F.col("stay_id").isNotNull())),
         measure("script", "audited", changes.audit_changes(_valid_versions(spark, root))),
-        measure("script", "fact", script_fact(spark, root)),
+        measure("script", "fact", script_fact(spark, root, STAY_ONLY)),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -677,19 +688,19 @@ def streaming_late_version_alerts(spark, root):
 def approx_stay_length_quantiles(spark, root):
     """Approximate median, 90th and 99th percentile of positive stay lengths."""
     from staylytics.operators import approx
-    return approx.stay_length_quantiles(worksheet_fact(spark, root))
+    return approx.stay_length_quantiles(worksheet_fact(spark, root, STAY_ONLY))
 
 
 def approx_distinct_guests_by_country(spark, root):
     """Approximate distinct guests per guest country."""
     from staylytics.operators import approx
-    return approx.distinct_guests_by_country(worksheet_fact(spark, root))
+    return approx.distinct_guests_by_country(worksheet_fact(spark, root, WITH_GUESTS))
 
 
 def approx_top_guests(spark, root):
     """Guests holding at least 1% of fact stays, found in one pass with bounded memory."""
     from staylytics.operators import approx
-    return approx.heavy_hitters(worksheet_fact(spark, root).select("guest_id"), "guest_id")
+    return approx.heavy_hitters(worksheet_fact(spark, root, STAY_ONLY).select("guest_id"), "guest_id")
 
 
 def guest_identity_resolution(spark, root):

@@ -42,25 +42,49 @@ def room_attributes_worksheet(rooms: DataFrame) -> DataFrame:
     return r.select("room_id", *ROOM_FACT_COLUMNS)
 
 
-def _attach(stays: DataFrame, guest_attrs: DataFrame, room_attrs: DataFrame,
+def _attach(stays: DataFrame, guest_attrs: DataFrame | None, room_attrs: DataFrame | None,
             key_source: DataFrame) -> DataFrame:
-    """Attach guest and room attributes; hot keys come from the raw stay scan."""
-    hot = hot_key_values(key_source, ["guest_id", "room_id"])
-    f = lookup(stays, guest_attrs, "guest_id", hot=hot["guest_id"])
-    return lookup(f, room_attrs, "room_id", hot=hot["room_id"])
+    """Attach guest and room attributes; hot keys come from the raw stay scan.
+
+    A dimension passed as None is not joined: the lookups are left joins on
+    unique keys, so leaving one out never changes which stay rows come out.
+    """
+    keys = [k for k, d in (("guest_id", guest_attrs), ("room_id", room_attrs)) if d is not None]
+    if not keys:
+        return stays
+    hot = hot_key_values(key_source, keys)
+    f = stays
+    if guest_attrs is not None:
+        f = lookup(f, guest_attrs, "guest_id", hot=hot["guest_id"])
+    if room_attrs is not None:
+        f = lookup(f, room_attrs, "room_id", hot=hot["room_id"])
+    return f
+
+
+def _needs(columns: list[str] | None) -> tuple[bool, bool]:
+    if columns is None:
+        return True, True
+    return (any(c in GUEST_FACT_COLUMNS for c in columns),
+            any(c in ROOM_FACT_COLUMNS for c in columns))
 
 
 def _enrich_worksheet(stays: DataFrame, guests: DataFrame, rooms: DataFrame, as_of,
-                      key_source: DataFrame) -> DataFrame:
-    f = _attach(stays, guest_attributes_worksheet(guests), room_attributes_worksheet(rooms), key_source)
-    return f.withColumns({
-        "guest_full_name": F.coalesce(F.col("guest_full_name"), F.lit("Unknown")),
-        "room_type": F.coalesce(F.col("room_type"), F.lit("Unknown")),
-        "bed_type": F.coalesce(F.col("bed_type"), F.lit("Unknown")),
-        "amenities": F.coalesce(F.col("amenities"), F.lit("")),
-        "stay_duration_hours": X.hours_worksheet("checkin_ts", "checkout_ts", as_of),
-        "stay_duration_days": X.days_worksheet("checkin_ts", "checkout_ts", as_of),
-    })
+                      key_source: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    need_g, need_r = _needs(columns)
+    f = _attach(stays, guest_attributes_worksheet(guests) if need_g else None,
+                room_attributes_worksheet(rooms) if need_r else None, key_source)
+    fills = {}
+    if need_g:
+        fills["guest_full_name"] = F.coalesce(F.col("guest_full_name"), F.lit("Unknown"))
+    if need_r:
+        fills.update({
+            "room_type": F.coalesce(F.col("room_type"), F.lit("Unknown")),
+            "bed_type": F.coalesce(F.col("bed_type"), F.lit("Unknown")),
+            "amenities": F.coalesce(F.col("amenities"), F.lit("")),
+        })
+    fills["stay_duration_hours"] = X.hours_worksheet("checkin_ts", "checkout_ts", as_of)
+    fills["stay_duration_days"] = X.days_worksheet("checkin_ts", "checkout_ts", as_of)
+    return f.withColumns(fills)
 
 
 def enrich_versions_worksheet(stays: DataFrame, guests: DataFrame, rooms: DataFrame,
@@ -77,11 +101,16 @@ def enrich_rows_worksheet(rows: DataFrame, guests: DataFrame, rooms: DataFrame,
 
 
 def fact_worksheet(stays: DataFrame, guests: DataFrame, rooms: DataFrame, as_of,
-                   load_ts=None) -> DataFrame:
-    """The stay fact under the worksheet rules: one row per stay, first landed version."""
-    f = _enrich_worksheet(first_landed(stays, "stay_id"), guests, rooms, as_of, stays)
+                   load_ts=None, columns: list[str] | None = None) -> DataFrame:
+    """The stay fact under the worksheet rules: one row per stay, first landed version.
+
+    ``columns`` limits the output to those fact columns; a dimension none of
+    them comes from is then not read at all.
+    """
+    cols = FACT_COLUMNS if columns is None else columns
+    f = _enrich_worksheet(first_landed(stays, "stay_id"), guests, rooms, as_of, stays, cols)
     stamp = X.ts_literal(load_ts) if load_ts is not None else F.localtimestamp()
-    return f.withColumn("etl_load_timestamp", stamp).select(*FACT_COLUMNS)
+    return f.withColumn("etl_load_timestamp", stamp).select(*cols)
 
 
 # -- script rules ------------------------------------------------------------
@@ -108,8 +137,10 @@ def room_attributes_script(rooms: DataFrame) -> DataFrame:
 
 
 def _enrich_script(stays: DataFrame, guests: DataFrame, rooms: DataFrame, as_of,
-                   key_source: DataFrame) -> DataFrame:
-    f = _attach(stays, guest_attributes_script(guests), room_attributes_script(rooms), key_source)
+                   key_source: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    need_g, need_r = _needs(columns)
+    f = _attach(stays, guest_attributes_script(guests) if need_g else None,
+                room_attributes_script(rooms) if need_r else None, key_source)
     hours = X.hours_script("checkin_ts", "checkout_ts", as_of)
     return (f.withColumn("stay_duration_hours", hours)
              .withColumn("stay_duration_days", X.days_script(F.col("stay_duration_hours"))))
@@ -133,7 +164,8 @@ def enrich_versions_script(stays: DataFrame, guests: DataFrame, rooms: DataFrame
 
 
 def fact_from_valid_script(valid: DataFrame, guests: DataFrame, rooms: DataFrame, as_of,
-                           load_ts=None, key_source: DataFrame | None = None) -> DataFrame:
+                           load_ts=None, key_source: DataFrame | None = None,
+                           columns: list[str] | None = None) -> DataFrame:
     """Fact rows under the script rules from already validated stay rows.
 
     The last landed version of each stay wins.  ``key_source`` is a cheap
@@ -141,17 +173,21 @@ def fact_from_valid_script(valid: DataFrame, guests: DataFrame, rooms: DataFrame
     hot keys.
     """
     key_source = valid if key_source is None else key_source
-    f = _enrich_script(last_landed(valid, "stay_id"), guests, rooms, as_of, key_source)
+    cols = FACT_COLUMNS if columns is None else columns
+    f = _enrich_script(last_landed(valid, "stay_id"), guests, rooms, as_of, key_source, cols)
     stamp = X.ts_literal(load_ts) if load_ts is not None else F.localtimestamp()
     return (f.withColumns({
         "stay_duration_hours": F.col("stay_duration_hours").cast(MONEY),
         "stay_duration_days": F.col("stay_duration_days").cast(MONEY),
         "etl_load_timestamp": stamp,
-    }).select(*FACT_COLUMNS))
+    }).select(*cols))
 
 
 def fact_script(stays: DataFrame, guests: DataFrame, rooms: DataFrame, as_of,
-                load_ts=None) -> DataFrame:
-    """The stay fact under the script rules: invalid rows dropped, last version wins."""
+                load_ts=None, columns: list[str] | None = None) -> DataFrame:
+    """The stay fact under the script rules: invalid rows dropped, last version wins.
+
+    ``columns`` limits the output as in ``fact_worksheet``.
+    """
     return fact_from_valid_script(drop_invalid(stays, guests, rooms), guests, rooms, as_of, load_ts,
-                                  key_source=stays)
+                                  key_source=stays, columns=columns)
