@@ -329,8 +329,11 @@ def changed_since_stays(spark, root):
 def csv_feed_by_name(spark, root):
     """Typed stay rows of the feed files; per-file counts of unparseable values are written."""
     from staylytics.sources import csv_feed, staging
+    from staylytics.schemas import STAY_DATA_COLUMNS
     out = _run_dir(spark, "csv_feed_by_name")
-    parsed = staging.replace_table(csv_feed.parse_by_name(landing.csv_lines(spark, root)), f"{out}/parsed")
+    parsed = csv_feed.parse_by_name(landing.csv_lines(spark, root)).select(
+        *csv_feed.STAY_OUTPUT_COLUMNS, *[f"bad_{c}" for c in STAY_DATA_COLUMNS])
+    parsed = staging.replace_table(parsed, f"{out}/parsed")
     staging.replace_table(csv_feed.unparsed_counts(parsed), f"{out}/unparsed_counts")
     return parsed.select(*csv_feed.STAY_OUTPUT_COLUMNS)
 
@@ -356,8 +359,9 @@ def feed_quarantine(spark, root):
     from staylytics.sources import csv_feed, staging
     out = _run_dir(spark, "feed_quarantine")
     parsed = csv_feed.parse_by_name(landing.csv_lines(spark, root))
-    tagged = staging.replace_table(parsed.withColumn("reasons", csv_feed.quarantine_reasons(parsed)),
-                                   f"{out}/parsed")
+    tagged = staging.replace_table(
+        parsed.withColumn("reasons", csv_feed.quarantine_reasons(parsed))
+        .select(*csv_feed.STAY_OUTPUT_COLUMNS, "reasons", "line"), f"{out}/parsed")
     staging.replace_table(tagged.filter(F.size("reasons") == 0).select(*csv_feed.STAY_OUTPUT_COLUMNS),
                           f"{out}/loaded")
     return staging.replace_table(

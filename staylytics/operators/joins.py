@@ -102,6 +102,29 @@ def lookup(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
     return salted_fact.join(salted_dim, [key, "_salt"], how).select(*fact_cols, *dim_cols)
 
 
+def lookup_known_hot(fact: DataFrame, dim: DataFrame, key: str, hot_keys: DataFrame,
+                     how: str = "left", salt_buckets: int | None = None) -> DataFrame:
+    """``lookup`` where the hot keys come as a lazily computed DataFrame.
+
+    Use it when a query already counts rows per key (so finding hot keys
+    needs no extra pass) and the count proves the bound: with keys holding at
+    least ``hot_rows`` rows each, ``hot_keys`` has at most rows / hot_rows
+    rows, which is what makes broadcasting it safe.
+    """
+    buckets = salt_buckets or _conf(fact, SALT_CONF, DEFAULT_SALT_BUCKETS)
+    fact_cols = fact.columns
+    dim_cols = [c for c in dim.columns if c != key]
+    flags = F.broadcast(hot_keys.select(key).withColumn("_hot", F.lit(True)))
+    salted_fact = (fact.join(flags, key, "left")
+                   .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in fact_cols]),
+                                                                     F.lit(buckets)))
+                               .otherwise(F.lit(0)).cast("int")).drop("_hot"))
+    salted_dim = (dim.join(flags, key, "left")
+                  .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
+                                                 .otherwise(F.array(F.lit(0))))).drop("_hot"))
+    return salted_fact.join(salted_dim, [key, "_salt"], how).select(*fact_cols, *dim_cols)
+
+
 def semi(df: DataFrame, dim_keys: DataFrame, key: str) -> DataFrame:
     """Rows whose key is in ``dim_keys``; repeated dimension keys never multiply rows."""
     return df.join(dim_keys.select(key), key, "left_semi")

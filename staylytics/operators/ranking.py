@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylytics.operators.joins import lookup
+from staylytics.operators.joins import DEFAULT_HOT_ROWS, HOT_ROWS_CONF, lookup_known_hot
 
 
 def rank_desc(df: DataFrame, value: str, rank_col: str, ranges: int | None = None) -> DataFrame:
@@ -40,4 +40,9 @@ def rank_desc(df: DataFrame, value: str, rank_col: str, ranges: int | None = Non
     # One row per range: bounded by ``ranges``, so it is broadcast.
     ranked = (values.join(F.broadcast(offsets.select("_r", "_off")), "_r")
               .select(value, (F.lit(1) + F.col("_off") + F.col("_above")).cast("long").alias(rank_col)))
-    return lookup(df, ranked, value, "left")
+    # Values shared by many rows (a common zero revenue, say) are spread over
+    # several tasks when ranks are joined back; the per-value counts above
+    # already say which values those are.
+    hot_rows = int(df.sparkSession.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
+    hot = values.filter(F.col("_n") >= hot_rows).select(value)
+    return lookup_known_hot(df, ranked, value, hot, "left")

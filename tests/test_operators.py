@@ -72,10 +72,17 @@ def test_rank_desc_matches_brute_force(spark):
     vals = [5, 3, 3, None, 9, 1, 3, 9, 0, 0, 7]
     df = spark.createDataFrame([(i, None if v is None else Decimal(v)) for i, v in enumerate(vals)],
                                "id long, rev decimal(20,2)")
+    want = {i: None if v is None else 1 + sum(1 for w in vals if w is not None and w > v)
+            for i, v in enumerate(vals)}
     got = {r.id: r.rank for r in ranking.rank_desc(df, "rev", "rank", ranges=3).collect()}
-    for i, v in enumerate(vals):
-        want = None if v is None else 1 + sum(1 for w in vals if w is not None and w > v)
-        assert got[i] == want
+    assert got == want
+    spark.conf.set("staylytics.skew.hotKeyRows", "3")
+    try:
+        salted = ranking.rank_desc(df, "rev", "rank", ranges=3)
+        assert {r.id: r.rank for r in salted.collect()} == want
+        assert salted.count() == len(vals)
+    finally:
+        spark.conf.unset("staylytics.skew.hotKeyRows")
 
 
 @settings(max_examples=1, deadline=None)
