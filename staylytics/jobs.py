@@ -397,6 +397,12 @@ def nightly_occupancy_by_room_type(spark, root):
                                                     landing.rooms(spark, root), AS_OF)
 
 
+def revpar_by_room_type_monthly(spark, root):
+    """Room-nights sold, revenue, occupancy, ADR and RevPAR per month and room type."""
+    from staylytics.operators import intervals
+    return intervals.revpar_by_room_type_monthly(landing.stays(spark, root), landing.rooms(spark, root), AS_OF)
+
+
 def overlapping_room_stays(spark, root):
     """Pairs of completed stays double-booked into one room, with the overlap in seconds."""
     from staylytics.operators import intervals

@@ -219,6 +219,53 @@ def nightly_occupancy_by_room_type(stays: DataFrame, rooms: DataFrame, as_of) ->
                     F.col("guests").cast("long").alias("guests")))
 
 
+def revpar_by_room_type_monthly(stays: DataFrame, rooms: DataFrame, as_of) -> DataFrame:
+    """Room-nights sold, revenue, occupancy, ADR and RevPAR per month and room type.
+
+    Stays and nights are those of ``nightly_occupancy_by_room_type``.  A stay's
+    total is spread evenly over its nights, so revenue lands in the months the
+    nights fall in.  Available room-nights are the room master's distinct
+    rooms of the type (first landed type) times the days of the month;
+    ratios with no available or sold nights are NULL.
+    """
+    cur = latest_updated_versions(stays, ["stay_id", "room_id", "checkin_ts", "checkout_ts",
+                                          "status", "total_amount"])
+    types = first_landed(rooms.select("room_id", "room_type", "ingest_seq"), "room_id").drop("ingest_seq")
+    types = types.withColumn("room_type", F.coalesce("room_type", F.lit("Unknown")))
+    spans = (cur.filter(F.col("status").isin(IN_HOUSE_STATUSES) & F.col("checkin_ts").isNotNull())
+             .join(types, "room_id", "left")
+             .withColumn("room_type", F.coalesce("room_type", F.lit("Unknown")))
+             .select("room_id", "room_type", F.lit(1).alias("one"),
+                     epoch_day("checkin_ts").alias("a"),
+                     (epoch_day(F.coalesce(F.col("checkout_ts"), X.ts_literal(as_of))) - 1).alias("b"),
+                     F.col("total_amount"))
+             .filter(F.col("a") <= F.col("b"))
+             .withColumn("share", F.coalesce(F.col("total_amount"), F.lit(0)).cast("decimal(20,2)")
+                         / (F.col("b") - F.col("a") + 1).cast("decimal(20,0)")))
+    revenue_events = sweep_events(spans, ["room_type"], {"revenue": "share"})
+    islands = (merge_islands(spans.filter(F.col("room_id").isNotNull()), ["room_type", "room_id"])
+               .withColumn("one", F.lit(1)))
+    room_events = sweep_events(islands, ["room_type"], {"rooms": "one"})
+    calendar = (spans.groupBy("room_type").agg(F.min("a").alias("a"), F.max("b").alias("b"))
+                .select("room_type", F.explode(F.sequence("a", "b")).alias("day")))
+    nightly = running_totals(calendar, revenue_events.join(room_events, ["room_type", "day"], "full"),
+                             ["room_type"], ["revenue", "rooms"])
+    month = F.trunc(day_of(F.col("day")), "month")
+    sold = nightly.groupBy(month.alias("month"), "room_type").agg(
+        F.sum("rooms").cast("long").alias("room_nights_sold"),
+        F.round(F.sum("revenue"), 2).cast(SUM_MONEY).alias("revenue"))
+    inventory = types.groupBy("room_type").agg(F.count_distinct("room_id").alias("rooms_in_type"))
+    days_in_month = F.dayofmonth(F.last_day("month"))
+    out = (sold.join(inventory, "room_type", "left")
+           .withColumn("available_room_nights",
+                       (F.coalesce(F.col("rooms_in_type"), F.lit(0)) * days_in_month).cast("long")))
+    return out.select(
+        "month", "room_type", "available_room_nights", "room_nights_sold", "revenue",
+        X.safe_ratio(F.col("room_nights_sold"), F.col("available_room_nights"), 100).alias("occupancy_pct"),
+        X.safe_ratio(F.col("revenue"), F.col("room_nights_sold")).alias("adr"),
+        X.safe_ratio(F.col("revenue"), F.col("available_room_nights")).alias("revpar"))
+
+
 def overlapping_room_stays(stays: DataFrame) -> DataFrame:
     """Pairs of completed stays in one room whose [check-in, check-out) overlap.
 

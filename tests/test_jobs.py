@@ -187,3 +187,59 @@ def test_streaming_audit_and_alerts_survive_restart_and_redelivery(spark):
     assert sorted(tuple(r) for r in audit.collect()) == sorted(tuple(r) for r in jobs.audit_stay_changes(spark, root).collect())
     got = sorted(tuple(r) for r in alerts.collect())
     assert got == sorted(tuple(r) for r in history.late_versions(stays).collect())
+
+
+def test_revpar_matches_night_by_night_expansion(spark):
+    import datetime as dt
+    from decimal import Decimal
+    root = data_dir("sf0.001")
+    as_of = dt.datetime(2026, 1, 1, 6, 0, 0)
+    rooms = landing.rooms(spark, root).collect()
+    first = {}
+    for r in sorted(rooms, key=lambda r: r.ingest_seq):
+        if r.room_id is not None and r.room_id not in first:
+            first[r.room_id] = r.room_type or "Unknown"
+    latest = {}
+    for r in landing.stays(spark, root).collect():
+        if r.stay_id is None:
+            continue
+        key = (r.last_updated or dt.date(1, 1, 1), r.ingest_seq)
+        if r.stay_id not in latest or key > latest[r.stay_id][0]:
+            latest[r.stay_id] = (key, r)
+    sold, revenue = Counter(), {}
+    occupied, span = {}, {}
+    for _, r in latest.values():
+        if r.status not in ("CheckedIn", "CheckedOut") or r.checkin_ts is None:
+            continue
+        rtype = first.get(r.room_id, "Unknown")
+        a = r.checkin_ts.date()
+        b = (r.checkout_ts or as_of).date() - dt.timedelta(days=1)
+        if a > b:
+            continue
+        nights = (b - a).days + 1
+        lo, hi = span.get(rtype, (a, b))
+        span[rtype] = (min(lo, a), max(hi, b))
+        share = (r.total_amount or Decimal(0)) / nights
+        for i in range(nights):
+            night = a + dt.timedelta(days=i)
+            month = night.replace(day=1)
+            revenue[(month, rtype)] = revenue.get((month, rtype), Decimal(0)) + share
+            if r.room_id is not None:
+                occupied.setdefault((night, rtype), set()).add(r.room_id)
+    for (night, rtype), ids in occupied.items():
+        sold[(night.replace(day=1), rtype)] += len(ids)
+    # Every month of a room type's span has a row, zero-sale months included.
+    months = set()
+    for rtype, (lo, hi) in span.items():
+        m = lo.replace(day=1)
+        while m <= hi:
+            months.add((m, rtype))
+            m = (m.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    got = {(r.month, r.room_type): r for r in jobs.revpar_by_room_type_monthly(spark, root).collect()}
+    assert set(got) == months
+    inventory = Counter(first.values())
+    for key, row in got.items():
+        assert row.room_nights_sold == sold.get(key, 0)
+        assert abs(row.revenue - revenue.get(key, Decimal(0))) <= Decimal("0.011")
+        days = ((key[0].replace(day=28) + dt.timedelta(days=4)).replace(day=1) - key[0]).days
+        assert row.available_room_nights == inventory.get(key[1], 0) * days
