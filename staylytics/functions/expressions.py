@@ -127,14 +127,6 @@ def expected_total(rate, nights, extra, discount) -> Column:
     return F.round(total, 2).cast("decimal(20,2)")
 
 
-def round2(x: Column) -> Column:
-    """Round half away from zero to 2 places and return a double.
-
-    Pass a decimal so the rounding is exact.
-    """
-    return F.round(x, 2).cast("double")
-
-
 def mean2(total: Column, count: Column) -> Column:
     """Exact decimal mean rounded half away from zero to 2 places, as a double.
 

@@ -125,11 +125,3 @@ def lookup_known_hot(fact: DataFrame, dim: DataFrame, key: str, hot_keys: DataFr
     return salted_fact.join(salted_dim, [key, "_salt"], how).select(*fact_cols, *dim_cols)
 
 
-def semi(df: DataFrame, dim_keys: DataFrame, key: str) -> DataFrame:
-    """Rows whose key is in ``dim_keys``; repeated dimension keys never multiply rows."""
-    return df.join(dim_keys.select(key), key, "left_semi")
-
-
-def anti(df: DataFrame, dim_keys: DataFrame, key: str) -> DataFrame:
-    """Rows whose key is NULL or absent from ``dim_keys``."""
-    return df.join(dim_keys.select(key), key, "left_anti")

@@ -34,10 +34,6 @@ def with_membership(stays: DataFrame, guests: DataFrame, rooms: DataFrame) -> Da
     return flag_known(out, rooms, "room_id", "_room_known", hot["room_id"])
 
 
-def reversed_dates(df: DataFrame | None = None):
-    return F.col("checkout_ts") < F.col("checkin_ts")
-
-
 def check_columns(variant: str = "worksheet") -> list:
     """Aggregate expressions for the six checks over rows with membership flags."""
     if variant == "worksheet":
@@ -77,13 +73,6 @@ def quality_report(stays: DataFrame, guests: DataFrame, rooms: DataFrame,
     return wide.unpivot([], CHECK_NAMES, "check_name", "issue_count")
 
 
-def any_issue(report: DataFrame) -> DataFrame:
-    """One boolean row: does any of the first five checks fire?"""
-    gating = CHECK_NAMES[:5]
-    return report.agg(F.max(F.when(F.col("check_name").isin(gating) & (F.col("issue_count") > 0), True)
-                            .otherwise(False)).alias("has_issues"))
-
-
 def valid_condition():
     return (F.col("_guest_known") & F.col("_room_known") & F.col("checkin_ts").isNotNull()
             & (F.col("total_amount") >= 0)).eqNullSafe(True)

@@ -44,14 +44,6 @@ def replayed_state(stays: DataFrame) -> DataFrame:
     return _latest_batch_first_row(tagged, cols).select(*cols)
 
 
-def first_appearance(stays: DataFrame) -> DataFrame:
-    """Per stay, its first landed row within the earliest batch that carried it."""
-    tagged = with_batch(stays.filter(F.col("stay_id").isNotNull()))
-    order = F.struct("batch_date", "ingest_seq")
-    cols = [c for c in tagged.columns if c != "stay_id"]
-    return tagged.groupBy("stay_id").agg(*[F.min_by(c, order).alias(c) for c in cols])
-
-
 _COMMITS = T.StructType([T.StructField("unit", T.StringType()),
                          T.StructField("committed_at", T.TimestampNTZType())])
 
