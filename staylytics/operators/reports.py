@@ -85,7 +85,7 @@ def daily_kpis_script(fact: DataFrame, rooms: DataFrame, day) -> DataFrame:
 
 
 def kpi_record_json(kpis: DataFrame, day) -> DataFrame:
-    """Pack a worksheet KPI row into one JSON object, as a stored procedure returns it."""
+    """Pack a worksheet KPI row into one JSON object keyed by KPI name."""
     return kpis.select(
         X.date_literal(day).alias("run_date"),
         F.to_json(F.struct(
