@@ -25,7 +25,8 @@ def sketch(values: np.ndarray, begins: np.ndarray, bins: int = BINS, bits: int =
 
     The high bits of a hash choose its bin, and each bin keeps its least hash.
     An empty bin takes the value of another, full one; which one depends on the
-    bin alone, so similar sets borrow alike.
+    bin alone, so similar sets borrow alike.  The bin is mixed into what it
+    borrows, or the few bits kept would agree by chance in many bins at once.
     """
     of = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
     cell = of * bins + (((values >> U64(32)) * U64(bins)) >> U64(32)).astype(np.int64)
@@ -39,7 +40,7 @@ def sketch(values: np.ndarray, begins: np.ndarray, bins: int = BINS, bits: int =
             break
         donor = order[columns, turn]
         found = full[rows, donor]
-        filled[rows[found], columns[found]] = least[rows[found], donor[found]]
+        filled[rows[found], columns[found]] = mix(least[rows[found], donor[found]] + columns[found].astype(U64))
         rows, columns = rows[~found], columns[~found]
     low = (filled & U64((1 << bits) - 1)).astype(np.uint8)
     planes = np.unpackbits(low[:, :, None], axis=2, bitorder="little")[:, :, :bits]
