@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylytics.llm import byte_bpe, exact_copies, repeated_lines, repeated_passages, similar_sets
+from staylytics.llm import (byte_bpe, domain_mixing, exact_copies, graded_quality, repeated_lines, repeated_passages,
+                            similar_sets, warc)
+from staylytics.session import new_run_folder
+
+#: Wanted share of tokens by language.
+LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
+
+
+def ranks_path() -> str:
+    """Rank file of the byte-level BPE vocabulary in the folder TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -38,8 +48,41 @@ def passages_kept(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token counts and digests of each document's ids and of the text they decode to."""
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    ids = byte_bpe.with_token_ids(_documents(spark, sf_dir).select("doc_id", "text"), ranks)
-    return byte_bpe.with_decoded_text(ids, ranks).select(
+    ids = byte_bpe.with_token_ids(_documents(spark, sf_dir).select("doc_id", "text"), ranks_path())
+    return byte_bpe.with_decoded_text(ids, ranks_path()).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def graded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Expected grade of each document and whether it is more likely good and clean than not."""
+    docs = _documents(spark, sf_dir).select("doc_id", "text")
+    grades = graded_quality.grades_of_labels(spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    graded = graded_quality.with_grades(docs, graded_quality.train_grades(docs, grades, top=2))
+    return graded.select("doc_id", "expected_grade", "top_chance", (F.col("top_chance") >= 0.5).alias("kept"))
+
+
+def language_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The language of the documents that were reviewed, as their domain."""
+    return docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.col("lang").alias("domain"))
+
+
+def mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rate at which each document enters a mix of languages with the target weights."""
+    docs = _documents(spark, sf_dir)
+    labelled = language_domains(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return domain_mixing.mixed(docs, labelled, LANGUAGE_WEIGHTS)[0]
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, then list the records found in them."""
+    path = f"{new_run_folder(spark, 'warc')}/archives"
+    pages = spark.read.parquet(f"{sf_dir}/pages.parquet").select(
+        "page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
+    name = lambda c: F.concat(F.lit("urn:page:"), F.col(c).cast("string"))
+    warc.write_warc(warc.mark_revisits(pages).select(
+        F.coalesce(name("page_id"), F.lit("urn:page:")).alias("record_id"), "record_type", F.col("url").alias("target_uri"),
+        name("refers_to").alias("refers_to"), F.lit("2024-01-01T00:00:00Z").alias("date"), "payload"), path)
+    number = lambda c: F.expr(f"try_cast(substr({c}, 10) as bigint)")
+    return warc.read_warc(spark, path, payload=False).select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"))
