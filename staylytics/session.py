@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -66,8 +65,5 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job``; runs never share output."""
-    path = f"{shared_root(spark)}/staylytics/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """Path of a fresh folder for one run of ``job``, which the first write creates."""
+    return f"{shared_root(spark)}/staylytics/{job}/{uuid.uuid4().hex}"
