@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylytics.llm.seen_filters import seen_filters
-from staylytics.llm.text_arrays import U64, parts, text_bytes, window_hashes, word_hashes, word_spans
+from staylytics.llm.text_arrays import U64, mix, parts, text_bytes, window_hashes, word_hashes, word_spans
 
 
 def _positions(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -30,13 +30,35 @@ def _earliest(hashes: np.ndarray, ids: np.ndarray, places: np.ndarray) -> tuple[
     return order[new], order[(i != i[head]) | (p != p[head])]
 
 
-def _by_document(ids: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """Places of each document, packed as 32-bit integers."""
-    order = np.argsort(ids, kind="stable")
-    ids, places = ids[order], places[order].astype(np.uint32)
-    cuts = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1)) if len(ids) else []
-    for a, b in zip(cuts, [*cuts[1:], len(ids)]):
-        yield int(ids[a]), places[a:b].tobytes()
+def _dealt(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return ((mix(hashes) >> U64(32)) * U64(buckets) >> U64(32)).astype(np.int64)
+
+
+def _runs(ids: np.ndarray, places: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Where entries stop following on from the last one in the same document and group."""
+    new = np.ones(len(ids), bool)
+    new[1:] = (np.diff(ids) != 0) | (np.diff(places) != 1) | (np.diff(group) != 0)
+    return np.flatnonzero(new)
+
+
+def _packed(group: np.ndarray, ids: np.ndarray, places: np.ndarray, hashes: np.ndarray | None = None) -> list[tuple]:
+    """One row a group: its hashes, and runs of entries as ids, first places and counts."""
+    order = np.lexsort((places, ids, group))
+    group, ids, places = group[order], ids[order], places[order].astype(np.int64)
+    begins = _runs(ids, places, group)
+    counts = np.diff(np.append(begins, len(ids))).astype(np.uint32)
+    cuts = np.flatnonzero(np.diff(group[begins], prepend=-1)) if len(begins) else []
+    rows = []
+    for a, b in zip(cuts, [*cuts[1:], len(begins)]):
+        some = begins[a:b]
+        own = None if hashes is None else hashes[order[some[0]:some[-1] + counts[b - 1]]].tobytes()
+        rows.append((int(group[some[0]]), own, ids[some].tobytes(), places[some].astype(np.uint32).tobytes(), counts[a:b].tobytes()))
+    return rows
+
+
+def _unpacked(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of all rows: ids, first places and counts."""
+    return tuple(np.frombuffer(b"".join(rows[c]), t) for c, t in (("ids", np.int64), ("places", np.uint32), ("counts", np.uint32)))
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = 20, filter_bits: int = 1 << 28) -> DataFrame:
@@ -92,45 +114,53 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, filter_bits: int
             run = run[hits[run + width - half + 1] > hits[run]]
             found, ids, at = (window_hashes(words, width)[run], part.column("__id").to_numpy()[of[run]], place[run])
             sent, repeats = _earliest(found, ids, at)
-            sent = sent[np.argsort(found[sent])]
-            bucket = ((found[sent] >> U64(32)) * U64(buckets) >> U64(32)).astype(np.int64)
-            cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-            rows = [(b, found[sent[i:j]].tobytes(), ids[sent[i:j]].tobytes(), at[sent[i:j]].astype(np.uint32).tobytes())
-                    for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if j > i]
-            rows += [(-1 - doc % buckets, None, np.int64(doc).tobytes(), places)
-                     for doc, places in _by_document(ids[repeats], at[repeats])]
+            # Neighbouring runs mostly share their least block, and so travel together.
+            least = rolling[run[sent]]
+            for j in range(1, width - half + 1):
+                least = np.minimum(least, rolling[run[sent] + j])
+            rows = _packed(_dealt(least, buckets), ids[sent], at[sent], found[sent])
+            rows += [(-1 - g, *x) for g, *x in _packed(ids[repeats] % buckets, ids[repeats], at[repeats])]
             if rows:
-                kinds = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), kinds)],
-                                                 ["bucket", "hashes", "ids", "places"])
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), [pa.int64()] + [pa.binary()] * 4)],
+                                                 ["bucket", "hashes", "ids", "places", "counts"])
 
     def meet(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         if key[0] < 0:
-            return pd.DataFrame({"__id": [int.from_bytes(x, "little", signed=True) for x in rows["ids"]], "places": rows["places"]})
-        found, ids, at = (np.frombuffer(b"".join(rows[c]), t) for c, t in (("hashes", U64), ("ids", np.int64), ("places", np.uint32)))
-        _, repeats = _earliest(found, ids, at)
-        return pd.DataFrame(list(_by_document(ids[repeats], at[repeats])), columns=["__id", "places"])
-
-    repeats = (texts.mapInArrow(probe, "bucket long, hashes binary, ids binary, places binary")
-               .groupBy("bucket").applyInPandas(meet, "__id long, places binary")
-               .groupBy("__id").agg(F.collect_list("places").alias("__places")))
+            return rows.assign(owner=-1 - rows["bucket"])[["owner", "ids", "places", "counts"]]
+        ids, at, counts = _unpacked(rows)
+        within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        ids, at = np.repeat(ids, counts), np.repeat(at, counts) + within
+        _, repeats = _earliest(np.frombuffer(b"".join(rows["hashes"]), U64), ids, at)
+        found = _packed(ids[repeats] % buckets, ids[repeats], at[repeats])
+        return pd.DataFrame([(g, *x) for g, _, *x in found], columns=["owner", "ids", "places", "counts"])
+
+    def gather(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, at, counts = _unpacked(rows)
+        order = np.argsort(ids, kind="stable")
+        ids, runs = ids[order], np.stack([at, counts], 1)[order]
+        cuts = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1))
+        return pd.DataFrame({"__id": ids[cuts], "__runs": [runs[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(ids)])]})
+
+    repeats = (texts.mapInArrow(probe, "bucket long, hashes binary, ids binary, places binary, counts binary")
+               .groupBy("bucket").applyInPandas(meet, "owner long, ids binary, places binary, counts binary")
+               .groupBy("owner").applyInPandas(gather, "__id long, __runs binary"))
 
     @F.arrow_udf("struct<text: string, n_words: long, n_removed: long>")
-    def keep(column: pa.Array, places: pa.Array) -> pa.Array:
+    def keep(column: pa.Array, repeated: pa.Array) -> pa.Array:
         kept, n_words, n_removed = [], [], []
-        for text, at in zip(column, places):
+        for text, runs in zip(column, repeated):
             words = (text.as_py() or b"").split()
             n_words.append(len(words))
-            if at.is_valid:
-                runs = np.frombuffer(b"".join(at.as_py()), np.uint32)
-                runs = runs[runs + width <= len(words)]
-                change = np.bincount(runs, minlength=len(words) + 1) - np.bincount(runs + width, minlength=len(words) + 1)
+            if runs.is_valid:
+                at, count = np.frombuffer(runs.as_buffer(), np.uint32).reshape(-1, 2).T.astype(np.int64)
+                at, end = np.minimum(at, len(words)), np.minimum(at + count + width - 1, len(words))
+                change = np.bincount(at, minlength=len(words) + 1) - np.bincount(end, minlength=len(words) + 1)
                 words = [words[i] for i in np.flatnonzero(np.cumsum(change)[:-1] == 0)]
             n_removed.append(n_words[-1] - len(words))
             kept.append(b" ".join(words).decode())
         return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())],
                                           ["text", "n_words", "n_removed"])
 
-    done = docs.join(repeats, "__id", "left").withColumn("__kept", keep(F.col("text").cast("string").cast("binary"), "__places"))
+    done = docs.join(repeats, "__id", "left").withColumn("__kept", keep(F.col("text").cast("string").cast("binary"), "__runs"))
     return (done.withColumns({c: F.col(f"__kept.{c}") for c in ("text", "n_words", "n_removed")})
-            .drop("__id", "__places", "__kept"))
+            .drop("__id", "__runs", "__kept"))
