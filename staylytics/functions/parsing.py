@@ -37,9 +37,12 @@ def parse_date(c) -> Column:
 
 
 def parse_long(c) -> Column:
-    """An integer; a zero fraction such as '2.0' is accepted, '2.5' is not."""
-    d = col_(c).try_cast("decimal(38,6)")
-    return F.when(d == F.floor(d), d.cast("decimal(38,0)")).cast("long")
+    """An integer; a zero fraction such as '2.0' is accepted, '2.5' is not.
+
+    Text outside the range of a long does not parse and gives NULL.
+    """
+    whole = F.regexp_extract(F.trim(col_(c)), r"^([+-]?[0-9]+)([.]0*)?$", 1)
+    return F.when(whole != "", whole).try_cast("bigint")
 
 
 def parse_money(c) -> Column:

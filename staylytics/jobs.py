@@ -8,6 +8,8 @@ operators underneath take them as arguments.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -261,8 +263,13 @@ def quality_report_worksheet(spark, root):
 
 
 def quality_report_script(spark, root):
-    """The six data-quality counts with unknown guests and rooms counted as distinct ids."""
+    """The six data-quality counts with unknown guests and rooms counted as distinct ids.
+
+    The rows that pass are written for loading.
+    """
+    from staylytics.sources import staging
     stays, guests, rooms = _inputs(spark, root)
+    staging.replace_table(quality.drop_invalid(stays, guests, rooms), f"{_run_dir(spark, 'quality_report_script')}/validated")
     return quality.quality_report(stays, guests, rooms, "script")
 
 
@@ -447,10 +454,30 @@ def incremental_load_script(spark, root):
                            | F.col("last_updated").isNull())
     first = script.run_load(earlier, guests, rooms, audit, f"{out}/full", AS_OF, REPORT_DAY)
     second = script.run_load(stays, guests, rooms, audit, f"{out}/incremental", AS_OF, REPORT_DAY,
-                             since=SINCE, prior_fact=first.fact,
-                             prior_staging=first.tables["stg_checkin_checkout"])
-    batch_ids = script.changed_since(stays, SINCE).select("stay_id")
-    return second.fact.join(batch_ids, "stay_id", "left_semi")
+                             since=SINCE, prior_fact=first.fact, shared_dir=f"{out}/full", load=1)
+    return second.fact.join(second.tables["validated"].select("stay_id"), "stay_id", "left_semi")
+
+
+# Run time of each load and, after the first, the day after which its rows were updated.
+LOADS = [("2025-10-01 06:00:00", None), ("2025-11-01 06:00:00", "2025-09-30"),
+         ("2025-12-01 06:00:00", "2025-10-31"), ("2026-02-01 06:00:00", "2025-11-30")]
+
+
+def audit_log_over_loads(spark, root):
+    """Rows that a full load and three incremental ones add to the one audit log they share."""
+    from staylytics.plans import script
+    stays, guests, rooms = _inputs(spark, root)
+    out = _run_dir(spark, "audit_log_over_loads")
+    fact, added = None, []
+    for number, (at, since) in enumerate(LOADS):
+        landed = stays.filter(F.col("load_timestamp") <= X.ts_literal(at))
+        done = script.run_load(landed, guests, rooms, landing.audit_log(spark, root), f"{out}/{number}", AS_OF, REPORT_DAY,
+                               since=since, prior_fact=fact, shared_dir=f"{out}/shared", load=number, with_reports=False)
+        fact = done.fact
+        added.append(done.tables["audit_new"].withColumn("load_date", F.lit(at[:10]).cast("date")))
+    return reduce(DataFrame.unionByName, added).select(
+        "load_date", "ingest_seq", "audit_id", "stay_id", "operation_type", "old_status", "new_status",
+        "old_total_amount", "new_total_amount", "changed_at", "changed_by")
 
 
 def append_stay_staging(spark, root):
@@ -521,9 +548,16 @@ def _valid_versions(spark, root):
 
 
 def audit_stay_changes(spark, root):
-    """Audit rows of a row-validating load: INSERT per new stay, UPDATE per change of status or total."""
+    """Audit rows of a row-validating load: INSERT per new stay, UPDATE per change of status or total.
+
+    The rows are appended to the run's audit log and returned without their ids.
+    """
     from staylytics.operators import changes
-    return changes.audit_changes(_valid_versions(spark, root))
+    from staylytics.sources import staging
+    out = _run_dir(spark, "audit_stay_changes")
+    rows = staging.replace_table(changes.audit_changes(_valid_versions(spark, root)), f"{out}/audit_pending")
+    changes.append_audit(rows, landing.audit_log(spark, root), f"{out}/guest_stay_audit", 0)
+    return rows
 
 
 def assign_audit_ids(spark, root):

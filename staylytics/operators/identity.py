@@ -1,13 +1,8 @@
 """Group guest ids that belong to one person.
 
-Guest rows link through a shared normalised email (edge spaces trimmed,
-lower case) or identity number (trimmed, upper case); persons are the
-connected components.  Components are found by min-label propagation on the
-bipartite graph of guests and link values: each round, a value takes the
-smallest label of its guests and each guest the smallest label of its
-values.  Labels only shrink, and the loop ends when no label changes, after
-at most the diameter of the largest component.  Each round's labels are
-checkpointed into the shared checkpoint folder to cut the lineage.
+Guest rows link through a shared normalised email (edge white space stripped,
+lower case) or identity number (stripped, upper case); persons are the
+connected components.
 """
 
 from __future__ import annotations
@@ -15,40 +10,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylytics.functions.expressions import strip_whitespace
+from staylytics.operators.graph import connected_components
 from staylytics.operators.joins import lookup
 
-MAX_ROUNDS = 64
-
 
 def link_values(guests: DataFrame) -> DataFrame:
     """(guest_id, value) edges; empty values never link."""
-    email = F.lower(F.trim(F.col("email")))
-    doc = F.upper(F.trim(F.col("id_proof_number")))
+    email = F.lower(strip_whitespace("email"))
+    doc = F.upper(strip_whitespace("id_proof_number"))
     g = guests.filter(F.col("guest_id").isNotNull())
     edges = (g.select("guest_id", F.concat(F.lit("e:"), email).alias("value")).filter(email != "")
              .unionByName(g.select("guest_id", F.concat(F.lit("d:"), doc).alias("value")).filter(doc != "")))
     return edges.distinct()
 
 
-def resolve_identities(guests: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(guest_id, person_id, component_size); person_id is the component's smallest id."""
-    edges = link_values(guests).persist()
+def resolve_identities(guests: DataFrame) -> DataFrame:
+    """(guest_id, person_id, component_size); person_id is the component's smallest id.
+
+    Each guest is linked to the smallest id that shares a value with it, which
+    connects the same guests as linking all pairs.
+    """
+    edges = link_values(guests)
+    first = edges.groupBy("value").agg(F.min("guest_id").alias("first_id"))
+    found = connected_components(lookup(edges, first, "value", "inner"), "guest_id", "first_id")
     labels = (guests.filter(F.col("guest_id").isNotNull()).select("guest_id").distinct()
-              .withColumn("label", F.col("guest_id"))).checkpoint()
-    for _ in range(max_rounds):
-        value_min = (lookup(edges, labels, "guest_id", "inner").groupBy("value")
-                     .agg(F.min("label").alias("vlabel")))
-        guest_min = (lookup(edges, value_min, "value", "inner").groupBy("guest_id")
-                     .agg(F.min("vlabel").alias("nlabel")))
-        new = (labels.join(guest_min, "guest_id", "left")
-               .select("guest_id", F.least("label", F.coalesce("nlabel", "label")).alias("label"))
-               .checkpoint())
-        changed = new.join(labels.withColumnRenamed("label", "old"), "guest_id").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    edges.unpersist()
-    sizes = labels.groupBy("label").agg(F.count("*").alias("component_size"))
-    return (lookup(labels, sizes, "label", "inner")
-            .select("guest_id", F.col("label").alias("person_id"), "component_size"))
+              .join(found, F.col("guest_id") == F.col("node"), "left")
+              .select("guest_id", F.coalesce("component", "guest_id").alias("person_id")))
+    sizes = labels.groupBy("person_id").agg(F.count("*").alias("component_size"))
+    return lookup(labels, sizes, "person_id", "inner").select("guest_id", "person_id", "component_size")

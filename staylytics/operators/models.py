@@ -85,7 +85,8 @@ def occupancy_forecast(nightly: DataFrame, horizon_days: int = 28, basis_weeks:
     ``nightly`` has (night, room_type, rooms_occupied).  The forecast for a
     future night is the mean of the same weekday over the last
     ``basis_weeks`` weeks, times the ratio of the last four weeks' mean to
-    the four weeks before them.
+    the four weeks before them, held between 0.5 and 2 so that a room type
+    that has just opened or closed does not run away.
     """
     last = nightly.agg(F.max("night")).scalar()
     hist = nightly.filter(F.col("night") > F.date_sub(last, 7 * basis_weeks))

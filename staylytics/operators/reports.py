@@ -8,7 +8,7 @@ not joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylytics.functions import expressions as X
@@ -186,7 +186,8 @@ def top_guests_script(fact: DataFrame, n: int = 10) -> DataFrame:
 
 
 def booking_source_distribution(fact: DataFrame) -> DataFrame:
-    total_rows = fact.select(F.count("*")).scalar()
+    # One row per source is left when the shares are computed, so one task holds them.
+    total_rows = F.sum("total_bookings").over(Window.partitionBy())
     return (fact.groupBy("booking_source").agg(
         F.count("*").alias("total_bookings"),
         F.round(F.sum("total_amount"), 2).cast(SUM_MONEY).alias("total_revenue"))

@@ -1,4 +1,4 @@
-"""Row-validating load: checks gate row dropping, the last landed version
+"""Row-validating load: invalid rows are dropped, the last landed version
 wins, and every insert and change of status or total is audited.
 
 Full and incremental runs share this code; an incremental run loads only
@@ -49,20 +49,21 @@ def bill_discrepancy_rows(valid: DataFrame, as_of) -> DataFrame:
 
 def run_load(stays: DataFrame, guests: DataFrame, rooms: DataFrame, audit_log: DataFrame,
              out_dir: str, as_of, day, since=None, prior_fact: DataFrame | None = None,
-             prior_staging: DataFrame | None = None, load_ts=None) -> LoadResult:
+             shared_dir: str | None = None, load: int = 0, load_ts=None, with_reports: bool = True) -> LoadResult:
     """Run the row-validating load into ``out_dir`` and return the published fact.
 
-    ``since`` makes it incremental: only rows updated after it are loaded and
-    appended to ``prior_staging``; ``prior_fact`` is the fact they upsert into.
+    ``since`` makes it incremental: only rows updated after it are loaded, and
+    ``prior_fact`` is the fact they upsert into.  Loads of one ``shared_dir``
+    share their stay staging, which an incremental load appends to, and their
+    audit log, in which ``load`` numbers them.
     """
+    shared_dir = shared_dir or out_dir
     load_ts = load_ts or staging.run_timestamp()
     batch = changed_since(stays, since)
     report = quality.quality_report(batch, guests, rooms, "script")
     written = {"quality_report": staging.replace_table(report, f"{out_dir}/quality_report")}
-    counts = {r["check_name"]: r["issue_count"] for r in written["quality_report"].collect()}
-    gate = any(counts[c] > 0 for c in quality.CHECK_NAMES[:5])
-    kept = quality.drop_invalid(batch, guests, rooms) if gate else batch
-    kept = staging.replace_table(kept, f"{out_dir}/validated")
+    kept = staging.replace_table(quality.drop_invalid(batch, guests, rooms), f"{out_dir}/validated")
+    written["validated"] = kept
     extracted = batch.count()
     dropped = extracted - kept.count()
     written["dropped"] = staging.replace_table(
@@ -70,13 +71,18 @@ def run_load(stays: DataFrame, guests: DataFrame, rooms: DataFrame, audit_log: D
         f"{out_dir}/drop_counts")
     written["bill_discrepancies"] = staging.replace_table(
         bill_discrepancy_rows(kept, as_of), f"{out_dir}/bill_discrepancies")
+    written["bill_discrepancy_count"] = staging.replace_table(
+        written["bill_discrepancies"].agg(F.count("*").alias("warnings")), f"{out_dir}/bill_discrepancy_count")
 
     stg_guests = staging.replace_table(staging.stage_guests(guests, load_ts), f"{out_dir}/stg_guest_master")
     stg_rooms = staging.replace_table(staging.stage_rooms(rooms, load_ts), f"{out_dir}/stg_room_master")
     stay_rows = staging.stage_stays(kept, load_ts)
-    if prior_staging is not None:
-        stay_rows = prior_staging.unionByName(stay_rows)
-    stg_stays = staging.replace_table(stay_rows, f"{out_dir}/stg_checkin_checkout")
+    stay_path = f"{shared_dir}/stg_checkin_checkout"
+    if since is None:
+        stg_stays = staging.replace_table(stay_rows, stay_path)
+    else:
+        staging.append_table(stay_rows, stay_path)
+        stg_stays = kept.sparkSession.read.parquet(stay_path)
 
     source = enrich.fact_from_valid_script(kept, guests, rooms, as_of, load_ts, key_source=kept)
     merged = source if prior_fact is None else changes.upsert(prior_fact, source)
@@ -84,11 +90,11 @@ def run_load(stays: DataFrame, guests: DataFrame, rooms: DataFrame, audit_log: D
     versions = dedupe.distinct_versions(kept.filter(F.col("stay_id").isNotNull()))
     audit_rows = staging.replace_table(changes.audit_changes(versions, prior_fact),
                                        f"{out_dir}/audit_pending")
-    written["audit_new"] = staging.replace_table(
-        changes.assign_audit_ids(audit_rows, audit_log), f"{out_dir}/guest_stay_audit_new")
+    written["audit_new"] = changes.append_audit(audit_rows, audit_log, f"{shared_dir}/guest_stay_audit", load)
     staging.commit_snapshot(kept.sparkSession, f"{out_dir}/guest_stay", version)
     fact = staged_fact
-    written.update(staging.replace_tables(
-        {name: (df, f"{out_dir}/reports/{name}") for name, df in script_reports(fact, stg_rooms, day).items()}))
+    if with_reports:
+        written.update(staging.replace_tables(
+            {name: (df, f"{out_dir}/reports/{name}") for name, df in script_reports(fact, stg_rooms, day).items()}))
     return LoadResult(fact=fact, tables={"stg_guest_master": stg_guests, "stg_room_master": stg_rooms,
                                          "stg_checkin_checkout": stg_stays, **written})
