@@ -22,13 +22,18 @@ _MARK = ~_LETTER & (_BYTES > 32) & (_BYTES < 127)
 def features(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Distinct feature slots of each text, and where each text's begin.
 
-    Features are lower-cased words without ASCII punctuation and, in steps, the
-    text's share of distinct words, capitals and punctuation, its words' mean
+    Features are lower-cased words without ASCII punctuation, the first four
+    bytes of each, which inflected forms share, and, in steps, the text's share of distinct words, capitals and punctuation, its words' mean
     length and its size.
     """
     data, offsets = text_bytes(batch.column("text"))
     starts, ends, first = word_spans(np.where(_MARK[data], 32, data).astype(np.uint8), offsets)
     words, n = word_hashes(np.where(_MARK[data], 32, data).astype(np.uint8), starts, lower=True), np.diff(first)
+    stems = np.zeros(len(starts), U64)
+    for k in range(4):
+        byte = data[np.minimum(starts + k, len(data) - 1)].astype(U64)
+        stems = stems * U64(256) + np.where(starts + k < ends, np.where(_UPPER[byte.astype(np.int64)], byte + U64(32), byte), U64(0))
+    stems = mix(stems + U64(1 << 40))
     total = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[offsets])
     distinct = np.array([len(np.unique(words[a:b])) for a, b in zip(first[:-1], first[1:])], float)
     size = np.maximum(np.diff(offsets), 1)
@@ -36,7 +41,7 @@ def features(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     shape = np.stack([distinct / np.maximum(n, 1) * 10, total(_UPPER[data]) / size * 20, total(_MARK[data]) / size * 20,
                       np.minimum(long, 30), np.log2(n + 1)], 1).astype(np.int64)
     shape = mix(shape.astype(U64) + (np.arange(shape.shape[1], dtype=U64) << U64(32)))
-    slots = [np.unique(np.append(words[a:b], s) & U64(SLOTS - 1)) for a, b, s in zip(first[:-1], first[1:], shape)]
+    slots = [np.unique(np.concatenate([words[a:b], stems[a:b], s]) & U64(SLOTS - 1)) for a, b, s in zip(first[:-1], first[1:], shape)]
     return (np.concatenate(slots).astype(np.int64) if slots else np.empty(0, np.int64)), np.cumsum([0, *map(len, slots)])
 
 
@@ -54,14 +59,20 @@ class GradeModel:
 
 
 def fit_grades(slots: np.ndarray, begins: np.ndarray, grades: np.ndarray, top: int,
-               min_docs: int = 4, penalty: float = 1e-3, steps: int = 150) -> GradeModel:
+               min_docs: int = 4, min_deviation: float = 4.5, penalty: float = 1e-3, steps: int = 400) -> GradeModel:
     """Fit shared weights and ordered thresholds by gradient steps on the likelihood.
 
-    Slots that fewer than ``min_docs`` texts have keep the weight 0.
+    A slot keeps the weight 0 if fewer than ``min_docs`` texts have it, or if
+    their grades lie less than ``min_deviation`` standard deviations from what
+    chance would give.  Else thousands of ordinary words would learn the texts by heart.
     """
     seen, column, count = np.unique(slots, return_inverse=True, return_counts=True)
-    text, used = np.repeat(np.arange(len(grades)), np.diff(begins)), count >= min_docs
+    text = np.repeat(np.arange(len(grades)), np.diff(begins))
     share = np.clip([(grades > j).mean() if len(grades) else 0.5 for j in range(top)], 1e-3, 1 - 1e-3)
+    off = [abs(np.bincount(column, (grades > j)[text], len(seen)) - count * share[j]) / np.sqrt(count * share[j] * (1 - share[j]))
+           for j in range(top)]
+    used = (count >= min_docs) & (np.max(off, axis=0) >= min_deviation)
+    text, column, seen = text[used[column]], (np.cumsum(used) - 1)[column[used[column]]], seen[used]
     first = np.minimum.accumulate(np.log(share / (1 - share)))
     # The first threshold, then the logarithm of each gap to the next.
     at = np.concatenate([np.zeros(len(seen)), [-first[0]], np.log(np.maximum(-np.diff(first), 1e-2))])
@@ -80,7 +91,7 @@ def fit_grades(slots: np.ndarray, begins: np.ndarray, grades: np.ndarray, top: i
         by_limit[row, grades] = slope[row, grades] / chance / len(grades)
         by_limit[row, grades + 1] = -slope[row, grades + 1] / chance / len(grades)
         limit = by_limit[:, 1:-1].sum(0)
-        down = np.concatenate([(np.bincount(column, pull[text], len(seen)) + penalty / 100 * weights) * used,
+        down = np.concatenate([np.bincount(column, pull[text], len(seen)) + penalty / 100 * weights,
                                [limit.sum()], [limit[j:].sum() * np.exp(cuts[j]) for j in range(1, top)]])
         mean, square = 0.9 * mean + 0.1 * down, 0.99 * square + 0.01 * down**2
         at = at - 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
@@ -131,6 +142,6 @@ def with_grades(docs: DataFrame, model: GradeModel) -> DataFrame:
 
 
 def grades_of_labels(labels: DataFrame) -> DataFrame:
-    """Grade 0 for poor text, 1 for good but toxic text and 2 for good, clean text."""
+    """Grade 0 for toxic text, 1 for poor text and 2 for good, clean text."""
     return labels.where("quality is not null and toxic is not null").select(
-        "doc_id", F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2).alias("grade"))
+        "doc_id", F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).otherwise(2).alias("grade"))
