@@ -169,7 +169,7 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
     return links
 
 
-def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def similar_groups(docs: DataFrame, width: int = 5, percent: int = 85) -> DataFrame:
     """Group the documents that chains of similar shingle sets connect.
 
     ``docs`` needs ``doc_id`` and ``text``.  A document's set holds its distinct
