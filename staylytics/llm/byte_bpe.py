@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
@@ -16,10 +17,14 @@ from staylytics.llm.text_arrays import U64, mix
 
 #: How texts are split before merging, as the rank files expect.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space in the sense of the split pattern.
+WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: A word with all that touches it, or white space; no match of SPLIT crosses the ends of one.
+CHUNK = rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+"
 NONE = np.uint32(0xFFFFFFFF)
 #: Bytes of a piece from which a matrix row, rebuilt in each round, costs more than a heap.
 LONG = 256
-#: Pieces remembered by one encoder, and bytes of the longest one that is.
+#: Chunks remembered by one encoder, and characters of the longest one that is.
 REMEMBERED, LONGEST = 1 << 19, 64
 
 
@@ -33,8 +38,10 @@ class ByteBpe:
     """Encodes texts to token ids and back; ids are the ranks."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks, self.pattern = ranks, regex.compile(SPLIT)
-        self.tokens = {i: t for t, i in ranks.items()}
+        self.ranks, self.pattern, self.chunk = ranks, regex.compile(SPLIT), re.compile(CHUNK)
+        self.tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            self.tokens[rank] = token
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.uint32)
         pairs = [(ranks[t[:k]], ranks[t[k:]], i) for t, i in ranks.items() for k in range(1, len(t))
                  if t[:k] in ranks and t[k:] in ranks]
@@ -53,7 +60,7 @@ class ByteBpe:
             self.keys[slot[put]], self.merged[slot[put]] = keys[put], merged[put]
             at = at[self.keys[slot[at]] != keys[at]]
             slot[at] = (slot[at] + U64(1)) & self.mask
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
     def _lookup(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the token that each pair merges to, or NONE."""
@@ -67,7 +74,7 @@ class ByteBpe:
             slot = (slot + U64(1)) & self.mask
         return out
 
-    def _merge(self, pieces: list[bytes]) -> list[np.ndarray]:
+    def _merge(self, pieces: list[bytes]) -> list[bytes]:
         """Ids of pieces of similar length: one padded row each.
 
         In each round every row merges its leftmost pair of least rank and
@@ -84,23 +91,22 @@ class ByteBpe:
             each = np.arange(len(rows))
             least = ranks[each, best]
             for r in np.flatnonzero(least == NONE):
-                done[rows[r]] = ids[r, :lengths[r]].copy()
+                done[rows[r]] = ids[r, :lengths[r]].tobytes()
             on = least != NONE
-            rows, ids, ranks, lengths, best, least = (x[on] for x in (rows, ids, ranks, lengths, best, least))
+            if not on.all():
+                rows, ids, ranks, lengths, best, least = (x[on] for x in (rows, ids, ranks, lengths, best, least))
             if not len(rows):
                 break
-            each, columns = np.arange(len(rows)), np.arange(ids.shape[1] - 1)
+            each = np.arange(len(rows))
             ids[each, best] = least
-            shift = columns[None, :] + (columns[None, :] > best[:, None])
-            ids = np.concatenate([np.take_along_axis(ids, shift, 1), np.full((len(rows), 1), NONE)], 1)[:, :lengths.max() + 1]
-            ranks = np.concatenate([np.take_along_axis(ranks, shift, 1), np.full((len(rows), 1), NONE)], 1)[:, :lengths.max() + 1]
-            lengths = lengths - 1
+            stay = np.arange(ids.shape[1]) != best[:, None] + 1
+            ids, ranks, lengths = ids[stay].reshape(len(rows), -1), ranks[stay].reshape(len(rows), -1), lengths - 1
             ranks[each, best] = self._lookup(ids[each, best], ids[each, best + 1])
             prior = np.maximum(best - 1, 0)
             ranks[each, prior] = np.where(best > 0, self._lookup(ids[each, prior], ids[each, best]), ranks[each, prior])
         return done
 
-    def _merge_long(self, piece: bytes) -> np.ndarray:
+    def _merge_long(self, piece: bytes) -> bytes:
         """The same merges for one long piece, in an order kept by a heap."""
         parts, end = [piece[i:i + 1] for i in range(len(piece))], len(piece)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
@@ -118,21 +124,21 @@ class ByteBpe:
             for k in (before[i], i):
                 if k >= 0 and (r := rank(k)) is not None:
                     heappush(heap, (r, k, len(parts[k]) + len(parts[after[k]])))
-        return np.array([self.ranks[p] for p in parts if p is not None], np.uint32)
+        return np.array([self.ranks[p] for p in parts if p is not None], "<u4").tobytes()
 
-    def encode_pieces(self, pieces: list[str]) -> list[np.ndarray]:
-        """Ids of each piece of split text."""
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Packed ids of each piece of split text."""
         raw, out = [p.encode() for p in pieces], [None] * len(pieces)
         for i, p in enumerate(raw):
             if (whole := self.ranks.get(p)) is not None:
-                out[i] = np.array([whole], np.uint32)
+                out[i] = whole.to_bytes(4, "little")
         rest = sorted((i for i, x in enumerate(out) if x is None), key=lambda i: len(raw[i]))
         while rest:
             if len(raw[rest[0]]) > LONG:
                 for i in rest:
                     out[i] = self._merge_long(raw[i])
                 break
-            width = max(16, 1 << (len(raw[rest[0]]) - 1).bit_length())
+            width = max(len(raw[rest[0]]), 4) * 9 // 8
             n = next((k for k, i in enumerate(rest) if len(raw[i]) > width), len(rest))
             n = min(n, max(1, (1 << 20) // width))
             for i, ids in zip(rest[:n], self._merge([raw[i] for i in rest[:n]])):
@@ -140,19 +146,26 @@ class ByteBpe:
             rest = rest[n:]
         return out
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text; pieces met before are looked up."""
-        split = [self.pattern.findall(t) for t in texts]
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian 32-bit integers; chunks met before are looked up."""
+        chunks = [self.chunk.findall(t) for t in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = list({p for s in split for p in s} - self.known.keys())
-        ids = dict(zip(new, self.encode_pieces(new)))
-        self.known |= {p: x for p, x in ids.items() if len(p) <= LONGEST}
+        new = list(set().union(*chunks) - self.known.keys())
+        split = [self.pattern.findall(c) for c in new]
+        pieces = list(set().union(*split))
+        ids = dict(zip(pieces, self.encode_pieces(pieces)))
         known = self.known
-        return [np.concatenate([known[p] if p in known else ids[p] for p in s]) if s else np.empty(0, np.uint32) for s in split]
+        known.update((c, ids[s[0]] if len(s) == 1 else b"".join([ids[p] for p in s])) for c, s in zip(new, split))
+        out = [b"".join(map(known.__getitem__, c)) for c in chunks]
+        for c in new:
+            if len(c) > LONGEST:
+                del known[c]
+        return out
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+    def decode(self, ids: bytes) -> bytes:
+        """The bytes that ids, packed as by ``encode``, stand for."""
+        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 def _slices(texts: list[str]) -> Iterator[list[str]]:
@@ -177,7 +190,7 @@ def with_token_ids(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array([ids.astype("<u4").tobytes() for some in _slices([t or "" for t in texts.to_pylist()])
+        return pa.array([ids for some in _slices([t or "" for t in texts.to_pylist()])
                          for ids in encoder.value.encode(some)], pa.binary())
 
     return docs.withColumn("token_ids", encode(F.col("text").cast("string")))
@@ -189,7 +202,7 @@ def with_decoded_text(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([encoder.value.decode(np.frombuffer(x.as_buffer(), "<u4")) if x.is_valid else None for x in ids],
+        return pa.array([encoder.value.decode(x.as_buffer()) if x.is_valid else None for x in ids],
                         pa.binary())
 
     return docs.withColumn("decoded", decode("token_ids"))
