@@ -58,6 +58,29 @@ class GradeModel:
         return 1 / (1 + np.exp(-np.clip(sums[:, None] - self.thresholds, -40, 40)))
 
 
+def _blocks(slots: np.ndarray, begins: np.ndarray, size: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Slots in blocks of a bounded size, each with the index of the text it is from."""
+    for i in range(0, len(slots), size):
+        some = slots[i:i + size]
+        yield some, np.searchsorted(begins, np.arange(i, i + len(some)), "right") - 1
+
+
+def informative_slots(slots: np.ndarray, begins: np.ndarray, grades: np.ndarray, share: np.ndarray,
+                      min_docs: int, min_deviation: float) -> np.ndarray:
+    """Slots that enough texts have, and whose texts' grades are not what chance would give.
+
+    ``share[j]`` is the share of all texts with a grade above ``j``.
+    """
+    hits = np.zeros((len(share) + 1, SLOTS), np.int32)
+    for some, texts in _blocks(slots, begins):
+        for j in range(len(hits)):
+            np.add.at(hits[j], some[grades[texts] >= j], 1)
+    seen = np.flatnonzero(hits[0] >= min_docs)
+    count = hits[0][seen]
+    off = [abs(hits[j + 1][seen] - count * x) / np.sqrt(count * x * (1 - x)) for j, x in enumerate(share)]
+    return seen[np.max(off, axis=0) >= min_deviation]
+
+
 def fit_grades(slots: np.ndarray, begins: np.ndarray, grades: np.ndarray, top: int,
                min_docs: int = 4, min_deviation: float = 4.5, penalty: float = 1e-3, steps: int = 400) -> GradeModel:
     """Fit shared weights and ordered thresholds by gradient steps on the likelihood.
@@ -66,13 +89,16 @@ def fit_grades(slots: np.ndarray, begins: np.ndarray, grades: np.ndarray, top: i
     their grades lie less than ``min_deviation`` standard deviations from what
     chance would give.  Else thousands of ordinary words would learn the texts by heart.
     """
-    seen, column, count = np.unique(slots, return_inverse=True, return_counts=True)
-    text = np.repeat(np.arange(len(grades)), np.diff(begins))
     share = np.clip([(grades > j).mean() if len(grades) else 0.5 for j in range(top)], 1e-3, 1 - 1e-3)
-    off = [abs(np.bincount(column, (grades > j)[text], len(seen)) - count * share[j]) / np.sqrt(count * share[j] * (1 - share[j]))
-           for j in range(top)]
-    used = (count >= min_docs) & (np.max(off, axis=0) >= min_deviation)
-    text, column, seen = text[used[column]], (np.cumsum(used) - 1)[column[used[column]]], seen[used]
+    seen = informative_slots(slots, begins, grades, share, min_docs, min_deviation)
+    column_of = np.full(SLOTS, -1, np.int32)
+    column_of[seen] = np.arange(len(seen))
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+    for some, texts in _blocks(slots, begins):
+        column = column_of[some]
+        found.append((texts[column >= 0], column[column >= 0].astype(np.int64)))
+    text, column = map(np.concatenate, zip(*found))
+    del found, column_of
     first = np.minimum.accumulate(np.log(share / (1 - share)))
     # The first threshold, then the logarithm of each gap to the next.
     at = np.concatenate([np.zeros(len(seen)), [-first[0]], np.log(np.maximum(-np.diff(first), 1e-2))])
@@ -119,7 +145,9 @@ def train_grades(docs: DataFrame, ratings: DataFrame, top: int, max_rows: int =
     rows = (docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(some), "doc_id")
             .select("grade", "text").mapInArrow(extract, "grade int, slots binary").toArrow())
     own = [np.frombuffer(x.as_buffer(), np.int32) for x in rows["slots"]]
-    return fit_grades(np.concatenate([np.empty(0, np.int32), *own]), np.cumsum([0, *map(len, own)]), rows["grade"].to_numpy(), top)
+    slots, begins, grades = np.concatenate([np.empty(0, np.int32), *own]), np.cumsum([0, *map(len, own)]), rows["grade"].to_numpy()
+    del rows, own
+    return fit_grades(slots, begins, grades, top)
 
 
 def with_grades(docs: DataFrame, model: GradeModel) -> DataFrame:
