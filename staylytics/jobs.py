@@ -345,6 +345,22 @@ def csv_feed_by_name(spark, root):
     return parsed.select(*csv_feed.STAY_OUTPUT_COLUMNS)
 
 
+def guest_csv_by_name(spark, root):
+    """Typed guest rows of the guest extracts, written as the new guest staging table."""
+    from staylytics.schemas import GUEST_EXTRACT
+    from staylytics.sources import csv_feed, staging
+    rows = csv_feed.master_rows(landing.read_table(spark, root, landing.GUEST_CSV_LINES), GUEST_EXTRACT)
+    return staging.replace_table(rows, f"{_run_dir(spark, 'guest_csv_by_name')}/stg_guest_master")
+
+
+def room_csv_by_name(spark, root):
+    """Typed room rows of the room extracts, written as the new room staging table."""
+    from staylytics.schemas import ROOM_EXTRACT
+    from staylytics.sources import csv_feed, staging
+    rows = csv_feed.master_rows(landing.read_table(spark, root, landing.ROOM_CSV_LINES), ROOM_EXTRACT)
+    return staging.replace_table(rows, f"{_run_dir(spark, 'room_csv_by_name')}/stg_room_master")
+
+
 def csv_feed_by_position(spark, root):
     """Positional bulk copy; rejected files (with their first failing line) and the
     accepted rows, as the new stay staging, are written."""
@@ -747,6 +763,24 @@ def approx_top_guests(spark, root):
     return approx.heavy_hitters(worksheet_fact(spark, root, STAY_ONLY).select("guest_id"), "guest_id")
 
 
+def no_show_rate_by_source(spark, root):
+    """No-show and cancellation rates per check-in month and booking source."""
+    from staylytics.operators import bookings
+    return bookings.no_show_rates(dedupe_stay_records(spark, root))
+
+
+def booking_pace_by_month(spark, root):
+    """How each arrival month fills up, by days before arrival."""
+    from staylytics.operators import bookings
+    return bookings.booking_pace(dedupe_stay_records(spark, root), landing.read_table(spark, root, landing.BOOKINGS))
+
+
+def guest_return_rate(spark, root):
+    """Share of persons who come back within 12 months of a finished stay."""
+    from staylytics.operators import bookings
+    return bookings.return_rate(dedupe_stay_records(spark, root), guest_identity_resolution(spark, root))
+
+
 def guest_identity_resolution(spark, root):
     """Guest ids grouped into persons by shared email or identity number, transitively."""
     from staylytics.operators import identity

@@ -447,4 +447,18 @@ FROM cur WHERE checkin_ts IS NOT NULL GROUP BY 1""",
     "streaming_fact_upsert": f"""WITH {_VALID}
 SELECT stay_id, guest_id, room_id, checkin_ts, checkout_ts, total_amount, status, last_updated, ingest_seq
 FROM {_first('stays_valid', 'stay_id', desc=True)}""",
+    "no_show_rate_by_source": f"""WITH cur AS {_first('stay_records', 'stay_id', desc=True)},
+c AS (SELECT CAST(date_trunc('month', checkin_ts) AS DATE) AS month,
+  NULLIF(lower(regexp_replace(booking_source, '^\\s+|\\s+$', '', 'g')), '') AS booking_source,
+  count(*) AS bookings, count(*) FILTER (WHERE status = 'NoShow') AS no_shows,
+  count(*) FILTER (WHERE status = 'Cancelled') AS cancellations FROM cur GROUP BY 1, 2)
+SELECT *, {_cents_div('no_shows * 10000', 'bookings')} AS no_show_pct,
+  {_cents_div('cancellations * 10000', 'bookings')} AS cancellation_pct FROM c""",
+    "booking_pace_by_month": f"""WITH cur AS {_first('stay_records', 'stay_id', desc=True)},
+b AS (SELECT stay_id, min(booked_at) AS booked_at FROM stay_bookings GROUP BY 1),
+c AS (SELECT CAST(date_trunc('month', checkin_ts) AS DATE) AS month,
+  datediff('day', CAST(booked_at AS DATE), CAST(checkin_ts AS DATE)) AS lead_days, status
+  FROM cur JOIN b USING (stay_id) WHERE checkin_ts IS NOT NULL AND booked_at IS NOT NULL)
+SELECT month, lead_days, count(*) AS bookings, count(*) FILTER (WHERE status = 'Cancelled') AS cancelled,
+  sum(count(*)) OVER (PARTITION BY month ORDER BY lead_days DESC) AS booked_by_then FROM c GROUP BY 1, 2""",
 }

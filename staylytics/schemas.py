@@ -48,6 +48,22 @@ STAY_HEADER_NAMES = [
     "DiscountAmount", "TotalAmount", "PaymentMode", "Status", "LastUpdated",
 ]
 
+# Header name and type of each column of the guest and room extracts.
+GUEST_EXTRACT = {
+    "guest_id": ("GuestID", "bigint"), "first_name": ("FirstName", "string"), "last_name": ("LastName", "string"),
+    "gender": ("Gender", "string"), "date_of_birth": ("DateOfBirth", "date"), "email": ("Email", "string"),
+    "phone_number": ("PhoneNumber", "string"), "address_line1": ("AddressLine1", "string"),
+    "address_line2": ("AddressLine2", "string"), "city": ("City", "string"), "state": ("State", "string"),
+    "country": ("Country", "string"), "id_proof_type": ("IDProofType", "string"),
+    "id_proof_number": ("IDProofNumber", "string"), "registration_date": ("RegistrationDate", "date"),
+}
+ROOM_EXTRACT = {
+    "room_id": ("RoomID", "bigint"), "room_type": ("RoomType", "string"), "floor_number": ("FloorNumber", "bigint"),
+    "bed_type": ("BedType", "string"), "base_rate": ("BaseRate", "decimal(10,2)"), "room_status": ("RoomStatus", "string"),
+    "max_occupancy": ("MaxOccupancy", "bigint"), "amenities": ("Amenities", "string"),
+    "last_cleaned_date": ("LastCleanedDate", "date"),
+}
+
 FACT_COLUMNS = [
     "stay_id", "guest_id", "guest_full_name", "gender", "email", "city", "country",
     "room_id", "room_type", "bed_type", "floor_number", "amenities", "checkin_ts",

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylytics.functions import parsing as P
+from staylytics.functions.expressions import strip_whitespace
 from staylytics.operators.joins import lookup
 from staylytics.schemas import STAY_DATA_COLUMNS, STAY_HEADER_NAMES, STAY_TYPES
 
@@ -99,6 +100,22 @@ def stays_by_name(lines: DataFrame) -> DataFrame:
     return parse_by_name(lines).select(*STAY_OUTPUT_COLUMNS)
 
 
+def master_rows(lines: DataFrame, columns: dict[str, tuple[str, str]]) -> DataFrame:
+    """Typed rows of guest or room extracts, bound by trimmed header name.
+
+    ``columns`` maps each output column to its header name and type.  Values
+    that are missing or do not parse are NULL, missing text is empty, and phone
+    numbers lose their edge white space; every data line gives a row.
+    """
+    values = []
+    for name, (header, kind) in columns.items():
+        value = P.parse_as(P.null_token(field_by_name(header)), kind)
+        if kind == "string":
+            value = F.coalesce(value, F.lit(""))
+        values.append((strip_whitespace(value) if name == "phone_number" else value).alias(name))
+    return with_header(lines).select("file_name", "line_no", *values)
+
+
 def unparsed_counts(parsed: DataFrame) -> DataFrame:
     """Per file, the number of values set to NULL because they did not parse."""
     flags = [F.col(f"bad_{c}").cast("int") for c in STAY_DATA_COLUMNS]

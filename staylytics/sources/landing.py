@@ -13,6 +13,9 @@ ROOMS = "room_master"
 STAYS = "stay_records"
 AUDIT_LOG = "stay_audit_log"
 CSV_LINES = "stay_csv_lines"
+GUEST_CSV_LINES = "guest_csv_lines"
+ROOM_CSV_LINES = "room_csv_lines"
+BOOKINGS = "stay_bookings"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-TABLES = ["guest_master", "room_master", "stay_records", "stay_audit_log", "stay_csv_lines"]
+TABLES = ["guest_master", "room_master", "stay_records", "stay_audit_log", "stay_csv_lines",
+          "stay_bookings"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
