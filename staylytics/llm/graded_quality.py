@@ -23,8 +23,9 @@ def features(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Distinct feature slots of each text, and where each text's begin.
 
     Features are lower-cased words without ASCII punctuation, the first four
-    bytes of each, which inflected forms share, and, in steps, the text's share of distinct words, capitals and punctuation, its words' mean
-    length and its size.
+    bytes of each, which inflected forms share, and, in steps, the text's share of
+    distinct words, capitals and punctuation, its words' mean length, its size,
+    and how often a word repeats the one before it or punctuation marks double.
     """
     data, offsets = text_bytes(batch.column("text"))
     starts, ends, first = word_spans(np.where(_MARK[data], 32, data).astype(np.uint8), offsets)
@@ -38,8 +39,13 @@ def features(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     distinct = np.array([len(np.unique(words[a:b])) for a, b in zip(first[:-1], first[1:])], float)
     size = np.maximum(np.diff(offsets), 1)
     long = np.diff(np.concatenate([[0], np.cumsum(ends - starts)])[first]) / np.maximum(n, 1)
+    again, double = np.zeros(len(words) + 1), np.zeros(len(data))
+    again[2:] = np.cumsum(words[1:] == words[:-1]) if len(words) > 1 else again[2:]
+    double[1:] = _MARK[data[1:]] & _MARK[data[:-1]]
+    often = lambda x: np.minimum(np.ceil(10 * x / np.maximum(n, 1)), 3)  # few steps, so that each has many texts to learn from
     shape = np.stack([distinct / np.maximum(n, 1) * 10, total(_UPPER[data]) / size * 20, total(_MARK[data]) / size * 20,
-                      np.minimum(long, 30), np.log2(n + 1)], 1).astype(np.int64)
+                      np.minimum(long, 30), np.log2(n + 1),
+                      often(again[first[1:]] - again[np.minimum(first[:-1] + 1, first[1:])]), often(total(double))], 1).astype(np.int64)
     shape = mix(shape.astype(U64) + (np.arange(shape.shape[1], dtype=U64) << U64(32)))
     slots = [np.unique(np.concatenate([words[a:b], stems[a:b], s]) & U64(SLOTS - 1)) for a, b, s in zip(first[:-1], first[1:], shape)]
     return (np.concatenate(slots).astype(np.int64) if slots else np.empty(0, np.int64)), np.cumsum([0, *map(len, slots)])
