@@ -6,6 +6,7 @@ import base64
 import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ CHUNK = rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+"
 NONE = np.uint32(0xFFFFFFFF)
 #: Bytes of a piece from which a matrix row, rebuilt in each round, costs more than a heap.
 LONG = 256
-#: Chunks remembered by one encoder, and characters of the longest one that is.
+#: Chunks and pieces remembered by one encoder, about, and characters of the longest one that is.
 REMEMBERED, LONGEST = 1 << 19, 64
 
 
@@ -51,27 +52,32 @@ class ByteBpe:
         self.keys = np.full(int(self.mask) + 1, ~U64(0))
         self.merged = np.full(int(self.mask) + 1, NONE)
         keys, at = left << U64(32) | right, np.arange(len(pairs))
-        slot, self.probes = mix(keys) & self.mask, 0
+        slot = mix(keys) & self.mask
         while len(at):
-            self.probes += 1
             free = self.keys[slot[at]] == ~U64(0)
             _, one = np.unique(slot[at], return_index=True)
             put = at[one[free[one]]]
             self.keys[slot[put]], self.merged[slot[put]] = keys[put], merged[put]
             at = at[self.keys[slot[at]] != keys[at]]
             slot[at] = (slot[at] + U64(1)) & self.mask
+        #: Rank of the token that two bytes merge to, by both bytes.
+        self.byte_pairs = self._lookup(np.repeat(self.byte_ids, 256), np.tile(self.byte_ids, 256)).reshape(256, 256)
         self.known: dict[str, bytes] = {}
 
     def _lookup(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the token that each pair merges to, or NONE."""
         keys = left.astype(U64) << U64(32) | right
-        slot, out = mix(keys) & self.mask, np.full(keys.shape, NONE)
-        for _ in range(self.probes):
-            held = self.keys[slot]
-            out = np.where(held == keys, self.merged[slot], out)
-            if ((held == keys) | (held == ~U64(0))).all():
-                break
+        slot = mix(keys) & self.mask
+        held = self.keys[slot]
+        out = np.where(held == keys, self.merged[slot], NONE)
+        going = np.flatnonzero((held != keys) & (held != ~U64(0)))
+        keys, slot = keys[going], slot[going]
+        while len(going):
             slot = (slot + U64(1)) & self.mask
+            held = self.keys[slot]
+            out[going[held == keys]] = self.merged[slot[held == keys]]
+            on = (held != keys) & (held != ~U64(0))
+            going, keys, slot = going[on], keys[on], slot[on]
         return out
 
     def _merge(self, pieces: list[bytes]) -> list[bytes]:
@@ -83,9 +89,11 @@ class ByteBpe:
         lengths = np.array([len(p) for p in pieces])
         width, done = int(lengths.max()), [None] * len(pieces)
         ids = np.full((len(pieces), width + 1), NONE)
-        ids[:, :width][np.arange(width) < lengths[:, None]] = self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
         ranks, rows = np.full(ids.shape, NONE), np.arange(len(pieces))
-        ranks[:, :-1] = self._lookup(ids[:, :-1], ids[:, 1:])
+        data, held = np.frombuffer(b"".join(pieces), np.uint8), np.arange(width + 1) < lengths[:, None]
+        pairs = np.append(self.byte_pairs[data[:-1], data[1:]], NONE)
+        pairs[np.cumsum(lengths) - 1] = NONE
+        ids[held], ranks[held] = self.byte_ids[data], pairs
         while len(rows):
             best = ranks.argmin(1)
             each = np.arange(len(rows))
@@ -147,20 +155,22 @@ class ByteBpe:
         return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers; chunks met before are looked up."""
+        """Ids of each text as little-endian 32-bit integers; chunks and pieces met before are looked up."""
         chunks = [self.chunk.findall(t) for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = list(set().union(*chunks) - self.known.keys())
-        split = [self.pattern.findall(c) for c in new]
-        pieces = list(set().union(*split))
-        ids = dict(zip(pieces, self.encode_pieces(pieces)))
+        if len(self.known) > REMEMBERED:  # forget the older half
+            self.known = dict(islice(self.known.items(), len(self.known) // 2, None))
         known = self.known
-        known.update((c, ids[s[0]] if len(s) == 1 else b"".join([ids[p] for p in s])) for c, s in zip(new, split))
-        out = [b"".join(map(known.__getitem__, c)) for c in chunks]
-        for c in new:
+        new = [c for c in set().union(*chunks) if c not in known]
+        # A word of ASCII letters is one piece, with or without a space before it.
+        split = {c: self.pattern.findall(c) for c in new if not (c.isascii() and c.lstrip(" ").isalpha())}
+        pieces = list({p for c in new for p in split.get(c, (c,)) if p not in known})
+        known.update(zip(pieces, self.encode_pieces(pieces)))
+        for c, own in split.items():
+            known[c] = b"".join([known[p] for p in own])
+        out = [b"".join([known[c] for c in own]) for own in chunks]
+        for c in (*split, *pieces):
             if len(c) > LONGEST:
-                del known[c]
+                known.pop(c, None)
         return out
 
     def decode(self, ids: bytes) -> bytes:
