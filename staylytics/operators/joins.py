@@ -7,11 +7,8 @@ tasks and replicates only that key's dimension row.
 
 Hot keys are found by one small job over a sample of the key columns.  A key
 is hot when its sampled share implies at least ``hot_rows`` rows, so no more
-than ``rows / hot_rows`` keys can qualify, and the list is capped at
-``max_hot`` entries.  Keys beyond the cap still join exactly through the
-shuffle join, where adaptive execution splits any oversized partition.
-Whether the dimension itself is broadcast is left to adaptive execution,
-which measures its size at run time.
+than ``rows / hot_rows`` keys can qualify.  Whether the dimension itself is
+broadcast is left to adaptive execution, which measures its size at run time.
 """
 
 from __future__ import annotations
@@ -25,16 +22,15 @@ SALT_CONF = "staylytics.skew.saltBuckets"
 DEFAULT_HOT_ROWS = 2_000_000
 DEFAULT_SAMPLE = 0.01
 DEFAULT_SALT_BUCKETS = 64
-MAX_HOT_KEYS = 1000
 
 
 def _conf(df: DataFrame, key: str, default):
     return type(default)(df.sparkSession.conf.get(key, str(default)))
 
 
-# Hot keys found per session, input files and settings.  The list only steers
+# Hot keys found per session, input plan and settings.  The list only steers
 # how rows are spread over tasks, never which rows match, so reusing it for a
-# later query over the same files is safe even if the data has changed since.
+# later query over the same folder is safe even if the data has changed since.
 _HOT_CACHE: dict[tuple, dict[str, list]] = {}
 _HOT_CACHE_SIZE = 64
 
@@ -44,16 +40,12 @@ def hot_key_values(df: DataFrame, keys: list[str], hot_rows: int | None = None,
     """Hot values of each column in ``keys``, found in one sampled pass."""
     hot_rows = hot_rows or _conf(df, HOT_ROWS_CONF, DEFAULT_HOT_ROWS)
     fraction = fraction or _conf(df, SAMPLE_CONF, DEFAULT_SAMPLE)
-    files = tuple(sorted(df.inputFiles()))
-    cache_key = (df.sparkSession.sparkContext.applicationId, files, tuple(keys), hot_rows, fraction)
-    if files and cache_key in _HOT_CACHE:
-        return {k: list(v) for k, v in _HOT_CACHE[cache_key].items()}
-    found = _find_hot(df, keys, hot_rows, fraction)
-    if files:
+    cache_key = (df.sparkSession.sparkContext.applicationId, df.select(*keys).semanticHash(), tuple(keys), hot_rows, fraction)
+    if cache_key not in _HOT_CACHE:
         if len(_HOT_CACHE) >= _HOT_CACHE_SIZE:
             _HOT_CACHE.pop(next(iter(_HOT_CACHE)))
-        _HOT_CACHE[cache_key] = found
-    return {k: list(v) for k, v in found.items()}
+        _HOT_CACHE[cache_key] = _find_hot(df, keys, hot_rows, fraction)
+    return {k: list(v) for k, v in _HOT_CACHE[cache_key].items()}
 
 
 def _find_hot(df: DataFrame, keys: list[str], hot_rows: int, fraction: float) -> dict[str, list]:
@@ -65,12 +57,10 @@ def _find_hot(df: DataFrame, keys: list[str], hot_rows: int, fraction: float) ->
     counts = (sample.select(pairs.alias("p")).select("p.k", "p.v")
               .filter(F.col("v").isNotNull()).groupBy("k", "v").count()
               .filter(F.col("count") >= max(1.0, hot_rows * fraction)))
-    rows = counts.orderBy(F.col("count").desc()).limit(MAX_HOT_KEYS * len(keys)).collect()
     types = dict(df.select(*keys).dtypes)
     out: dict[str, list] = {k: [] for k in keys}
-    for row in rows:
-        if len(out[row["k"]]) < MAX_HOT_KEYS:
-            out[row["k"]].append(int(row["v"]) if types[row["k"]] in ("bigint", "int") else row["v"])
+    for row in counts.collect():
+        out[row["k"]].append(int(row["v"]) if types[row["k"]] in ("bigint", "int") else row["v"])
     return out
 
 

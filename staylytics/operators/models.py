@@ -1,7 +1,7 @@
 """Learned scores over the stay history, trained and applied with Spark ML.
 
 * cancellation propensity: logistic regression on booking source, lead
-  time, rate and the guest's other stays, trained on finished stays and
+  time, rate and the guest's earlier stays, trained on finished stays and
   applied to open bookings;
 * occupancy forecast: per room type and weekday, the mean occupied rooms of
   the same weekday over the last weeks of history, scaled by the recent
@@ -14,11 +14,10 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylytics.operators.dedupe import last_landed
-from staylytics.operators.joins import hot_key_values, lookup
 
 FINISHED = ["CANCELLED", "CHECKEDOUT", "NOSHOW"]
 
@@ -26,12 +25,13 @@ FINISHED = ["CANCELLED", "CHECKEDOUT", "NOSHOW"]
 def booking_features(stays: DataFrame) -> DataFrame:
     """One row per stay (latest landed version) with model features and a label.
 
-    Guest history is leave-one-out: the guest's finished stays and
-    cancellations other than this stay, so a stay never sees its own label.
+    Guest history holds only what was known before the day on which the stay
+    first landed: the guest's stays, and cancellations among them, whose final
+    version had landed by then.
     """
     first_seen = (stays.filter(F.col("stay_id").isNotNull()).groupBy("stay_id")
                   .agg(F.min("load_timestamp").alias("first_load")))
-    cur = last_landed(stays, "stay_id").join(first_seen, "stay_id")
+    cur = last_landed(stays, "stay_id").join(first_seen, "stay_id").withColumn("seen_on", F.to_date("first_load"))
     status = F.upper(F.trim(F.col("status")))
     cur = cur.withColumns({
         "_status": status,
@@ -42,21 +42,28 @@ def booking_features(stays: DataFrame) -> DataFrame:
                            .cast("double"),
         "rate": F.coalesce(F.col("room_rate").cast("double"), F.lit(0.0)),
     })
-    per_guest = (cur.filter(F.col("guest_id").isNotNull()).groupBy("guest_id").agg(
-        F.count_if("finished").alias("g_finished"),
-        F.sum(F.when(F.col("label") == 1.0, 1).otherwise(0)).alias("g_cancelled")))
-    hot = hot_key_values(stays, ["guest_id"])["guest_id"]
-    cur = lookup(cur, per_guest, "guest_id", "left", hot=hot)
-    own_finished = F.col("finished").cast("int")
-    own_cancel = F.when(F.col("label") == 1.0, 1).otherwise(0)
-    prior = F.coalesce(F.col("g_finished"), F.lit(0)) - own_finished
-    prior_cancel = F.coalesce(F.col("g_cancelled"), F.lit(0)) - own_cancel
-    return cur.withColumns({
+    prior = F.coalesce(F.col("g_finished"), F.lit(0))
+    return cur.join(guest_history(cur), ["guest_id", "seen_on"], "left").withColumns({
         "guest_prior_stays": prior.cast("double"),
-        "guest_prior_cancel_rate": F.when(prior > 0, prior_cancel / prior).otherwise(F.lit(0.0)),
+        "guest_prior_cancel_rate": F.when(prior > 0, F.col("g_cancelled") / prior).otherwise(F.lit(0.0)),
     })
 
 
+def guest_history(cur: DataFrame) -> DataFrame:
+    """Finished and cancelled stays of each guest before each day on which a stay of theirs first landed.
+
+    Counts are summed per guest and day first, so that the running sum of a
+    guest with very many stays has one row a day at most.
+    """
+    known = cur.filter(F.col("guest_id").isNotNull())
+    ended = known.filter("finished").select("guest_id", F.to_date("load_timestamp").alias("seen_on"), F.lit(1).alias("f"),
+                                            F.col("label").cast("int").alias("c"))
+    seen = known.select("guest_id", "seen_on", F.lit(0).alias("f"), F.lit(0).alias("c"))
+    earlier = Window.partitionBy("guest_id").orderBy("seen_on").rowsBetween(Window.unboundedPreceding, -1)
+    return (ended.unionByName(seen).groupBy("guest_id", "seen_on").agg(F.sum("f").alias("f"), F.sum("c").alias("c"))
+            .select("guest_id", "seen_on", F.sum("f").over(earlier).alias("g_finished"), F.sum("c").over(earlier).alias("g_cancelled")))
+
+
 def propensity_pipeline() -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="source", outputCol="source_idx", handleInvalid="keep"),

@@ -1,7 +1,8 @@
 """Register the staging, fact and audit tables in Spark's catalog.
 
 The tables are external parquet tables over folders the loads write, so SQL
-users can query them by name.  Safe to repeat: existing tables are kept.
+users can query them by name.  Safe to repeat: existing tables are kept, and
+the fact table moves on to the snapshot committed last.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import types as T
 
 from staylytics.schemas import (AUDIT_SCHEMA, FACT_COLUMNS, GUEST_COLUMNS, MONEY, ROOM_COLUMNS,
                                 STAY_COLUMNS, STAY_TYPES)
+from staylytics.sources.staging import committed_versions
 
 _TYPES = {
     **{c: T.StringType() for c in GUEST_COLUMNS + ROOM_COLUMNS + FACT_COLUMNS},
@@ -37,12 +39,20 @@ TABLES = {
 
 
 def create_tables(spark: SparkSession, database: str, root: str) -> list[str]:
-    """Create ``database`` and its five typed tables over ``root/<table>``."""
+    """Create ``database`` and its five typed tables over ``root/<table>``.
+
+    ``guest_stay`` is published in snapshots; its table shows the one
+    committed last.  Call this again after a load to move it on.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     names = []
     for name, schema in TABLES.items():
+        folder = f"{root.rstrip('/')}/{name}"
+        versions = committed_versions(spark, folder) if name == "guest_stay" else []
+        location = f"{folder}/v={versions[-1]}" if versions else folder
         cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({cols}) USING parquet "
-                  f"LOCATION '{root.rstrip('/')}/{name}'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({cols}) USING parquet LOCATION '{location}'")
+        if versions:
+            spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{location}'")
         names.append(f"{database}.{name}")
     return names

@@ -38,6 +38,21 @@ def validate_stream(stream: DataFrame, guests: DataFrame, rooms: DataFrame) -> D
     return s.withColumn("_valid", quality.valid_condition() & F.col("stay_id").isNotNull())
 
 
+def first_deliveries(batch: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
+    """Rows whose ``ingest_seq`` no earlier micro-batch delivered, one for each number.
+
+    The numbers are noted under the batch's id, so files may arrive in any
+    order and a retried batch keeps the same rows.  The result is persisted.
+    """
+    rows = batch.dropDuplicates(["ingest_seq"])
+    if batch_id > 0:
+        seen = batch.sparkSession.read.parquet(f"{out_dir}/seen").filter(F.col("batch_id") < batch_id)
+        rows = rows.join(seen.select("ingest_seq"), "ingest_seq", "left_anti")
+    rows = rows.persist()
+    rows.select("ingest_seq").write.mode("overwrite").parquet(f"{out_dir}/seen/batch_id={batch_id}")
+    return rows
+
+
 # -- fact upsert -----------------------------------------------------------------
 
 def fact_upsert(stream: DataFrame, guests: DataFrame, rooms: DataFrame, out_dir: str) -> DataFrame:
@@ -66,25 +81,18 @@ def fact_upsert(stream: DataFrame, guests: DataFrame, rooms: DataFrame, out_dir:
 
 def audit_changes_stream(stream: DataFrame, guests: DataFrame, rooms: DataFrame, out_dir: str) -> DataFrame:
     """Audit rows emitted as versions arrive; over the whole stream they equal
-    the batch audit.  A version already seen (same or lower ingest_seq) gives
+    the batch audit if they arrive in order.  A version delivered before gives
     no row; the first new version of a known stay is compared with its state."""
     spark = stream.sparkSession
     state_dir = f"{out_dir}/state"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        valid = (validate_stream(batch, guests, rooms).filter("_valid")
-                 .select("ingest_seq", "stay_id", "status", "total_amount").dropDuplicates(["ingest_seq"]))
+        valid = first_deliveries(validate_stream(batch, guests, rooms).filter("_valid")
+                                 .select("ingest_seq", "stay_id", "status", "total_amount"), out_dir, batch_id)
         prev = staging.read_before(spark, state_dir, batch_id)
-        if prev is not None:
-            valid = (valid.join(prev.select("stay_id", "last_seq"), "stay_id", "left")
-                     .filter(F.col("last_seq").isNull() | (F.col("ingest_seq") > F.col("last_seq")))
-                     .drop("last_seq"))
-        valid = valid.persist()
-        existing = None if prev is None else prev.select("stay_id", "status", "total_amount")
-        (changes.audit_changes(valid, existing)
+        (changes.audit_changes(valid, prev)
          .write.mode("overwrite").parquet(f"{out_dir}/audit/batch_id={batch_id}"))
-        newest = (last_landed(valid, "stay_id")
-                  .select("stay_id", F.col("ingest_seq").alias("last_seq"), "status", "total_amount"))
+        newest = last_landed(valid, "stay_id").select("stay_id", "status", "total_amount")
         state = newest if prev is None else changes.upsert(prev, newest)
         staging.publish_snapshot(state, state_dir, version=batch_id)
         valid.unpersist()
@@ -102,35 +110,27 @@ AUDIT_COLUMNS = ["ingest_seq", "stay_id", "operation_type", "old_status", "new_s
 def late_version_alerts(stream: DataFrame, out_dir: str) -> DataFrame:
     """Alert on versions older than one already seen for the same stay.
 
-    The state keeps, per stay, the highest ingest_seq and the greatest
-    last_updated seen so far; within a micro-batch a running maximum over
-    earlier rows extends it.
+    The state keeps, per stay, the greatest last_updated seen so far; within a
+    micro-batch a running maximum over earlier rows extends it.
     """
     spark = stream.sparkSession
     state_dir = f"{out_dir}/state"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.filter(F.col("stay_id").isNotNull())
-                .select("ingest_seq", "stay_id", "last_updated", "load_timestamp").dropDuplicates(["ingest_seq"]))
+        new = first_deliveries(batch.filter(F.col("stay_id").isNotNull())
+                               .select("ingest_seq", "stay_id", "last_updated", "load_timestamp"), out_dir, batch_id)
         prev = staging.read_before(spark, state_dir, batch_id)
-        if prev is None:
-            rows = (rows.withColumn("last_seq", F.lit(None).cast("long"))
-                    .withColumn("max_seen", F.lit(None).cast("date")))
-        else:
-            rows = rows.join(prev, "stay_id", "left")
-        rows = rows.filter(F.col("last_seq").isNull() | (F.col("ingest_seq") > F.col("last_seq"))).persist()
+        rows = new.withColumn("max_seen", F.lit(None).cast("date")) if prev is None else new.join(prev, "stay_id", "left")
         earlier = Window.partitionBy("stay_id").orderBy("ingest_seq").rowsBetween(Window.unboundedPreceding, -1)
         seen = F.greatest(F.col("max_seen"), F.max("last_updated").over(earlier))
         (rows.withColumn("max_seen_last_updated", seen)
          .filter(F.col("last_updated") < F.col("max_seen_last_updated"))
          .select("ingest_seq", "stay_id", "last_updated", "max_seen_last_updated", "load_timestamp")
          .write.mode("overwrite").parquet(f"{out_dir}/alerts/batch_id={batch_id}"))
-        newest = rows.groupBy("stay_id").agg(
-            F.max("ingest_seq").alias("last_seq"),
-            F.greatest(F.max("max_seen"), F.max("last_updated")).alias("max_seen"))
+        newest = rows.groupBy("stay_id").agg(F.greatest(F.max("max_seen"), F.max("last_updated")).alias("max_seen"))
         state = newest if prev is None else changes.upsert(prev, newest)
         staging.publish_snapshot(state, state_dir, version=batch_id)
-        rows.unpersist()
+        new.unpersist()
 
     run_to_end(stream.writeStream.foreachBatch(apply), f"{out_dir}/_checkpoint")
     return spark.read.parquet(f"{out_dir}/alerts").select(

@@ -163,3 +163,13 @@ def test_catalog_tables_are_created_once(spark, tmp_path):
     assert catalog.create_tables(spark, "staylytics_test", str(tmp_path)) == names
     cols = [c.name for c in spark.catalog.listColumns("staylytics_test.guest_stay")]
     assert cols[0] == "stay_id" and cols[-1] == "etl_load_timestamp"
+
+
+def test_catalog_shows_the_fact_committed_last(spark, tmp_path):
+    from staylytics import jobs
+    from staylytics.sources import catalog, staging
+    fact = jobs.script_fact(spark, data_dir("sf0.001"))
+    for part in (fact.limit(50), fact.limit(70)):
+        staging.publish_snapshot(part, f"{tmp_path}/guest_stay")
+        catalog.create_tables(spark, "staylytics_loads", str(tmp_path))
+        assert spark.table("staylytics_loads.guest_stay").filter("stay_id is not null").count() == part.count()

@@ -10,7 +10,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from staylytics import jobs
-from staylytics.operators import identity, models
+from staylytics.operators import identity, models, quality
 from staylytics.plans import replay
 from staylytics.sources import landing
 from staylytics.streaming import jobs as sj
@@ -189,6 +189,50 @@ def test_streaming_audit_and_alerts_survive_restart_and_redelivery(spark):
     assert got == sorted(tuple(r) for r in history.late_versions(stays).collect())
 
 
+def test_streams_lose_no_version_when_files_interleave(spark):
+    root = data_dir("sf0.001")
+    stays = landing.stays(spark, root)
+    land = tempfile.mkdtemp(prefix="landing-")
+    guests, rooms = landing.guests(spark, root), landing.rooms(spark, root)
+    audit_out, alert_out = tempfile.mkdtemp(prefix="audit-"), tempfile.mkdtemp(prefix="alerts-")
+    for part in (1, 0):  # the second file holds numbers below and above those of the first
+        stays.filter(F.col("ingest_seq") % 2 == part).coalesce(1).write.parquet(f"{land}/stay_records.parquet/part={part}")
+        audit = sj.audit_changes_stream(landing_stream(spark, land, "stay_records"), guests, rooms, audit_out)
+        alerts = sj.late_version_alerts(landing_stream(spark, land, "stay_records"), alert_out)
+    newest, want = {}, set()
+    rows = {r.ingest_seq: r for r in stays.collect() if r.stay_id is not None}
+    for r in sorted(rows.values(), key=lambda r: (r.ingest_seq % 2 == 0, r.ingest_seq)):
+        if r.last_updated:
+            if r.last_updated < newest.get(r.stay_id, r.last_updated):
+                want.add(r.ingest_seq)
+            newest[r.stay_id] = max(newest.get(r.stay_id, r.last_updated), r.last_updated)
+    assert {r.ingest_seq for r in alerts.collect()} == want
+    # The audit rows, replayed as they arrived, lead from each state to the next.
+    state = {}
+    for r in sorted(audit.collect(), key=lambda r: (r.ingest_seq % 2 == 0, r.ingest_seq)):
+        assert (r.operation_type == "INSERT") == (r.stay_id not in state)
+        assert r.stay_id not in state or state[r.stay_id] == (r.old_status, r.old_total_amount)
+        state[r.stay_id] = (r.new_status, r.new_total_amount)
+    valid = quality.drop_invalid(stays, guests, rooms).filter("stay_id is not null").collect()
+    last = {r.stay_id: (r.status, r.total_amount) for r in sorted(valid, key=lambda r: (r.ingest_seq % 2 == 0, r.ingest_seq))}
+    assert state == last
+
+
+def test_cancellation_history_holds_only_what_was_known(spark):
+    root = data_dir("sf0.001")
+    rows = [r for r in landing.stays(spark, root).collect() if r.stay_id is not None]
+    first, last = {}, {}
+    for r in sorted(rows, key=lambda r: r.ingest_seq):
+        first[r.stay_id] = min(first.get(r.stay_id, r.load_timestamp), r.load_timestamp)
+        last[r.stay_id] = r
+    ended = [(r.guest_id, r.load_timestamp.date()) for r in last.values()
+             if (r.status or "").strip(" ").upper() in models.FINISHED]
+    got = {r.stay_id: r.guest_prior_stays for r in models.booking_features(landing.stays(spark, root)).collect()}
+    assert len(got) == len(last)
+    for stay, r in last.items():
+        assert got[stay] == (r.guest_id is not None and sum(g == r.guest_id and day < first[stay].date() for g, day in ended))
+
+
 def test_revpar_matches_night_by_night_expansion(spark):
     import datetime as dt
     from decimal import Decimal
