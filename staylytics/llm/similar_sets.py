@@ -1,11 +1,10 @@
-"""Link documents whose word-shingle sets are similar, by partition signatures.
-
-Sets of similar size differ in few elements.  The element domain is dealt into
-groups of partitions; if two sets differ in at most ``k`` elements, then in one
-of ``k // 2 + 1`` groups they differ in at most one, so they agree on all but
-one partition of that group.  Every set therefore emits, for each group, one
-signature for each choice of all partitions but one, and any two sets that are
-similar enough share a signature.
+"""Link documents whose word-shingle sets are similar, by their rarest shingles.
+
+Put the shingles of all sets in one order.  If two sets have at least a share
+``t`` of their union in common, they have one among the first ``n - t * n + 1``
+shingles of both, ``n`` being the size of each.  Any order will do; with rare
+shingles first, a passage that many unrelated documents quote stands at the end
+of their sets and does not link them.
 """
 
 from __future__ import annotations
@@ -24,55 +23,41 @@ from staylytics.session import new_run_folder
 
 #: Shingles that the texts of one block of a family hold together, about.
 BLOCK_SHINGLES = 1 << 20
+#: Shingles are counted in regions of 2**16 slots, by their hashes' first bits.
+REGIONS, SLOT_SHIFT = 512, U64(64 - 9 - 16)
 
 
-def size_bands(largest: int, percent: int) -> np.ndarray:
-    """Overlapping bands (low, high, groups, partitions a group, spare groups) of set sizes.
+def size_bands(largest: int, percent: int) -> list[tuple[int, int]]:
+    """Overlapping bands (low, high) of set sizes.
 
     Two sets whose similarity reaches ``percent`` lie together in at least one
     band.  Bands in which only equal sets can be that similar are left out.
     """
     bands, low = [], 1
     while low <= largest:
-        high = max(low, low * 100**3 // percent**3)
-        differ = 2 * high * (100 - percent) // (100 + percent)
-        if differ:
-            spare = 0 if high < 64 else max(1, differ // 32)
-            bands.append((low, high, differ // 2 + 1 + spare, 8 if high < 64 else 3, spare))
+        high = max(low, low * 100**2 // percent**2)
+        if 2 * high * (100 - percent) // (100 + percent):
+            bands.append((low, high))
         low = -(-percent * (high + 1) // 100)  # the smallest whose partners may exceed high
-    return np.array(bands, np.int64).reshape(-1, 5)
+    return bands
 
 
-def signatures(values: np.ndarray, begins: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def signatures(values: np.ndarray, begins: np.ndarray, percent: int, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of each set and the index of the set each belongs to.
 
-    A signature over partitions that hold nothing would be shared by unrelated
-    sets.  It is left out, unless a set has more groups with such signatures
-    than the band has spare groups; up to that number, two similar sets are
-    sure to share another one.
+    ``levels`` is the table of ``shingle_levels``.  Shingles of level 0 are in no
+    other set, so they take their place in the order but give no signature.
     """
     sizes = np.diff(begins)
-    bands = size_bands(int(sizes.max(initial=0)), percent)
+    of, level = np.repeat(np.arange(len(sizes)), sizes), levels[(values >> SLOT_SHIFT).astype(np.int64)]
+    order = np.lexsort((values, level, of))
+    first = np.arange(len(values)) - begins[of] <= (sizes - -(-percent * sizes // 100))[of]
+    order = order[first & (level[order] > 0)]
+    values, of = values[order], of[order]
     out = [(np.empty(0, U64), np.empty(0, np.int64))]
-    for number, (low, high, groups, width, spare) in enumerate(bands.tolist()):
-        sets = np.flatnonzero((sizes >= low) & (sizes <= high))
-        step = max(1, (1 << 21) // high)
-        for some in (sets[i:i + step] for i in range(0, len(sets), step)):
-            n = sizes[some]
-            within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            of = mix(values[np.repeat(begins[some], n) + within] + U64(number + 1))
-            group = ((of >> U64(32)) * U64(groups)) >> U64(32)
-            part = ((of & U64(0xFFFFFFFF)) * U64(width)) >> U64(32)
-            cell = ((np.repeat(np.arange(len(some)), n) * groups + group.astype(np.int64)) * width
-                    + part.astype(np.int64))
-            total, held = np.zeros(len(some) * groups * width, U64), np.bincount(cell, minlength=len(some) * groups * width)
-            np.add.at(total, cell, mix(of))
-            total, held = total.reshape(len(some), groups, width), held.reshape(len(some), groups, width)
-            left = total.sum(2, keepdims=True, dtype=U64) - total
-            full = held.sum(2, keepdims=True) > held
-            emit = full | ((~full).any(2).sum(1) > spare)[:, None, None]
-            place = np.arange(groups * width, dtype=U64).reshape(1, groups, width) + U64(number << 32)
-            out.append((mix(left + mix(place))[emit], np.broadcast_to(some[:, None, None], emit.shape)[emit]))
+    for number, (low, high) in enumerate(size_bands(int(sizes.max(initial=0)), percent)):
+        mine = (sizes[of] >= low) & (sizes[of] <= high)
+        out.append((mix(values[mine] + U64(number + 1)), of[mine]))
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
@@ -95,6 +80,37 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_key long")
 
 
+def shingle_levels(docs: DataFrame, width: int) -> np.ndarray:
+    """How common the shingles of each slot are: 0 for one occurrence, 16 more for each doubling.
+
+    The table has a fixed size, 32 MB.  Shingles that share a slot are counted
+    together, which makes them look more common but never less.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for b in batches for p in parts(b, "text")):
+            values, begins, keys = _sets(part, width)
+            once = np.zeros(len(keys), bool)
+            once[np.unique(keys, return_index=True)[1]] = True
+            slots = np.sort(values[np.repeat(once, np.diff(begins))] >> SLOT_SHIFT)
+            cuts = np.searchsorted(slots, np.arange(REGIONS + 1, dtype=U64) << U64(16))
+            slots = slots.astype(np.uint16)
+            rows = [(r, slots[i:j].tobytes()) for r, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if j > i]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.binary()))],
+                                                 ["region", "slots"])
+
+    def add(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        counts = sum(np.bincount(np.frombuffer(x, np.uint16), minlength=1 << 16) for x in rows["slots"])
+        levels = np.minimum(16 * np.log2(np.maximum(counts, 1)), 255).astype(np.uint8)
+        return pd.DataFrame({"region": [key[0]], "levels": [levels.tobytes()]})
+
+    table = np.zeros((REGIONS, 1 << 16), np.uint8)
+    counted = docs.select("text").mapInArrow(count, "region long, slots binary").groupBy("region")
+    for region, levels in counted.applyInPandas(add, "region long, levels binary").collect():
+        table[region] = np.frombuffer(levels, np.uint8)
+    return table.reshape(-1)
+
+
 def _candidate_links(docs: DataFrame, width: int, percent: int, buckets: int) -> DataFrame:
     """Links from each set to the smallest key it shares a signature with.
 
@@ -103,10 +119,12 @@ def _candidate_links(docs: DataFrame, width: int, percent: int, buckets: int) ->
     others are linked to it on the spot, so a very common signature sends one
     entry a slice instead of one a document.
     """
+    levels = docs.sparkSession.sparkContext.broadcast(shingle_levels(docs, width))
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in parts(b, "text")):
             values, begins, keys = _sets(part, width)
-            found, of = signatures(values, begins, percent)
+            found, of = signatures(values, begins, percent, levels.value)
             keys = keys[of]
             order = np.lexsort((keys, found))
             found, keys = found[order], keys[order]
@@ -144,7 +162,9 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
     """Enough links between similar sets to connect all that similar sets connect.
 
     Every pair is judged by exact counts; only links that join two groups not
-    yet connected are returned, one fewer than there are sets at most.
+    yet connected are returned, one fewer than there are sets at most.  Sets of
+    the largest group are left for last: once all others have been compared with
+    every set, those need no turn of their own.
     """
     sizes = np.array([len(s) for s in sets])
     values, column = np.unique(np.concatenate(sets), return_inverse=True)
@@ -154,9 +174,10 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
     at = np.searchsorted(column[by_value], np.arange(len(values) + 1))
     repeats = np.diff(at)
     root, links = np.arange(len(sets)), []
-    for i in range(len(sets)):
-        if len(links) == len(sets) - 1:
-            break
+    waiting, largest = np.ones(len(sets), bool), -1
+    while len(links) < len(sets) - 1 and len(left := np.flatnonzero(waiting & (root != largest))):
+        i = left[0]
+        waiting[i] = False
         mine = column[begins[i]:begins[i + 1]]
         mine = mine[repeats[mine] > 1]
         n = repeats[mine]
@@ -165,11 +186,13 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
         near = np.flatnonzero((100 * common >= percent * (sizes[i] + sizes - common)) & (root != root[i]))
         for group in np.unique(root[near]):
             links.append((int(ids[i]), int(ids[near[root[near] == group][0]])))
-        root[np.isin(root, root[near])] = root[i]
+        if len(near):
+            root[np.isin(root, root[near])] = root[i]
+            largest = np.bincount(root).argmax()
     return links
 
 
-def similar_groups(docs: DataFrame, width: int = 5, percent: int = 85) -> DataFrame:
+def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group the documents that chains of similar shingle sets connect.
 
     ``docs`` needs ``doc_id`` and ``text``.  A document's set holds its distinct

@@ -80,6 +80,21 @@ def test_similar_groups(docs, rows, width, percent):
     assert pairs(got, "doc_id", "n_shingles", "component_id") == sorted(((i, len(sets[i]), top(i)) for i, _ in rows), key=str)
 
 
+def test_texts_four_fifths_alike_are_grouped(spark):
+    words = [f"w{i}" for i in range(100)]
+    edited = lambda n: " ".join(words[:100 - n] + [f"new{n}-{i}" for i in range(n)])
+    # Of the runs of five words, 86 of 106 are common after ten new words, 85 of 107 after eleven.
+    for n, component in ((10, 1), (11, 2)):
+        docs = spark.createDataFrame([(1, " ".join(words)), (2, edited(n))], "doc_id long, text string")
+        assert pairs(similar_sets.similar_groups(docs), "doc_id", "component_id") == [(1, 1), (2, component)]
+
+
+def test_shared_passages_make_no_candidates(spark):
+    passage = " ".join(f"p{i}" for i in range(100))
+    docs = spark.createDataFrame([(i, passage + "".join(f" own{i}-{j}" for j in range(100))) for i in range(60)], "doc_id long, text string")
+    assert similar_sets._candidate_links(docs, 5, 80, 4).isEmpty()
+
+
 def test_repeated_lines(docs, rows):
     key = lambda x: fold(x.strip(WHITE))
     held = defaultdict(set)
