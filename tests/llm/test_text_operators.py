@@ -205,6 +205,20 @@ def test_mixing_reaches_the_weights(spark):
     assert domain_mixing.mixed(docs, labelled.limit(0), {"a": 1})[0].where("rate != 1").isEmpty()
 
 
+def test_every_result_and_every_dependency_counts(spark, monkeypatch):
+    monkeypatch.setattr(tool_calls, "HOT_ROWS", 20)
+    # Made-up calls: d uses the results of a and c, which comes after b; h has many results.
+    calls = spark.createDataFrame([(1, 0, "a", None), (1, 1, "b", None), (1, 2, "c", "b"), (1, 3, "d", "a"), (1, 3, "d", "c"), (1, 4, "h", "d"), (1, 5, None, "d")],
+                                  "conv_id long, turn long, call_id string, after string").selectExpr("*", "'t' as tool", "'{}' as arguments")
+    results = spark.createDataFrame([("a", "x"), ("a", "y"), ("a", "y"), ("gone", "z"), (None, "n")] + [("h", str(i // 2)) for i in range(50)], "call_id string, content string")
+    rows = tool_calls.linked_calls(calls, results, {"t": {}}).collect()
+    assert {r.call_id: r.level for r in rows if r.call_id} == {"a": 0, "b": 0, "c": 1, "d": 2, "h": 3, "gone": None}
+    got = sorted((str(r.call_id), r.status, json.loads(r.message)["result"] or "") for r in rows)
+    assert got == sorted([("a", "ok", "x"), ("a", "ok", "y"), ("a", "ok", "y"), ("b", "no result", ""), ("c", "no result", ""),
+                          ("d", "no result", ""), ("d", "no result", ""), ("gone", "no call", "z"), ("None", "no call", "n"), ("None", "no id", "")]
+                         + [("h", "ok", str(i // 2)) for i in range(50)])
+
+
 def test_tool_calls_are_ordered_and_checked(spark):
     calls = spark.createDataFrame(
         [(1, i, f"c{i}", f"c{i - 1}", "add", json.dumps({"y": 2, "x": i})) for i in range(70)]
