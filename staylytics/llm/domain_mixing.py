@@ -87,7 +87,8 @@ def mixed(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]) -> tu
     get none.  Returns two tables.  The first has doc_id, n_tokens, posteriors
     (by domain in alphabetical order), rate and copies; the second is ``docs``
     with each row repeated ``copies`` times, none for 0.  ``copies`` is the rate
-    rounded up or down by a hash of the text, so its mean is the rate.
+    rounded up or down by a hash of doc_id and text, so its mean is the rate, also
+    among equal texts.
 
     Everything runs as DataFrame operations.  Null and blank texts have no
     tokens and get the rate their posteriors give.  Rows that repeat a doc_id
@@ -100,13 +101,13 @@ def mixed(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]) -> tu
         return members.withColumns({"rate": F.lit(1.0), "copies": F.lit(1)}), docs
     model = train_domains(docs, labelled)
     folder = new_run_folder(docs.sparkSession, "domain-mixing")
-    turn = (F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)).alias("turn")
+    turn = (F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)).alias("turn")
     with_posteriors(docs.select("doc_id", "text"), model).select("doc_id", "n_tokens", "posteriors", turn).write.parquet(folder)
     members = docs.sparkSession.read.parquet(folder)
     rate, _ = fit_rates(members, weights, model.stages[0].labels)
     copies = F.floor(F.col("rate") + F.col("turn")).cast("int")
     rates = members.withColumn("rate", rate).withColumn("copies", copies).drop("turn")
-    again = (with_posteriors(docs.select(F.struct("*").alias("own_row"), "text"), model)
+    again = (with_posteriors(docs.select(F.struct("*").alias("own_row"), "doc_id", "text"), model)
              .withColumn("rate", rate).withColumn("turn", turn)
              .withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies))))
     return rates, again.select("own_row.*")

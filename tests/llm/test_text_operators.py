@@ -205,6 +205,15 @@ def test_mixing_reaches_the_weights(spark):
     assert domain_mixing.mixed(docs, labelled.limit(0), {"a": 1})[0].where("rate != 1").isEmpty()
 
 
+def test_copies_of_one_text_are_rounded_each_by_itself(spark):
+    docs = spark.createDataFrame([(i, "a b c" if i % 3 else f"x y z{i}") for i in range(600)], "doc_id long, text string")
+    labelled = docs.where("doc_id < 90").select("doc_id", F.when(F.col("doc_id") % 3 == 0, "x").otherwise("a").alias("domain"))
+    rates, mix = domain_mixing.mixed(docs, labelled, {"a": 0.5, "x": 0.5})
+    rate, mean = rates.where("doc_id % 3 > 0").agg(F.avg("rate"), F.avg("copies")).first()
+    assert 0.6 < rate < 0.9 and abs(mean - rate) < 0.1
+    assert pairs(mix.groupBy("doc_id").count(), "doc_id", "count") == pairs(rates.where("copies > 0"), "doc_id", "copies")
+
+
 def test_every_result_and_every_dependency_counts(spark, monkeypatch):
     monkeypatch.setattr(tool_calls, "HOT_ROWS", 20)
     # Made-up calls: d uses the results of a and c, which comes after b; h has many results.
