@@ -75,7 +75,7 @@ def mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write all pages to WARC archives, then list the records found in them."""
+    """Write all pages to WARC archives, then read them back and list the records with their payloads' digests."""
     path = f"{new_run_folder(spark, 'warc')}/archives"
     pages = spark.read.parquet(f"{sf_dir}/pages.parquet").select(
         "page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
@@ -84,5 +84,5 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.coalesce(name("page_id"), F.lit("urn:page:")).alias("record_id"), "record_type", F.col("url").alias("target_uri"),
         name("refers_to").alias("refers_to"), F.lit("2024-01-01T00:00:00Z").alias("date"), "payload"), path)
     number = lambda c: F.expr(f"try_cast(substr({c}, 10) as bigint)")
-    return warc.read_warc(spark, path, payload=False).select(
+    return warc.measured(warc.read_warc(spark, path)).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"))

@@ -24,6 +24,7 @@ HEADERS = {"record_id": "warc-record-id", "record_type": "warc-type", "target_ur
 #: A gzip member that starts so holds its own size in the next eight bytes.
 SIZED = b"\x1f\x8b\x08\x04\0\0\0\0\0\xff\x0c\0SL\x08\0"
 CHUNK, PARTITION_BYTES, FILE_BYTES = 1 << 15, 128 << 20, 1 << 30
+BATCH_BYTES, BATCH_ROWS = 8 << 20, 10_000
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
@@ -133,6 +134,11 @@ def read_records(file, size: int, wanted: dict[str, set], payloads: bool) -> Ite
         start = record.end(length)
 
 
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [*[pa.string()] * len(HEADERS), pa.int64(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), kinds)], [*HEADERS, "payload_bytes", "payload"])
+
+
 @dataclass
 class Files(InputPartition):
     paths: list[tuple[str, int]]
@@ -162,11 +168,20 @@ class WarcReader(DataSourceReader):
             packed[-1].paths.append((x.path, x.size))
         return packed
 
-    def read(self, partition: Files) -> Iterator[tuple]:
+    def read(self, partition: Files) -> Iterator[pa.RecordBatch]:
+        """Records in batches whose payloads hold about 8 MB, or one longer payload."""
         system, _ = _open(self.path)
+        rows, held = [], 0
         for path, size in partition.paths:
             with system.open_input_file(path) as file:
-                yield from read_records(file, size, self.wanted, self.payloads)
+                for row in read_records(file, size, self.wanted, self.payloads):
+                    rows.append(row)
+                    held += len(row[-1] or b"")
+                    if held > BATCH_BYTES or len(rows) == BATCH_ROWS:
+                        yield _batch(rows)
+                        rows, held = [], 0
+        if rows:
+            yield _batch(rows)
 
 
 @dataclass
@@ -246,3 +261,16 @@ def read_warc(spark: SparkSession, path: str, payload: bool = True) -> DataFrame
     spark.dataSource.register(WarcSource)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     return spark.read.format("warc").option("payload", str(payload).lower()).load(path)
+
+
+def measured(records: DataFrame) -> DataFrame:
+    """``records`` with payload_bytes and payload_digest taken from the payloads themselves.
+
+    Records without a payload, such as revisits, keep what their headers state.
+    """
+    # Ten hexadecimal digits are eight of base 32, which conv() writes as 0-9 and A-V.
+    code = F.sha1("payload")
+    digits = F.concat(*(F.lpad(F.conv(F.substring(code, i, 10), 16, 32), 8, "0") for i in (1, 11, 21, 31)))
+    digest = F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return records.withColumns({"payload_bytes": F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes"),
+                                "payload_digest": F.coalesce(digest, "payload_digest")})

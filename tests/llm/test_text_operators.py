@@ -3,6 +3,7 @@
 All texts, labels and tool calls are made up for these tests.
 """
 
+import base64
 import hashlib
 import json
 import os
@@ -183,6 +184,16 @@ def test_warc_round_trip(spark, tmp_path):
     assert pairs(some, "record_id", "payload") == [("1", None), ("3", None), ("4", None)]
 
 
+def test_damaged_payloads_are_measured_as_they_are(spark, tmp_path):
+    digest = lambda payload: base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    record = lambda i, kind, payload: (f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{i}>\r\nWARC-Payload-Digest: sha1:{digest(b'whole')}\r\n"
+                                       f"Content-Length: {len(payload)}\r\n\r\n").encode() + payload + b"\r\n\r\n"
+    # The second payload is damaged on purpose for this test: its header states the digest of the first.
+    (tmp_path / "a.warc").write_bytes(record(1, "response", b"whole") + record(2, "response", b"who") + record(3, "revisit", b""))
+    got = pairs(warc.measured(warc.read_warc(spark, str(tmp_path))), "record_id", "payload_bytes", "payload_digest")
+    assert got == [("1", 5, digest(b"whole")), ("2", 3, digest(b"who")), ("3", 0, digest(b"whole"))]
+
+
 def test_grades_on_held_out_documents(spark):
     docs, labels = (spark.read.parquet(f"{data_dir('sf0.1')}/{t}.parquet") for t in ("documents", "labels"))
     grades, held = graded_quality.grades_of_labels(labels), F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
