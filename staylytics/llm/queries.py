@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylytics.llm import (byte_bpe, domain_mixing, exact_copies, graded_quality, repeated_lines, repeated_passages,
-                            similar_sets, warc)
+from staylytics.llm import (byte_bpe, domain_mixing, exact_copies, graded_quality, ranked_search, repeated_lines,
+                            repeated_passages, similar_sets, target_resampling, vector_search, warc)
 from staylytics.session import new_run_folder
 
 #: Wanted share of tokens by language.
@@ -86,3 +86,19 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     number = lambda c: F.expr(f"try_cast(substr({c}, 10) as bigint)")
     return warc.measured(warc.read_warc(spark, path)).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five most similar embeddings of every fiftieth one, searched among all."""
+    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return ranked_search.best_documents(_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def documents_like_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Draw a twentieth of the documents by their likeness to the benchmark texts."""
+    return target_resampling.resampled(_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))

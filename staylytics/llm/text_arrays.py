@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 U64 = np.uint64
 SPACES = b" \t\n\v\f\r"
 IS_SPACE = np.isin(np.arange(256), list(SPACES))
+#: Every ASCII byte but digits and letters.
+IS_MARK = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 BLOCK = 1 << 20
 
 
@@ -61,9 +63,12 @@ def parts(batch: pa.RecordBatch, column: str, size: int = 4 * BLOCK) -> Iterator
         yield batch.slice(start)
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of each word, and the index of each text's first word."""
-    inside = ~IS_SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of each word, and the index of each text's first word.
+
+    ``breaks`` tells for each of the 256 bytes whether it ends a word.
+    """
+    inside = ~breaks[data]
     before, after = np.zeros_like(inside), np.zeros_like(inside)
     before[1:], after[:-1] = inside[:-1], inside[1:]
     full = offsets[1:] > offsets[:-1]
