@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 from staylytics.llm.text_arrays import U64, mix, parts, shingles, text_bytes, word_hashes, word_spans
 
 BINS, BITS, WIDTH = 512, 4, 5
+#: Most texts that are fingerprinted at once; each takes some 20 KB meanwhile.
+ROWS = 1000
 
 
 def _donors(bins: int) -> np.ndarray:
@@ -47,17 +49,21 @@ def sketch(values: np.ndarray, begins: np.ndarray, bins: int = BINS, bits: int =
     return np.packbits(planes.reshape(len(low), -1), axis=1, bitorder="little")
 
 
-@F.arrow_udf(T.StringType())
-def _fingerprint(texts: pa.Array) -> pa.Array:
-    out = []
-    for part in parts(pa.RecordBatch.from_arrays([texts], ["text"]), "text", 1 << 21):
-        data, offsets = text_bytes(part.column("text"))
-        starts, _, first = word_spans(data, offsets)
-        values, begins = shingles(word_hashes(data, starts, lower=True), first, WIDTH)
-        out += [base64.b64encode(row).decode() if n else "" for row, n in zip(sketch(values, begins), np.diff(begins))]
+def fingerprints(texts: pa.Array) -> pa.Array:
+    """Fingerprints of texts in base64; see ``fingerprint``."""
+    batch, out = pa.RecordBatch.from_arrays([texts], ["text"]), []
+    for rows in (batch.slice(i, ROWS) for i in range(0, len(batch), ROWS)):
+        for part in parts(rows, "text", 1 << 21):
+            data, offsets = text_bytes(part.column("text"))
+            starts, _, first = word_spans(data, offsets)
+            values, begins = shingles(word_hashes(data, starts, lower=True), first, WIDTH)
+            out += [base64.b64encode(row).decode() if n else "" for row, n in zip(sketch(values, begins), np.diff(begins))]
     return pa.array(out, pa.string())
 
 
+_fingerprint = F.arrow_udf(fingerprints, T.StringType())
+
+
 def fingerprint(text: Column) -> Column:
     """Fingerprint of a text's distinct five-word shingles, in base64.
 
@@ -67,8 +73,8 @@ def fingerprint(text: Column) -> Column:
     return _fingerprint(text.cast("string"))
 
 
-@F.arrow_udf(T.DoubleType())
-def _likeness(a: pa.Array, b: pa.Array) -> pa.Array:
+def likenesses(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Likeness of the fingerprints in each row; see ``likeness``."""
     by_chance, out = 2.0 ** -BITS, np.zeros(len(a))
     for i, (x, y) in enumerate(zip(a.to_pylist(), b.to_pylist())):
         if x and y:
@@ -81,6 +87,9 @@ def _likeness(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out)
 
 
+_likeness = F.arrow_udf(likenesses, T.DoubleType())
+
+
 def likeness(a: Column, b: Column) -> Column:
     """Estimated Jaccard similarity, 0 to 1, of the shingle sets behind two fingerprints.
 
