@@ -439,22 +439,26 @@ def _run_dir(spark, job):
     return new_run_folder(spark, job)
 
 
+def _load_tables(spark, root, job):
+    """New load tables whose audit log starts as the landed one."""
+    from staylytics.sources.load_tables import LoadTables
+    tables = LoadTables(spark, _run_dir(spark, job))
+    start = tables.begin()
+    start.append("guest_stay_audit", landing.audit_log(spark, root))
+    start.commit()
+    return tables
+
+
 def full_load_worksheet(spark, root):
     """Full set-based reload; returns the published fact."""
     from staylytics.plans import worksheet
-    stays, guests, rooms = _inputs(spark, root)
-    res = worksheet.run_full_load(stays, guests, rooms, landing.audit_log(spark, root),
-                                  _run_dir(spark, "full_load_worksheet"), AS_OF, REPORT_DAY)
-    return res.fact
+    return worksheet.run_full_load(*_inputs(spark, root), _load_tables(spark, root, "full_load_worksheet"), AS_OF, REPORT_DAY).fact
 
 
 def full_load_script(spark, root):
     """Row-validating full load; returns the published fact."""
     from staylytics.plans import script
-    stays, guests, rooms = _inputs(spark, root)
-    res = script.run_load(stays, guests, rooms, landing.audit_log(spark, root),
-                          _run_dir(spark, "full_load_script"), AS_OF, REPORT_DAY)
-    return res.fact
+    return script.run_load(*_inputs(spark, root), _load_tables(spark, root, "full_load_script"), AS_OF, REPORT_DAY).fact
 
 
 def incremental_load_script(spark, root):
@@ -464,13 +468,11 @@ def incremental_load_script(spark, root):
     """
     from staylytics.plans import script
     stays, guests, rooms = _inputs(spark, root)
-    audit = landing.audit_log(spark, root)
-    out = _run_dir(spark, "incremental_load_script")
+    tables = _load_tables(spark, root, "incremental_load_script")
     earlier = stays.filter(~(F.col("last_updated") > X.date_literal(SINCE))
                            | F.col("last_updated").isNull())
-    first = script.run_load(earlier, guests, rooms, audit, f"{out}/full", AS_OF, REPORT_DAY)
-    second = script.run_load(stays, guests, rooms, audit, f"{out}/incremental", AS_OF, REPORT_DAY,
-                             since=SINCE, prior_fact=first.fact, shared_dir=f"{out}/full", load=1)
+    script.run_load(earlier, guests, rooms, tables, AS_OF, REPORT_DAY)
+    second = script.run_load(stays, guests, rooms, tables, AS_OF, REPORT_DAY, since=SINCE)
     return second.fact.join(second.tables["validated"].select("stay_id"), "stay_id", "left_semi")
 
 
@@ -479,23 +481,56 @@ LOADS = [("2025-10-01 06:00:00", None), ("2025-11-01 06:00:00", "2025-09-30"),
          ("2025-12-01 06:00:00", "2025-10-31"), ("2026-02-01 06:00:00", "2025-11-30")]
 
 
-def audit_log_over_loads(spark, root):
-    """Rows that a full load and three incremental ones add to the one audit log they share."""
-    from staylytics.plans import script
+def _repeated_loads(spark, root, tables, set_based=False):
+    """Run all of ``LOADS`` into ``tables``; returns the audit rows they add, with the date of each one's load."""
+    from staylytics.plans import script, worksheet
     stays, guests, rooms = _inputs(spark, root)
-    out = _run_dir(spark, "audit_log_over_loads")
-    fact, added = None, []
-    for number, (at, since) in enumerate(LOADS):
+    added = []
+    for at, since in LOADS:
         landed = stays.filter(F.col("load_timestamp") <= X.ts_literal(at))
-        done = script.run_load(landed, guests, rooms, landing.audit_log(spark, root), f"{out}/{number}", AS_OF, REPORT_DAY,
-                               since=since, prior_fact=fact, shared_dir=f"{out}/shared", load=number, with_reports=False)
-        fact = done.fact
+        if set_based:
+            done = worksheet.run_full_load(landed, guests, rooms, tables, AS_OF, REPORT_DAY, with_reports=False)
+        else:
+            done = script.run_load(landed, guests, rooms, tables, AS_OF, REPORT_DAY, since=since, with_reports=False)
         added.append(done.tables["audit_new"].withColumn("load_date", F.lit(at[:10]).cast("date")))
-    return reduce(DataFrame.unionByName, added).select(
+    return reduce(DataFrame.unionByName, added)
+
+
+def audit_log_over_loads(spark, root):
+    """Rows that a full load and three incremental ones add to the one audit log they share."""
+    return _repeated_loads(spark, root, _load_tables(spark, root, "audit_log_over_loads")).select(
         "load_date", "ingest_seq", "audit_id", "stay_id", "operation_type", "old_status", "new_status",
         "old_total_amount", "new_total_amount", "changed_at", "changed_by")
 
 
+def audit_backfill_over_loads(spark, root):
+    """INSERT rows that four set-based full loads add to their one audit log, one for each stay not in it."""
+    return _repeated_loads(spark, root, _load_tables(spark, root, "audit_backfill_over_loads"), set_based=True).select(
+        "load_date", "audit_id", "stay_id", "operation_type", "old_status", "new_status",
+        "old_total_amount", "new_total_amount", "changed_at", "changed_by")
+
+
+def sql_tables_after_loads(spark, root):
+    """Rows that SQL users see in each of the five tables after a full load and three incremental ones."""
+    from staylytics.sources import catalog
+    tables = _load_tables(spark, root, "sql_tables_after_loads")
+    # Each run has a database of its own, named like its folder.
+    database = f"stays_{tables.root.rsplit('/', 1)[-1]}"
+    catalog.create_tables(spark, database, tables.root)
+    _repeated_loads(spark, root, tables)
+    names = catalog.create_tables(spark, database, tables.root)
+    counts = " UNION ALL ".join(f"SELECT '{n.split('.')[1]}' AS table_name, count(*) AS row_count FROM {n}" for n in names)
+    return spark.sql(counts)
+
+
+def load_csv_extracts(spark, root):
+    """Load the guest, room and stay extracts end to end; returns the fact."""
+    from staylytics.plans import extracts
+    from staylytics.sources.load_tables import LoadTables
+    lines = (landing.read_table(spark, root, name) for name in (landing.GUEST_CSV_LINES, landing.ROOM_CSV_LINES, landing.CSV_LINES))
+    return extracts.load_extracts(*lines, LoadTables(spark, _run_dir(spark, "load_csv_extracts")), AS_OF, REPORT_DAY).fact
+
+
 def append_stay_staging(spark, root):
     """Stay staging after a full load (rows landed before the cutoff) and one appended batch."""
     from staylytics.sources import staging
@@ -569,11 +604,17 @@ def audit_stay_changes(spark, root):
     The rows are appended to the run's audit log and returned without their ids.
     """
     from staylytics.operators import changes
-    from staylytics.sources import staging
-    out = _run_dir(spark, "audit_stay_changes")
-    rows = staging.replace_table(changes.audit_changes(_valid_versions(spark, root)), f"{out}/audit_pending")
-    changes.append_audit(rows, landing.audit_log(spark, root), f"{out}/guest_stay_audit", 0)
-    return rows
+    return _appended_audit(_load_tables(spark, root, "audit_stay_changes"), changes.audit_changes(_valid_versions(spark, root))).select(
+        "ingest_seq", "stay_id", "operation_type", "old_status", "new_status", "old_total_amount", "new_total_amount")
+
+
+def _appended_audit(tables, rows):
+    """Append rows to the audit log in a load of its own; returns them as written."""
+    from staylytics.operators import changes
+    load = tables.begin()
+    written = load.append("guest_stay_audit", changes.log_entries(rows, tables.read("guest_stay_audit")))
+    load.commit()
+    return written
 
 
 def assign_audit_ids(spark, root):
@@ -586,16 +627,12 @@ def assign_audit_ids(spark, root):
 
 
 def audit_backfill(spark, root):
-    """INSERT rows for fact stays never audited, appended with generated ids."""
+    """INSERT rows for fact stays never audited, appended to the audit log with generated ids."""
     from staylytics.operators import changes
-    from staylytics.sources import staging
-    out = _run_dir(spark, "audit_backfill")
-    audit = landing.audit_log(spark, root)
-    rows = staging.replace_table(
-        changes.audit_backfill(worksheet_fact(spark, root, STAY_ONLY), audit, staging.run_timestamp()),
-        f"{out}/audit_pending")
-    staging.replace_table(changes.assign_audit_ids(rows, audit), f"{out}/guest_stay_audit_new")
-    return rows
+    tables = _load_tables(spark, root, "audit_backfill")
+    missing = changes.audit_backfill(worksheet_fact(spark, root, STAY_ONLY), tables.read("guest_stay_audit"))
+    return _appended_audit(tables, missing).select(
+        "stay_id", "operation_type", "old_status", "new_status", "old_total_amount", "new_total_amount", "changed_at", "changed_by")
 
 
 def unaudited_stays(spark, root):
@@ -697,6 +734,12 @@ def stay_version_history(spark, root):
     return history.stay_version_history(landing.stays(spark, root))
 
 
+def stay_fact_history(spark, root):
+    """Every state the stay fact has held and for how long, to read it as of any nightly batch."""
+    from staylytics.operators import history
+    return history.fact_history(landing.stays(spark, root))
+
+
 # -- streaming ------------------------------------------------------------------------------
 
 def _stream(spark, root, name):
@@ -789,6 +832,15 @@ def guest_identity_resolution(spark, root):
     return identity.resolve_identities(landing.guests(spark, root))
 
 
+def guest_golden_records(spark, root):
+    """One record per person with the latest known details and all stays, written as a table."""
+    from staylytics.operators import identity
+    from staylytics.sources import staging
+    guests = landing.guests(spark, root)
+    records = identity.golden_records(guests, guest_identity_resolution(spark, root), dedupe_stay_records(spark, root))
+    return staging.replace_table(records, f"{_run_dir(spark, 'guest_golden_records')}/guest_golden_records")
+
+
 def cancellation_propensity(spark, root):
     """Cancellation probability of each open booking from a model trained on finished stays."""
     from staylytics.operators import models

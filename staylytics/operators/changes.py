@@ -7,8 +7,7 @@ version with the one before it.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylytics.schemas import MONEY
@@ -66,37 +65,17 @@ def assign_audit_ids(new_rows: DataFrame, audit_log: DataFrame) -> DataFrame:
     """Add ``audit_id``: unique and above every id already in ``audit_log``.
 
     Ids are the previous maximum + 1 + ``monotonically_increasing_id()``,
-    which depends only on partition and position.  Call it on materialised
-    rows (a written table or a checkpoint) so a rerun keeps the ids.
+    which depends only on partition and position, so they are settled once the
+    rows are written.
     """
     base = audit_log.select(F.coalesce(F.max("audit_id"), F.lit(0))).scalar()
     return new_rows.withColumn("audit_id", base + 1 + F.monotonically_increasing_id())
 
 
-def append_audit(new_rows: DataFrame, audit_log: DataFrame, path: str, load: int) -> DataFrame:
-    """Append the audit rows of one load to the log at ``path`` and return them as written.
-
-    Ids are above every id in ``audit_log`` and in the log's other loads, and
-    each row gets the write time and the user.  A load has a folder of its own,
-    so a retry replaces its rows and keeps all others.  ``new_rows`` must be
-    materialised (see ``assign_audit_ids``).
-    """
-    known = audit_log.select("audit_id").unionByName(
-        logged_audit(new_rows.sparkSession, path).filter(F.col("load") != load).select("audit_id"))
-    rows = assign_audit_ids(new_rows, known).withColumns(
+def log_entries(new_rows: DataFrame, audit_log: DataFrame) -> DataFrame:
+    """Audit rows ready to be appended to ``audit_log``: with an id, the write time and the user."""
+    return assign_audit_ids(new_rows, audit_log).withColumns(
         {"changed_at": F.localtimestamp(), "changed_by": F.current_user()})
-    rows.write.mode("overwrite").parquet(f"{path}/load={load}")
-    return new_rows.sparkSession.read.schema(rows.schema).parquet(f"{path}/load={load}")
-
-
-def logged_audit(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of the audit log at ``path`` with the load that wrote each; none if it is new."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], "audit_id long, load int")
 
 
 def audited_stay_ids(audit_log: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from staylytics.functions.expressions import strip_whitespace
 from staylytics.operators.graph import connected_components
 from staylytics.operators.joins import lookup
+from staylytics.schemas import SUM_MONEY
 
 
 def link_values(guests: DataFrame) -> DataFrame:
@@ -39,3 +40,26 @@ def resolve_identities(guests: DataFrame) -> DataFrame:
               .select("guest_id", F.coalesce("component", "guest_id").alias("person_id")))
     sizes = labels.groupBy("person_id").agg(F.count("*").alias("component_size"))
     return lookup(labels, sizes, "person_id", "inner").select("guest_id", "person_id", "component_size")
+
+
+GOLDEN_COLUMNS = ["first_name", "last_name", "email", "phone_number", "city", "country"]
+
+
+def golden_records(guests: DataFrame, persons: DataFrame, stays: DataFrame) -> DataFrame:
+    """One record per person: all guest ids, the latest usable value of each detail and totals over all stays.
+
+    ``persons`` comes from ``resolve_identities``; ``stays`` has one row per stay.
+    Each detail is chosen on its own, from the last landed guest row in which it is
+    not blank.  Stays are summed up by guest id first, so a house account with a
+    large share of them is one row when ids are replaced by persons.
+    """
+    known = guests.filter(F.col("guest_id").isNotNull())
+    details = {c: F.nullif(strip_whitespace(c), F.lit("")).alias(c) for c in GOLDEN_COLUMNS}
+    totals = stays.filter(F.col("guest_id").isNotNull()).groupBy("guest_id").agg(
+        F.count("*").alias("stays"), F.sum("total_amount").alias("revenue"), F.max("checkin_ts").alias("last_checkin"))
+    rows = known.select("guest_id", "ingest_seq", *details.values()).unionByName(totals, allowMissingColumns=True)
+    latest = [F.max_by(c, F.when(F.col(c).isNotNull(), F.col("ingest_seq"))).alias(c) for c in GOLDEN_COLUMNS]
+    return (lookup(rows, persons.select("guest_id", "person_id"), "guest_id", "inner").groupBy("person_id").agg(
+        F.array_sort(F.collect_set("guest_id")).alias("guest_ids"), *latest,
+        F.coalesce(F.sum("stays"), F.lit(0)).alias("stays"), F.sum("revenue").cast(SUM_MONEY).alias("revenue"),
+        F.max("last_checkin").alias("last_checkin")))

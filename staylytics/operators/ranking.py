@@ -9,7 +9,9 @@ ranges above it, a table with one row per range.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylytics.operators.joins import DEFAULT_HOT_ROWS, HOT_ROWS_CONF, lookup_known_hot
@@ -46,3 +48,23 @@ def rank_desc(df: DataFrame, value: str, rank_col: str, ranges: int | None = Non
     hot_rows = int(df.sparkSession.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
     hot = values.filter(F.col("_n") >= hot_rows).select(value)
     return lookup_known_hot(df, ranked, value, hot, "left")
+
+
+def number_rows(df: DataFrame, order: list[Column], column: str, write: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add ``column``: the row's place in ``order``, from 1.
+
+    The rows are dealt into ranges of the order, each sorted in a task of its
+    own, and written by ``write``, which returns them as written.  A range's rows
+    then move on by the sizes of the ranges before it.
+    """
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = write(df.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+                   .withColumn("_place", F.monotonically_increasing_id()))
+    # The upper bits of such an id are the partition, the lower 33 the place in it.
+    placed = placed.withColumn("_range", F.shiftright("_place", 33))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_range").agg(F.count("*").alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    # One row per range: bounded by ``ranges``, so it is broadcast.
+    return placed.join(F.broadcast(offsets), "_range").select(
+        *df.columns, (F.col("_before") + F.col("_place").bitwiseAND(F.lit(2**33 - 1)) + 1).alias(column))

@@ -372,6 +372,15 @@ SELECT stay_id, guest_id, guest_full_name, room_id, room_type, checkin_ts, check
   WHERE checkout_ts < checkin_ts""",
     "negative_total_stays": "SELECT ingest_seq, stay_id, total_amount FROM stay_records WHERE total_amount < 0",
     "open_stays": "SELECT ingest_seq, stay_id, status, checkin_ts FROM stay_records WHERE checkout_ts IS NULL",
+    "stay_fact_history": """WITH landed AS (SELECT *, CAST(load_timestamp AS DATE) AS day,
+    row_number() OVER (PARTITION BY stay_id, CAST(load_timestamp AS DATE) ORDER BY ingest_seq) AS n
+    FROM stay_records WHERE stay_id IS NOT NULL),
+  states AS (SELECT *, row(guest_id, room_id, checkin_ts, checkout_ts, booking_source, number_of_guests, room_rate,
+    extra_charges, discount_amount, total_amount, payment_mode, status, last_updated) AS state FROM landed WHERE n = 1),
+  steps AS (SELECT *, row_number() OVER w AS step, lag(state) OVER w AS old FROM states WINDOW w AS (PARTITION BY stay_id ORDER BY day))
+SELECT stay_id, day AS valid_from, lead(day) OVER (PARTITION BY stay_id ORDER BY day) AS valid_to, guest_id, room_id,
+  checkin_ts, checkout_ts, booking_source, number_of_guests, room_rate, extra_charges, discount_amount, total_amount,
+  payment_mode, status, last_updated FROM steps WHERE step = 1 OR state IS DISTINCT FROM old""",
     "drop_invalid_stays": f"WITH {_VALID} SELECT {_STAY_COLS} FROM stays_valid",
     "changed_since_stays": f"SELECT {_STAY_COLS} FROM stay_records WHERE last_updated > DATE '2025-10-01'",
     "staging_row_counts": """SELECT 'stg_guest_master' AS table_name, count(*) AS row_count FROM guest_master

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from staylytics.functions import expressions as X
 from staylytics.operators import changes, dedupe, enrich, quality, reports
-from staylytics.plans.worksheet import LoadResult
+from staylytics.plans.worksheet import LoadResult, write_outputs
 from staylytics.sources import staging
+from staylytics.sources.load_tables import Load, LoadTables
 
 
 def changed_since(stays: DataFrame, since) -> DataFrame:
@@ -47,54 +48,41 @@ def bill_discrepancy_rows(valid: DataFrame, as_of) -> DataFrame:
             .filter(F.abs(F.col("difference")) > 1))
 
 
-def run_load(stays: DataFrame, guests: DataFrame, rooms: DataFrame, audit_log: DataFrame,
-             out_dir: str, as_of, day, since=None, prior_fact: DataFrame | None = None,
-             shared_dir: str | None = None, load: int = 0, load_ts=None, with_reports: bool = True) -> LoadResult:
-    """Run the row-validating load into ``out_dir`` and return the published fact.
+def run_load(stays: DataFrame, guests: DataFrame, rooms: DataFrame, tables: LoadTables, as_of, day,
+             since=None, load: Load | None = None, load_ts=None, with_reports: bool = True) -> LoadResult:
+    """Run the row-validating load into ``tables`` and return the merged fact.
 
-    ``since`` makes it incremental: only rows updated after it are loaded, and
-    ``prior_fact`` is the fact they upsert into.  Loads of one ``shared_dir``
-    share their stay staging, which an incremental load appends to, and their
-    audit log, in which ``load`` numbers them.
+    ``since`` makes it incremental: only rows updated after it are loaded.  They
+    are appended to stay staging, which a full load replaces, and upserted into
+    the fact there is.  Pass a ``load`` that has already begun to commit its
+    other tables together with this one's, or to append to stay staging.
     """
-    shared_dir = shared_dir or out_dir
-    load_ts = load_ts or staging.run_timestamp()
+    append = since is not None or load is not None
+    load, load_ts = load or tables.begin(), load_ts or staging.run_timestamp()
+    prior, log = tables.read("guest_stay"), tables.read("guest_stay_audit")
     batch = changed_since(stays, since)
-    report = quality.quality_report(batch, guests, rooms, "script")
-    written = {"quality_report": staging.replace_table(report, f"{out_dir}/quality_report")}
-    kept = staging.replace_table(quality.drop_invalid(batch, guests, rooms), f"{out_dir}/validated")
-    written["validated"] = kept
+    written = write_outputs(load, {
+        "quality_report": quality.quality_report(batch, guests, rooms, "script"),
+        "validated": quality.drop_invalid(batch, guests, rooms)})
+    kept = written["validated"]
+    # Rows of parquet files are counted from their footers, and observed metrics could count a repeated task twice.
     extracted = batch.count()
-    dropped = extracted - kept.count()
-    written["dropped"] = staging.replace_table(
-        kept.sparkSession.createDataFrame([(extracted, dropped)], "extracted long, dropped long"),
-        f"{out_dir}/drop_counts")
-    written["bill_discrepancies"] = staging.replace_table(
-        bill_discrepancy_rows(kept, as_of), f"{out_dir}/bill_discrepancies")
-    written["bill_discrepancy_count"] = staging.replace_table(
-        written["bill_discrepancies"].agg(F.count("*").alias("warnings")), f"{out_dir}/bill_discrepancy_count")
+    written["dropped"] = load.replace("drop_counts", kept.sparkSession.createDataFrame(
+        [(extracted, extracted - kept.count())], "extracted long, dropped long"))
 
-    stg_guests = staging.replace_table(staging.stage_guests(guests, load_ts), f"{out_dir}/stg_guest_master")
-    stg_rooms = staging.replace_table(staging.stage_rooms(rooms, load_ts), f"{out_dir}/stg_room_master")
     stay_rows = staging.stage_stays(kept, load_ts)
-    stay_path = f"{shared_dir}/stg_checkin_checkout"
-    if since is None:
-        stg_stays = staging.replace_table(stay_rows, stay_path)
-    else:
-        staging.append_table(stay_rows, stay_path)
-        stg_stays = kept.sparkSession.read.parquet(stay_path)
-
     source = enrich.fact_from_valid_script(kept, guests, rooms, as_of, load_ts, key_source=kept)
-    merged = source if prior_fact is None else changes.upsert(prior_fact, source)
-    version, staged_fact = staging.write_snapshot(merged, f"{out_dir}/guest_stay")
+    written.update(staging.in_parallel({
+        "bill_discrepancies": lambda: load.replace("bill_discrepancies", bill_discrepancy_rows(kept, as_of)),
+        "stg_guest_master": lambda: load.replace("stg_guest_master", staging.stage_guests(guests, load_ts)),
+        "stg_room_master": lambda: load.replace("stg_room_master", staging.stage_rooms(rooms, load_ts)),
+        "stg_checkin_checkout": lambda: (load.append if append else load.replace)("stg_checkin_checkout", stay_rows)}))
+    written["bill_discrepancy_count"] = load.replace(
+        "bill_discrepancy_count", written["bill_discrepancies"].agg(F.count("*").alias("warnings")))
+    fact = load.replace("guest_stay", changes.upsert(prior, source))
     versions = dedupe.distinct_versions(kept.filter(F.col("stay_id").isNotNull()))
-    audit_rows = staging.replace_table(changes.audit_changes(versions, prior_fact),
-                                       f"{out_dir}/audit_pending")
-    written["audit_new"] = changes.append_audit(audit_rows, audit_log, f"{shared_dir}/guest_stay_audit", load)
-    staging.commit_snapshot(kept.sparkSession, f"{out_dir}/guest_stay", version)
-    fact = staged_fact
+    written["audit_new"] = load.append("guest_stay_audit", changes.log_entries(changes.audit_changes(versions, prior), log))
     if with_reports:
-        written.update(staging.replace_tables(
-            {name: (df, f"{out_dir}/reports/{name}") for name, df in script_reports(fact, stg_rooms, day).items()}))
-    return LoadResult(fact=fact, tables={"stg_guest_master": stg_guests, "stg_room_master": stg_rooms,
-                                         "stg_checkin_checkout": stg_stays, **written})
+        written.update(write_outputs(load, script_reports(fact, written["stg_room_master"], day)))
+    load.commit()
+    return LoadResult(fact=fact, tables=written)

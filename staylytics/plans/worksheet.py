@@ -1,9 +1,9 @@
 """Set-based full reload: staging, checks, merge into the fact, audit backfill,
 KPI record and six reports.
 
-Every table the run writes goes under its own run folder.  The fact is
-published as a snapshot after the audit rows are appended, so a stopped run
-never leaves audit rows missing for a published fact.
+Repeated loads share one set of tables.  A load's staging, fact and audit rows
+appear together when it is committed, so a stopped run leaves neither a fact
+without its audit rows nor audit rows without their fact.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from staylytics.operators import changes, enrich, quality, reports
 from staylytics.sources import staging
+from staylytics.sources.load_tables import Load, LoadTables
 
 
 @dataclass
@@ -34,10 +35,8 @@ def staging_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def worksheet_reports(fact: DataFrame, rooms: DataFrame, day) -> dict[str, DataFrame]:
-    kpis = reports.daily_kpis_worksheet(fact, rooms, day)
     return {
-        "daily_kpis": kpis,
-        "kpi_record": reports.kpi_record_json(kpis, day),
+        "daily_kpis": reports.daily_kpis_worksheet(fact, rooms, day),
         "occupancy_summary": reports.occupancy_summary(fact, rooms, day, "worksheet"),
         "room_type_performance": reports.room_type_performance_worksheet(fact),
         "stay_duration": reports.stay_duration_profile(fact, with_buckets=True),
@@ -47,37 +46,33 @@ def worksheet_reports(fact: DataFrame, rooms: DataFrame, day) -> dict[str, DataF
     }
 
 
-def run_full_load(stays: DataFrame, guests: DataFrame, rooms: DataFrame,
-                  audit_log: DataFrame, out_dir: str, as_of, day,
-                  prior_fact: DataFrame | None = None, load_ts=None) -> LoadResult:
-    """Run the set-based load into ``out_dir`` and return the published fact."""
+def write_outputs(load: Load, outputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write several results of one load side by side, each to a table of its own."""
+    return staging.in_parallel({name: lambda name=name, df=df: load.replace(name, df) for name, df in outputs.items()})
+
+
+def run_full_load(stays: DataFrame, guests: DataFrame, rooms: DataFrame, tables: LoadTables,
+                  as_of, day, load_ts=None, with_reports: bool = True) -> LoadResult:
+    """Run the set-based load into ``tables`` and return the merged fact.
+
+    Staging is replaced and the stays are merged into the fact there is.  Every
+    fact stay that the audit log does not know yet gets an INSERT row in it.
+    """
     load_ts = load_ts or staging.run_timestamp()
-    spark = stays.sparkSession
-    stg = staging.replace_tables({
-        "stg_guest_master": (staging.stage_guests(guests, load_ts, blank_fill=False),
-                             f"{out_dir}/stg_guest_master"),
-        "stg_room_master": (staging.stage_rooms(rooms, load_ts, blank_fill=False),
-                            f"{out_dir}/stg_room_master"),
-        "stg_checkin_checkout": (staging.stage_stays(stays, load_ts), f"{out_dir}/stg_checkin_checkout"),
-    })
-    written = {"staging_row_counts": staging.replace_table(
-        staging_row_counts(stg), f"{out_dir}/staging_row_counts")}
+    load, log = tables.begin(), tables.read("guest_stay_audit")
+    stg = write_outputs(load, {
+        "stg_guest_master": staging.stage_guests(guests, load_ts, blank_fill=False),
+        "stg_room_master": staging.stage_rooms(rooms, load_ts, blank_fill=False),
+        "stg_checkin_checkout": staging.stage_stays(stays, load_ts)})
     s, g, r = stg["stg_checkin_checkout"], stg["stg_guest_master"], stg["stg_room_master"]
     # Informational only: the checks gate nothing under these rules.
-    written["quality_report"] = staging.replace_table(
-        quality.quality_report(s, g, r, "worksheet"), f"{out_dir}/quality_report")
+    written = write_outputs(load, {"staging_row_counts": staging_row_counts(stg),
+                                   "quality_report": quality.quality_report(s, g, r, "worksheet")})
     source = enrich.fact_worksheet(s, g, r, as_of, load_ts)
-    merged = source if prior_fact is None else changes.upsert(prior_fact, source)
-    # Write the merged fact once, uncommitted; the audit rows are computed from
-    # those files and appended before the snapshot is committed.
-    version, staged_fact = staging.write_snapshot(merged, f"{out_dir}/guest_stay")
-    backfill = changes.audit_backfill(staged_fact, audit_log, load_ts)
-    new_audit = changes.assign_audit_ids(
-        staging.replace_table(backfill, f"{out_dir}/audit_pending"), audit_log)
-    written["audit_new"] = staging.replace_table(
-        new_audit.select("audit_id", *[c for c in backfill.columns]), f"{out_dir}/guest_stay_audit_new")
-    staging.commit_snapshot(spark, f"{out_dir}/guest_stay", version)
-    fact = staged_fact
-    written.update(staging.replace_tables(
-        {name: (df, f"{out_dir}/reports/{name}") for name, df in worksheet_reports(fact, r, day).items()}))
+    fact = load.replace("guest_stay", changes.upsert(tables.read("guest_stay"), source))
+    written["audit_new"] = load.append("guest_stay_audit", changes.log_entries(changes.audit_backfill(fact, log), log))
+    if with_reports:
+        written.update(write_outputs(load, worksheet_reports(fact, r, day)))
+        written["kpi_record"] = load.replace("kpi_record", reports.kpi_record_json(written["daily_kpis"], day))
+    load.commit()
     return LoadResult(fact=fact, tables={**stg, **written})

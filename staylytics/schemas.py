@@ -89,5 +89,29 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("new_total_amount", MONEY),
 ])
 
+_COLUMN_TYPES = {
+    **{c: T.StringType() for c in GUEST_COLUMNS + ROOM_COLUMNS + FACT_COLUMNS},
+    **STAY_TYPES,
+    "guest_id": T.LongType(), "room_id": T.LongType(), "floor_number": T.LongType(),
+    "max_occupancy": T.LongType(), "ingest_seq": T.LongType(), "base_rate": MONEY,
+    "date_of_birth": T.DateType(), "registration_date": T.DateType(), "last_cleaned_date": T.DateType(),
+    "load_timestamp": T.TimestampNTZType(), "etl_load_timestamp": T.TimestampNTZType(),
+    "stay_duration_hours": MONEY, "stay_duration_days": MONEY,
+}
+
+
+def _typed(columns: list[str]) -> T.StructType:
+    return T.StructType([T.StructField(c, _COLUMN_TYPES[c]) for c in columns])
+
+
+# The tables that loads keep and SQL users see.
+TABLE_SCHEMAS = {
+    "stg_guest_master": _typed(GUEST_COLUMNS),
+    "stg_room_master": _typed(ROOM_COLUMNS),
+    "stg_checkin_checkout": _typed(STAY_COLUMNS),
+    "guest_stay": _typed(FACT_COLUMNS),
+    "guest_stay_audit": AUDIT_SCHEMA,
+}
+
 # Statuses that count a stay as in house.  Case matters.
 IN_HOUSE_STATUSES = ["CheckedIn", "CheckedOut"]

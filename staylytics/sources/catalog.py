@@ -1,58 +1,45 @@
 """Register the staging, fact and audit tables in Spark's catalog.
 
-The tables are external parquet tables over folders the loads write, so SQL
-users can query them by name.  Safe to repeat: existing tables are kept, and
-the fact table moves on to the snapshot committed last.
+The tables are external parquet tables over the folders that loads write, so
+SQL users can query them by name.  Safe to repeat: existing tables are kept and
+move on to what the last committed load left.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import types as T
 
-from staylytics.schemas import (AUDIT_SCHEMA, FACT_COLUMNS, GUEST_COLUMNS, MONEY, ROOM_COLUMNS,
-                                STAY_COLUMNS, STAY_TYPES)
-from staylytics.sources.staging import committed_versions
+from staylytics.schemas import TABLE_SCHEMAS
+from staylytics.sources.load_tables import LoadTables
 
-_TYPES = {
-    **{c: T.StringType() for c in GUEST_COLUMNS + ROOM_COLUMNS + FACT_COLUMNS},
-    **STAY_TYPES,
-    "guest_id": T.LongType(), "room_id": T.LongType(), "floor_number": T.LongType(),
-    "max_occupancy": T.LongType(), "ingest_seq": T.LongType(), "base_rate": MONEY,
-    "date_of_birth": T.DateType(), "registration_date": T.DateType(), "last_cleaned_date": T.DateType(),
-    "load_timestamp": T.TimestampNTZType(), "etl_load_timestamp": T.TimestampNTZType(),
-    "stay_duration_hours": MONEY, "stay_duration_days": MONEY,
-}
-
-
-def _schema(columns: list[str]) -> T.StructType:
-    return T.StructType([T.StructField(c, _TYPES[c]) for c in columns])
-
-
-TABLES = {
-    "stg_guest_master": _schema(GUEST_COLUMNS),
-    "stg_room_master": _schema(ROOM_COLUMNS),
-    "stg_checkin_checkout": _schema(STAY_COLUMNS),
-    "guest_stay": _schema(FACT_COLUMNS),
-    "guest_stay_audit": AUDIT_SCHEMA,
-}
+#: Tables that keep the rows of many loads; SQL users see the number of each row's load as column ``load``.
+GROWING = {"stg_checkin_checkout", "guest_stay_audit"}
 
 
 def create_tables(spark: SparkSession, database: str, root: str) -> list[str]:
-    """Create ``database`` and its five typed tables over ``root/<table>``.
+    """Create ``database`` and its five typed tables over the load tables under ``root``.
 
-    ``guest_stay`` is published in snapshots; its table shows the one
-    committed last.  Call this again after a load to move it on.
+    Call this again after a load, and SQL users see its rows.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    names = []
-    for name, schema in TABLES.items():
-        folder = f"{root.rstrip('/')}/{name}"
-        versions = committed_versions(spark, folder) if name == "guest_stay" else []
-        location = f"{folder}/v={versions[-1]}" if versions else folder
-        cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({cols}) USING parquet LOCATION '{location}'")
-        if versions:
-            spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{location}'")
-        names.append(f"{database}.{name}")
+    tables, names = LoadTables(spark, root), []
+    committed = tables.current()[1]
+    for name, schema in TABLE_SCHEMAS.items():
+        table, loads = f"{database}.{name}", committed.get(name, [])
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+        if name in GROWING:
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, load INT) USING parquet "
+                      f"PARTITIONED BY (load) LOCATION '{tables.root}/{name}'")
+            shown = {int(r[0].removeprefix("load=")) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+            for load in sorted(shown - set(loads)):
+                spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (load = {load})")
+            for load in sorted(set(loads) - shown):
+                spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (load = {load}) LOCATION '{tables.folder(name, load)}'")
+        else:
+            location = tables.folder(name, loads[-1] if loads else -1)  # -1: a folder that no load writes
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION '{location}'")
+            if loads:
+                spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(table)
+        names.append(table)
     return names

@@ -9,6 +9,8 @@ and a retried write simply overwrites its own folder.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,11 +56,10 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def replace_tables(tables: dict[str, tuple[DataFrame, str]], parallel: int = 4) -> dict[str, DataFrame]:
-    """Replace several independent tables at once; Spark runs the jobs side by side."""
-    from concurrent.futures import ThreadPoolExecutor
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        futures = {name: pool.submit(replace_table, df, path) for name, (df, path) in tables.items()}
+def in_parallel(actions: dict[str, Callable[[], DataFrame]], parallel: int = 4) -> dict[str, DataFrame]:
+    """Run independent writes at once; Spark runs their jobs side by side."""
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = {name: pool.submit(action) for name, action in actions.items()}
         return {name: f.result() for name, f in futures.items()}
 
 

@@ -165,11 +165,23 @@ def test_catalog_tables_are_created_once(spark, tmp_path):
     assert cols[0] == "stay_id" and cols[-1] == "etl_load_timestamp"
 
 
-def test_catalog_shows_the_fact_committed_last(spark, tmp_path):
+def test_catalog_shows_what_the_last_load_committed(spark, tmp_path):
     from staylytics import jobs
-    from staylytics.sources import catalog, staging
-    fact = jobs.script_fact(spark, data_dir("sf0.001"))
-    for part in (fact.limit(50), fact.limit(70)):
-        staging.publish_snapshot(part, f"{tmp_path}/guest_stay")
+    from staylytics.sources import catalog
+    from staylytics.sources.load_tables import LoadTables
+    fact, audit = jobs.script_fact(spark, data_dir("sf0.001")), landing.audit_log(spark, data_dir("sf0.001"))
+    tables = LoadTables(spark, str(tmp_path))
+
+    def seen():
         catalog.create_tables(spark, "staylytics_loads", str(tmp_path))
-        assert spark.table("staylytics_loads.guest_stay").filter("stay_id is not null").count() == part.count()
+        return tuple(spark.table(f"staylytics_loads.{n}").count() for n in ("guest_stay", "guest_stay_audit"))
+
+    assert seen() == (0, 0)
+    for number, rows in enumerate((50, 70), 1):
+        load = tables.begin()
+        load.replace("guest_stay", fact.limit(rows))
+        load.append("guest_stay_audit", audit.limit(10))
+        before = seen()
+        assert before == (50 if number == 2 else 0, 10 * (number - 1))  # nothing shows before the commit
+        load.commit()
+        assert seen() == seen() == (rows, 10 * number)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from staylytics import jobs
 from staylytics.plans import script, worksheet
 from staylytics.sources import landing
+from staylytics.sources.load_tables import LoadTables
 from tests.conftest import data_dir
 
 ROOT = "sf0.001"
@@ -16,12 +17,20 @@ def _rows(df, drop=("etl_load_timestamp",)):
     return sorted(tuple(r) for r in df.drop(*drop).collect())
 
 
+def with_audit(spark, root):
+    """Load tables whose audit log starts as the landed one."""
+    tables = LoadTables(spark, tempfile.mkdtemp(prefix="loads-"))
+    load = tables.begin()
+    load.append("guest_stay_audit", landing.audit_log(spark, root))
+    load.commit()
+    return tables
+
+
 def test_worksheet_load_publishes_fact_audit_and_reports(spark):
     root = data_dir(ROOT)
     stays, guests, rooms = landing.stays(spark, root), landing.guests(spark, root), landing.rooms(spark, root)
     audit = landing.audit_log(spark, root)
-    res = worksheet.run_full_load(stays, guests, rooms, audit, tempfile.mkdtemp(prefix="ws-"),
-                                  jobs.AS_OF, jobs.REPORT_DAY)
+    res = worksheet.run_full_load(stays, guests, rooms, with_audit(spark, root), jobs.AS_OF, jobs.REPORT_DAY)
     assert _rows(res.fact) == _rows(jobs.worksheet_fact(spark, root))
     assert res.fact.filter(F.col("etl_load_timestamp").isNull()).count() == 0
     counts = {r.table_name: r.row_count for r in res.tables["staging_row_counts"].collect()}
@@ -38,8 +47,7 @@ def test_worksheet_load_publishes_fact_audit_and_reports(spark):
 def test_script_load_matches_lazy_fact_and_audit(spark):
     root = data_dir(ROOT)
     stays, guests, rooms = landing.stays(spark, root), landing.guests(spark, root), landing.rooms(spark, root)
-    res = script.run_load(stays, guests, rooms, landing.audit_log(spark, root), tempfile.mkdtemp(prefix="sc-"),
-                          jobs.AS_OF, jobs.REPORT_DAY)
+    res = script.run_load(stays, guests, rooms, with_audit(spark, root), jobs.AS_OF, jobs.REPORT_DAY)
     assert _rows(res.fact) == _rows(jobs.script_fact(spark, root))
     got = sorted(r.ingest_seq for r in res.tables["audit_new"].collect())
     want = sorted(r.ingest_seq for r in jobs.audit_stay_changes(spark, root).collect())
