@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -136,8 +137,9 @@ def train_grades(docs: DataFrame, ratings: DataFrame, top: int, max_rows: int =
     """Fit a model to rated documents.
 
     ``ratings`` has doc_id and grade, a whole number from 0 to ``top``.  At most
-    ``max_rows`` ratings are used, chosen by a hash of their doc_id; only their
-    features come to the driver.
+    ``max_rows`` ratings are used, chosen by a hash of their doc_id.  Their
+    features go to one task, which fits the model; only the weights that it
+    learned come to the driver.
     """
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in parts(b, "text")):
@@ -146,14 +148,23 @@ def train_grades(docs: DataFrame, ratings: DataFrame, top: int, max_rows: int =
                 [part.column("grade"), pa.array([slots[a:b].astype(np.int32).tobytes() for a, b in zip(begins[:-1], begins[1:])], pa.binary())],
                 ["grade", "slots"])
 
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["grade", "slots"])  # so that the sums do not depend on the order of arrival
+        own = [np.frombuffer(x, np.int32) for x in rows["slots"]]
+        model = fit_grades(np.concatenate(own), np.cumsum([0, *map(len, own)]), rows["grade"].to_numpy(), top)
+        used = np.flatnonzero(model.weights)
+        return pd.DataFrame({"slots": [used], "weights": [model.weights[used]], "thresholds": [model.thresholds]})
+
     some = (ratings.where(F.col("grade").between(0, top) & F.col("doc_id").isNotNull())
             .select("doc_id", F.col("grade").cast("int").alias("grade")).orderBy(F.xxhash64("doc_id"), "grade").limit(max_rows))
-    rows = (docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(some), "doc_id")
-            .select("grade", "text").mapInArrow(extract, "grade int, slots binary").toArrow())
-    own = [np.frombuffer(x.as_buffer(), np.int32) for x in rows["slots"]]
-    slots, begins, grades = np.concatenate([np.empty(0, np.int32), *own]), np.cumsum([0, *map(len, own)]), rows["grade"].to_numpy()
-    del rows, own
-    return fit_grades(slots, begins, grades, top)
+    rated = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(some), "doc_id").select("grade", "text")
+    learned = (rated.mapInArrow(extract, "grade int, slots binary").groupBy()
+               .applyInPandas(fit, "slots array<int>, weights array<float>, thresholds array<double>").first())
+    if learned is None:
+        return fit_grades(np.empty(0, np.int32), np.zeros(1, np.int64), np.empty(0, np.int32), top)
+    weights = np.zeros(SLOTS, np.float32)
+    weights[np.array(learned.slots, np.int64)] = learned.weights
+    return GradeModel(weights, np.array(learned.thresholds))
 
 
 def with_grades(docs: DataFrame, model: GradeModel) -> DataFrame:

@@ -1,10 +1,15 @@
-"""Link documents whose word-shingle sets are similar, by their rarest shingles.
-
-Put the shingles of all sets in one order.  If two sets have at least a share
-``t`` of their union in common, they have one among the first ``n - t * n + 1``
-shingles of both, ``n`` being the size of each.  Any order will do; with rare
-shingles first, a passage that many unrelated documents quote stands at the end
-of their sets and does not link them.
+"""Link documents whose word-shingle sets are similar, by partition signatures.
+
+Sets of similar size that are similar enough differ in a bounded number of
+shingles.  The domain of shingles is dealt into groups of parts.  With one group
+more than half that number, two such sets differ in one shingle at most in some
+group, so they agree on all of its parts but one.  Every set therefore emits, for
+each group, one signature for each choice of all parts but one, and similar
+sets share a signature.
+
+Passages that many unrelated documents quote would make those share signatures
+too.  So the domain leaves out shingles that are too common, as long as enough of
+a set remains; leaving shingles out of both sets never makes them differ more.
 """
 
 from __future__ import annotations
@@ -14,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,39 +31,102 @@ from staylytics.session import new_run_folder
 BLOCK_SHINGLES = 1 << 20
 #: Shingles are counted in regions of 2**16 slots, by their hashes' first bits.
 REGIONS, SLOT_SHIFT = 512, U64(64 - 9 - 16)
+#: Levels of commonness for each doubling of a slot's count.
+STEPS = 8
+#: Share of a set that a domain has to hold for the set to need no wider one.
+ENOUGH = 0.4
 
 
-def size_bands(largest: int, percent: int) -> list[tuple[int, int]]:
-    """Overlapping bands (low, high) of set sizes.
+def size_bands(largest: int, percent: int) -> list[tuple[int, int, int]]:
+    """Overlapping bands (low, high, differ) of set sizes.
 
     Two sets whose similarity reaches ``percent`` lie together in at least one
-    band.  Bands in which only equal sets can be that similar are left out.
+    band, and in the last such band they differ in at most ``differ`` elements.
+    Bands in which only equal sets can be that similar are left out.
     """
     bands, low = [], 1
     while low <= largest:
         high = max(low, low * 100**2 // percent**2)
-        if 2 * high * (100 - percent) // (100 + percent):
-            bands.append((low, high))
+        differ = (high + 1) * (100 - percent) // 100
+        if differ:
+            bands.append((low, high, differ))
         low = -(-percent * (high + 1) // 100)  # the smallest whose partners may exceed high
     return bands
 
 
-def signatures(values: np.ndarray, begins: np.ndarray, percent: int, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+class Commonness:
+    """How common the shingles of each slot are, and the domains this makes.
+
+    ``levels`` has 0 for slots counted once at most, and ``STEPS`` more for each
+    doubling.  The first domain holds shingles hardly more common than the mean
+    slot; each later one goes eight times further, and the last holds all.
+    """
+
+    def __init__(self, levels: np.ndarray, mean: float):
+        self.levels = levels
+        self.limits = STEPS * np.log2((mean + 4 * mean**0.5 + 8) * 8.0 ** np.arange(3))
+
+    def of(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first domain that each shingle is in, and whether no other set has it."""
+        level = self.levels[(values >> SLOT_SHIFT).astype(np.int64)]
+        return np.searchsorted(self.limits, level), level == 0
+
+
+def _group_signatures(values: np.ndarray, lone: np.ndarray, of: np.ndarray, sets: int, groups: int, width: int,
+                      seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signature of each set, group and left-out part; whether it covers anything, and whether another set can share it.
+
+    ``of`` is the set of each shingle.
+    """
+    dealt = mix(values + U64(seed))
+    group, part = (dealt >> U64(32)) * U64(groups) >> U64(32), (dealt & U64(0xFFFFFFFF)) * U64(width) >> U64(32)
+    cell = (of * groups + group.astype(np.int64)) * width + part.astype(np.int64)
+    sums = np.zeros(sets * groups * width, U64)
+    np.add.at(sums, cell, mix(dealt))
+    held, alone = (np.bincount(c, minlength=len(sums)) for c in (cell, cell[lone]))
+    rest = lambda x: (x := x.reshape(sets, groups, width)).sum(2, keepdims=True, dtype=x.dtype) - x
+    place = np.arange(groups * width, dtype=U64).reshape(1, groups, width) + (U64(seed) << U64(32))
+    return mix(rest(sums) + mix(place)), rest(held) > 0, rest(alone) == 0
+
+
+def signatures(values: np.ndarray, begins: np.ndarray, percent: int, common: Commonness) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of each set and the index of the set each belongs to.
 
-    ``levels`` is the table of ``shingle_levels``.  Shingles of level 0 are in no
-    other set, so they take their place in the order but give no signature.
+    A set goes through the domains from the narrowest on and stops at the first
+    that holds ``ENOUGH`` of it.  A set similar to it holds nearly as much of that
+    domain, so sets also emit signatures in earlier domains that hold a little less.
+
+    A signature over parts that hold nothing would be shared by unrelated sets.  It
+    is left out: there are some spare groups, so if no more groups than these
+    have such signatures, similar sets still share another one.  A set with more
+    of them goes on to the next domain, and in the last one it emits them all.
+
+    A set of which other sets hold too little, all shingles taken together, is similar
+    to none and has no signatures.
     """
-    sizes = np.diff(begins)
-    of, level = np.repeat(np.arange(len(sizes)), sizes), levels[(values >> SLOT_SHIFT).astype(np.int64)]
-    order = np.lexsort((values, level, of))
-    first = np.arange(len(values)) - begins[of] <= (sizes - -(-percent * sizes // 100))[of]
-    order = order[first & (level[order] > 0)]
-    values, of = values[order], of[order]
+    sizes, (domain, lone) = np.diff(begins), common.of(values)
+    total = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[begins])
+    within = np.stack([total(domain <= d) for d in range(len(common.limits) + 1)])
+    possible = 100 * total(~lone) >= percent * sizes
+    least = max(0.0, ENOUGH * percent / 100 - (1 - percent / 100))
     out = [(np.empty(0, U64), np.empty(0, np.int64))]
-    for number, (low, high) in enumerate(size_bands(int(sizes.max(initial=0)), percent)):
-        mine = (sizes[of] >= low) & (sizes[of] <= high)
-        out.append((mix(values[mine] + U64(number + 1)), of[mine]))
+    for number, (low, high, differ) in enumerate(size_bands(int(sizes.max(initial=0)), percent)):
+        spare, width = 2 + differ // 8, 4 if high < 64 else 2
+        groups, active = differ // 2 + 1 + spare, possible & (sizes >= low) & (sizes <= high)
+        for d, held in enumerate(within):
+            last = d == len(within) - 1
+            sets = np.flatnonzero(active & (held >= least * sizes - 1e-6))
+            step = max(1, (1 << 20) // high)
+            for some in (sets[i:i + step] for i in range(0, len(sets), step)):
+                n = sizes[some]
+                at = np.repeat(begins[some] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+                of, mine = np.repeat(np.arange(len(some)), n), domain[at] <= d
+                found, covers, shared = _group_signatures(values[at[mine]], lone[at[mine]], of[mine], len(some), groups, width,
+                                                          number * len(within) + d + 1)
+                sparse = (~covers).any(2).sum(1) > spare
+                active[some[~sparse & (held[some] >= ENOUGH * n)]] = False
+                emit = shared & (covers | (sparse & last)[:, None, None])
+                out.append((found[emit], some[np.nonzero(emit)[0]]))
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
@@ -80,11 +149,12 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_key long")
 
 
-def shingle_levels(docs: DataFrame, width: int) -> np.ndarray:
-    """How common the shingles of each slot are: 0 for one occurrence, 16 more for each doubling.
+def count_shingles(docs: DataFrame, width: int) -> Commonness:
+    """Count how many sets hold the shingles of each slot.
 
     The table has a fixed size, 32 MB.  Shingles that share a slot are counted
-    together, which makes them look more common but never less.
+    together, which makes them look more common but never less.  Spark adds up
+    the slots region by region.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in parts(b, "text")):
@@ -101,41 +171,44 @@ def shingle_levels(docs: DataFrame, width: int) -> np.ndarray:
 
     def add(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         counts = sum(np.bincount(np.frombuffer(x, np.uint16), minlength=1 << 16) for x in rows["slots"])
-        levels = np.minimum(16 * np.log2(np.maximum(counts, 1)), 255).astype(np.uint8)
-        return pd.DataFrame({"region": [key[0]], "levels": [levels.tobytes()]})
+        levels = np.minimum(STEPS * np.log2(np.maximum(counts, 1)), 255).astype(np.uint8)
+        return pd.DataFrame({"region": [key[0]], "levels": [levels.tobytes()], "total": [counts.sum()]})
 
-    table = np.zeros((REGIONS, 1 << 16), np.uint8)
+    table, total = np.zeros((REGIONS, 1 << 16), np.uint8), 0
     counted = docs.select("text").mapInArrow(count, "region long, slots binary").groupBy("region")
-    for region, levels in counted.applyInPandas(add, "region long, levels binary").collect():
+    for region, levels, n in counted.applyInPandas(add, "region long, levels binary, total long").toLocalIterator():
         table[region] = np.frombuffer(levels, np.uint8)
-    return table.reshape(-1)
+        total += n
+    return Commonness(table.reshape(-1), total / table.size)
+
 
+def _linked(found: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct signature with the least key that has it, and links of the other keys to that one."""
+    order = np.lexsort((keys, found))
+    found, keys = found[order], keys[order]
+    new = np.ones(len(found), bool)
+    new[1:] = found[1:] != found[:-1]
+    least = keys[np.flatnonzero(new)][np.cumsum(new) - 1] if len(found) else keys
+    return found[new], keys[new], np.unique(np.stack([keys, least], 1)[keys != least], axis=0)
 
-def _candidate_links(docs: DataFrame, width: int, percent: int, buckets: int) -> DataFrame:
+
+def _candidate_links(docs: DataFrame, width: int, percent: int, buckets: int, common: Broadcast) -> DataFrame:
     """Links from each set to the smallest key it shares a signature with.
 
-    Signatures travel packed, one binary per bucket and slice of a batch.  Of
-    the sets in a slice that share a signature only one goes to the bucket; the
-    others are linked to it on the spot, so a very common signature sends one
-    entry a slice instead of one a document.
+    Signatures travel packed, one binary per bucket and slice of a batch.  A
+    bucket takes a range of signatures, of which 32 more bits are sent; a chance
+    match only makes a family larger.  Of the sets in a slice that share a
+    signature only one goes to the bucket; the others are linked to it on the spot,
+    so a very common signature sends one entry a slice instead of one a document.
     """
-    levels = docs.sparkSession.sparkContext.broadcast(shingle_levels(docs, width))
-
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in parts(b, "text")):
             values, begins, keys = _sets(part, width)
-            found, of = signatures(values, begins, percent, levels.value)
-            keys = keys[of]
-            order = np.lexsort((keys, found))
-            found, keys = found[order], keys[order]
-            new = np.ones(len(found), bool)
-            new[1:] = found[1:] != found[:-1]
-            least = keys[np.flatnonzero(new)][np.cumsum(new) - 1] if len(found) else keys
-            local = np.unique(np.stack([keys, least], 1)[keys != least], axis=0)
-            bucket = ((found[new] >> U64(40)) * U64(buckets) >> U64(24)).astype(np.int64)
-            cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-            rows = [(b, found[new][i:j].tobytes(), keys[new][i:j].tobytes())
-                    for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if j > i]
+            found, of = signatures(values, begins, percent, common.value)
+            found, keys, local = _linked(found, keys[of])
+            bucket = ((found >> U64(40)) * U64(buckets) >> U64(24)).astype(np.int64)
+            cuts, low = np.searchsorted(bucket, np.arange(buckets + 1)), found.astype(np.uint32)
+            rows = [(b, low[i:j].tobytes(), keys[i:j].tobytes()) for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if j > i]
             if len(local):
                 rows.append((int(local[0, 0]) % buckets - buckets, local[:, 0].tobytes(), local[:, 1].tobytes()))
             if rows:
@@ -143,15 +216,11 @@ def _candidate_links(docs: DataFrame, width: int, percent: int, buckets: int) ->
                                                  ["bucket", "left", "right"])
 
     def meet(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        found, keys = (np.frombuffer(b"".join(rows[c]), np.int64) for c in ("left", "right"))
-        least = keys
-        if key[0] >= 0:
-            order = np.lexsort((keys, found))
-            found, keys = found[order], keys[order]
-            new = np.ones(len(found), bool)
-            new[1:] = found[1:] != found[:-1]
-            found, least = keys, keys[np.flatnonzero(new)][np.cumsum(new) - 1]
-        links = np.unique(np.stack([found, least], 1)[found != least], axis=0)
+        left, keys = b"".join(rows["left"]), np.frombuffer(b"".join(rows["right"]), np.int64)
+        if key[0] < 0:  # links made on the spot
+            links = np.unique(np.stack([np.frombuffer(left, np.int64), keys], 1), axis=0)
+        else:
+            links = _linked(np.frombuffer(left, np.uint32), keys)[2]
         return pd.DataFrame({"a": links[:, 0], "b": links[:, 1]})
 
     packed = docs.select("text").mapInArrow(pack, "bucket long, left binary, right binary")
@@ -219,29 +288,32 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     distinct = (sets.where("n_shingles > 0").groupBy("set_key")
                 .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n")))
 
-    families = connected_components(_candidate_links(docs, width, percent, buckets), "a", "b")
-    members = distinct.join(families, distinct.set_key == families.node).select("first_id", "component", "n")
+    common = spark.sparkContext.broadcast(count_shingles(docs, width))
+    families = connected_components(_candidate_links(docs, width, percent, buckets, common), "a", "b")
+    common.unpersist()
+    members = distinct.join(families, distinct.set_key == families.node).select("set_key", "first_id", "component", "n")
     blocks = members.groupBy("component").agg(
         F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
     # Block x meets every block, itself included, once: as (x, y) with x <= y.
     dealt = (members.join(blocks, "component")
-             .withColumn("block", F.pmod(F.xxhash64("first_id"), "blocks"))
-             .select("first_id", "component", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("with"))
-             .select(F.col("first_id").alias("doc_id"), "component",
+             .withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks"))
+             .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .select(F.col("first_id").alias("doc_id"), "set_key", "component",
                      F.least("block", "with").alias("x"), F.greatest("block", "with").alias("y")))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, own = [], []
-        for part in parts(pa.RecordBatch.from_pandas(rows[["doc_id", "text"]], preserve_index=False), "text"):
-            values, begins, _ = _sets(part, width)
-            ids += part.column("doc_id").to_pylist()
-            own += [values[i:j] for i, j in zip(begins[:-1], begins[1:])]
-        return pd.DataFrame(links_within(np.array(ids), own, percent), columns=["a", "b"]).astype("int64")
+        own = {}  # a repeated doc_id also brings texts with other sets
+        for part in parts(pa.RecordBatch.from_pandas(rows[["set_key", "text"]], preserve_index=False), "text"):
+            values, begins, keys = _sets(part, width)
+            own |= {key: values[i:j] for key, wanted, i, j in zip(keys.tolist(), part.column("set_key").to_pylist(), begins[:-1], begins[1:])
+                    if key == wanted}
+        return pd.DataFrame(links_within(np.array(list(own)), list(own.values()), percent), columns=["a", "b"]).astype("int64")
 
     links = docs.join(dealt, "doc_id").groupBy("component", "x", "y").applyInPandas(compare, "a long, b long")
     found = connected_components(links, "a", "b")
-    named = distinct.join(found, distinct.first_id == found.node, "left").select(
-        "set_key", F.coalesce("component", "first_id").alias("component_id"))
+    grouped = distinct.join(found, distinct.set_key == found.node, "left").select(
+        "set_key", "first_id", F.coalesce("component", "set_key").alias("group"))
+    named = grouped.join(grouped.groupBy("group").agg(F.min("first_id").alias("component_id")), "group").select("set_key", "component_id")
     return sets.join(named, "set_key", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))

@@ -86,7 +86,11 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, lower: bool = False) -> np
         first, last = np.searchsorted(starts, lo, "right") - 1, np.searchsorted(starts, hi)
         edges = np.maximum(starts[first:last], lo)
         places = np.arange(lo, hi) - np.repeat(starts[first:last], np.diff(np.append(edges, hi)))
-        out[first:last] += np.add.reduceat(codes[data[lo:hi]] * _PLACES[places & 0xFFFF], edges - lo)
+        weights, far = _PLACES[places & 0xFFFF], np.flatnonzero(places > 0xFFFF)
+        if len(far):  # go on with the powers that the table begins
+            turns = places[far] >> 16
+            weights[far] *= np.cumprod(np.full(turns.max(), _PLACES[-1], U64), dtype=U64)[turns - 1]
+        out[first:last] += np.add.reduceat(codes[data[lo:hi]] * weights, edges - lo)
     return mix(out)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from staylytics.llm import (byte_bpe, domain_mixing, exact_copies, fingerprints, graded_quality, repeated_lines,
                             repeated_passages, similar_sets, tool_calls, warc)
+from staylytics.llm.text_arrays import word_hashes
 from tests.conftest import data_dir
 
 SCHEMA = "doc_id long, text string, n_words string, n_lines string, digest string, component string, bucket string"
@@ -62,6 +63,41 @@ def pairs(df, *columns):
     return sorted((tuple(r) for r in df.select(*columns).collect()), key=str)
 
 
+@pytest.mark.parametrize("percent", [80, 85, 60])
+def test_similar_sets_share_a_signature(percent):
+    rng = np.random.default_rng(percent)
+    levels = rng.choice([16, 16, 40, 70, 110, 200], 1 << 25).astype(np.uint8)  # made up: many shingles are too common for a narrow domain
+    common, missed = similar_sets.Commonness(levels, 1.0), 0
+    for size in [*range(2, 70), *range(70, 900, 23)]:
+        both = int(np.ceil(size * percent / 100))
+        new = int(rng.integers(0, both * 100 // percent - size + 1)) if both * 100 // percent > size else 0
+        values = rng.integers(0, 2**63, size + new, np.uint64)
+        a, b = np.sort(values[:size]), np.sort(np.concatenate([values[:both], values[size:]]))
+        assert 100 * both >= percent * (size + new)
+        found, of = similar_sets.signatures(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]), percent, common)
+        missed += len(a) != len(b) and not len(np.intersect1d(found[of == 0], found[of == 1]))
+        missed += len(a) == len(b) and both < size and not len(np.intersect1d(found[of == 0], found[of == 1]))
+    assert missed == 0
+
+
+def test_an_unrelated_text_with_a_repeated_id_stays_alone(spark):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:99])), (2, "something else altogether in a few words"), (3, "more of these words")]
+    got = pairs(similar_sets.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")), "doc_id", "n_shingles", "component_id")
+    assert got == [(1, 96, 1), (2, 3, 2), (2, 95, 1), (3, 1, 3)]
+
+
+def test_every_place_of_a_long_word_counts():
+    a = bytearray(b"x" * 200_003)
+    a[0], a[65536], a[131072] = b"abc"
+    b = bytearray(a)
+    b[0], b[65536] = a[65536], a[0]
+    c = bytearray(a)
+    c[65536], c[131072] = a[131072], a[65536]
+    hashes = [int(word_hashes(np.frombuffer(bytes(x), np.uint8), np.array([0]))[0]) for x in (a, b, c)]
+    assert len(set(hashes)) == 3
+
+
 @pytest.mark.parametrize("width,percent", [(4, 85), (5, 80), (2, 60)])
 def test_similar_groups(docs, rows, width, percent):
     sets = defaultdict(set)
@@ -93,7 +129,8 @@ def test_texts_four_fifths_alike_are_grouped(spark):
 def test_shared_passages_make_no_candidates(spark):
     passage = " ".join(f"p{i}" for i in range(100))
     docs = spark.createDataFrame([(i, passage + "".join(f" own{i}-{j}" for j in range(100))) for i in range(60)], "doc_id long, text string")
-    assert similar_sets._candidate_links(docs, 5, 80, 4).isEmpty()
+    common = spark.sparkContext.broadcast(similar_sets.count_shingles(docs, 5))
+    assert similar_sets._candidate_links(docs, 5, 80, 4, common).isEmpty()
 
 
 def test_repeated_lines(docs, rows):
