@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 
 import numpy as np
@@ -35,7 +36,10 @@ def train_domains(docs: DataFrame, labelled: DataFrame, max_rows: int = 4_000, s
               LogisticRegression(featuresCol="__features", labelCol="__label", probabilityCol="__chances",
                                  predictionCol="__best", rawPredictionCol="__raw", family="multinomial",
                                  maxIter=25, regParam=1e-4, standardization=False)]
-    return Pipeline(stages=stages).fit(rows.persist())
+    rows = rows.persist()
+    model = Pipeline(stages=stages).fit(rows)
+    rows.unpersist()
+    return model
 
 
 def with_posteriors(docs: DataFrame, model: PipelineModel) -> DataFrame:
@@ -62,7 +66,8 @@ def fit_rates(members: DataFrame, weights: dict[str, float], domains: list[str],
     without the bound, and cuts negative ones off.  A step needs only one sum a
     domain from Spark, and a rate follows from the posteriors and the steps, so
     no rate is ever stored.  Returns the rate as an expression and the tokens by
-    domain it leads to.
+    domain it leads to.  Warns if they miss the targets, as they must where the
+    classifier cannot tell domains apart.
     """
     n, p = F.col("n_tokens"), [F.col("posteriors")[k] for k in range(len(domains))]
     products = members.agg(*(F.sum(n * a * b) for a in p for b in p)).first()
@@ -74,7 +79,11 @@ def fit_rates(members: DataFrame, weights: dict[str, float], domains: list[str],
     while True:
         rate = _rate(steps)
         now = np.array([x or 0.0 for x in members.agg(*(F.sum(n * rate * x) for x in p)).first()])
-        if abs(now - target).sum() <= tolerance * total or len(steps) == max_steps:
+        missed = abs(now - target).sum() > tolerance * total
+        if missed and len(steps) == max_steps:
+            shares = ", ".join(f"{d}: {a:.1%} for {b:.1%}" for d, a, b in zip(domains, now / total, target / total))
+            warnings.warn(f"the mix misses its target weights ({shares})", stacklevel=2)
+        if not missed or len(steps) == max_steps:
             return rate, now.tolist()
         steps.append(metric @ (now - target))
 
@@ -92,8 +101,9 @@ def mixed(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]) -> tu
 
     Everything runs as DataFrame operations.  Null and blank texts have no
     tokens and get the rate their posteriors give.  Rows that repeat a doc_id
-    are judged each by itself.  Without any labelled document of two domains,
-    or any token, all rates are 1.
+    are judged each by itself.  A wanted domain without a labelled document cannot
+    be recognised; the others share its weight.  Without any labelled document of
+    two domains, or any token, all rates are 1.
     """
     if labelled.join(docs.select("doc_id"), "doc_id").select("domain").where("domain is not null").distinct().limit(2).count() < 2:
         members = _with_words(docs).select("doc_id", F.size("__words").cast("long").alias("n_tokens"),

@@ -301,3 +301,10 @@ def test_empty_tables(docs):
                  none.select(fingerprints.fingerprint(F.col("text"))),
                  graded_quality.with_grades(none, graded_quality.train_grades(none, none.selectExpr("doc_id", "0 as grade"), 2))):
         assert made.collect() == []
+
+
+def test_a_mix_that_misses_its_targets_warns(spark):
+    members = spark.createDataFrame([(10, [0.5, 0.5])] * 4, "n_tokens long, posteriors array<double>")  # made up: nothing tells the domains apart
+    with pytest.warns(UserWarning, match="misses its target weights"):
+        _, tokens = domain_mixing.fit_rates(members, {"a": 0.9, "b": 0.1}, ["a", "b"], max_steps=3)
+    assert tokens == pytest.approx([20, 20])
