@@ -93,7 +93,8 @@ def occupancy_forecast(nightly: DataFrame, horizon_days: int = 28, basis_weeks:
     future night is the mean of the same weekday over the last
     ``basis_weeks`` weeks, times the ratio of the last four weeks' mean to
     the four weeks before them, held between 0.5 and 2 so that a room type
-    that has just opened or closed does not run away.
+    that has just opened or closed does not run away.  Weekdays on which a room
+    type had no stays in those weeks get 0.
     """
     last = nightly.agg(F.max("night")).scalar()
     hist = nightly.filter(F.col("night") > F.date_sub(last, 7 * basis_weeks))
@@ -106,9 +107,10 @@ def occupancy_forecast(nightly: DataFrame, horizon_days: int = 28, basis_weeks:
         F.coalesce(F.try_divide(F.sum(F.when(recent, F.col("rooms_occupied"))),
                                 F.sum(F.when(before, F.col("rooms_occupied")))), F.lit(1.0)).alias("trend"))
     future = (nightly.select("room_type").distinct()
-              .withColumn("night", F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days)))))
-    return (future.join(base, ["room_type"], "left").filter(F.col("dow") == F.dayofweek("night"))
-            .join(trend, "room_type", "left")
+              .withColumn("night", F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days))))
+              .withColumn("dow", F.dayofweek("night")))
+    return (future.join(base, ["room_type", "dow"], "left").fillna(0.0, subset=["base"])
+            .join(trend, "room_type", "left").fillna(1.0, subset=["trend"])
             .select("room_type", "night",
                     F.round(F.col("base") * F.least(F.greatest(F.col("trend"), F.lit(0.5)), F.lit(2.0)), 2)
                     .alias("forecast_rooms_occupied")))

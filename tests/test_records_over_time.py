@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from staylytics import jobs
-from staylytics.operators import history
+from staylytics.operators import history, models
 from staylytics.operators.identity import GOLDEN_COLUMNS
 from staylytics.schemas import STAY_DATA_COLUMNS
 from staylytics.sources import landing
@@ -54,3 +54,11 @@ def test_golden_records_match_a_search(spark, folder):
     assert {r.person_id: tuple(r)[1:] for r in got} == want and len(got) == len(want)
     ids = [i for r in got for i in r.guest_ids]
     assert len(ids) == len(set(ids)) == len(person)
+
+
+def test_forecast_has_every_night_of_a_weekend_room_type(spark):
+    start = dt.date(2025, 1, 6)  # a Monday
+    nights = [(start + dt.timedelta(days=i), kind, 4) for i in range(70) for kind in ("Daily", "Weekend") if kind == "Daily" or i % 7 > 4]
+    got = models.occupancy_forecast(spark.createDataFrame(nights, "night date, room_type string, rooms_occupied long")).collect()
+    assert len(got) == 2 * 28
+    assert all(r.forecast_rooms_occupied == (4 if r.room_type == "Daily" or r.night.weekday() > 4 else 0) for r in got)
