@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     now = (edges.where(F.col(a) != F.col(b))
            .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other"))
            .distinct().checkpoint())
-    state = None
+    state = (0, None)  # of an empty table
     while True:
         size, digest = now.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
         if (size, digest) == state:
