@@ -227,13 +227,12 @@ def _candidate_links(docs: DataFrame, width: int, percent: int, buckets: int, co
     return packed.groupBy("bucket").applyInPandas(meet, "a long, b long").distinct()
 
 
-def links_within(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Enough links between similar sets to connect all that similar sets connect.
+def groups_within(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """A group number for each set; sets that chains of similar ones connect share it.
 
-    Every pair is judged by exact counts; only links that join two groups not
-    yet connected are returned, one fewer than there are sets at most.  Sets of
-    the largest group are left for last: once all others have been compared with
-    every set, those need no turn of their own.
+    Every pair is judged by exact counts, unless the two are connected already.
+    Sets of the largest group are left for last: once all others have been compared
+    with every set, those need no turn of their own.
     """
     sizes = np.array([len(s) for s in sets])
     values, column = np.unique(np.concatenate(sets), return_inverse=True)
@@ -242,9 +241,8 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
     owner = np.repeat(np.arange(len(sets)), sizes)[by_value]
     at = np.searchsorted(column[by_value], np.arange(len(values) + 1))
     repeats = np.diff(at)
-    root, links = np.arange(len(sets)), []
-    waiting, largest = np.ones(len(sets), bool), -1
-    while len(links) < len(sets) - 1 and len(left := np.flatnonzero(waiting & (root != largest))):
+    root, waiting, largest = np.arange(len(sets)), np.ones(len(sets), bool), -1
+    while len(left := np.flatnonzero(waiting & (root != largest))):
         i = left[0]
         waiting[i] = False
         mine = column[begins[i]:begins[i + 1]]
@@ -253,12 +251,10 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
         where = np.repeat(at[mine] - (np.cumsum(n) - n), n) + np.arange(n.sum())
         common = np.bincount(owner[where], minlength=len(sets))
         near = np.flatnonzero((100 * common >= percent * (sizes[i] + sizes - common)) & (root != root[i]))
-        for group in np.unique(root[near]):
-            links.append((int(ids[i]), int(ids[near[root[near] == group][0]])))
         if len(near):
             root[np.isin(root, root[near])] = root[i]
             largest = np.bincount(root).argmax()
-    return links
+    return root
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -276,8 +272,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     of ``docs`` are not read.  An empty table gives an empty result.
 
     Equal sets count as one from the start.  Sets that share signatures form
-    families, whose texts are compared in blocks of a bounded size; a family
-    larger than a block is compared block against block.
+    families, whose texts are compared in blocks of a bounded size.  The task that
+    compares a family also finds its groups; only a family larger than a block is
+    compared block against block, and its groups are then put together.
     """
     spark = docs.sparkSession
     folder = new_run_folder(spark, "similar-groups")
@@ -290,7 +287,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     common = spark.sparkContext.broadcast(count_shingles(docs, width))
     families = connected_components(_candidate_links(docs, width, percent, buckets, common), "a", "b")
-    common.unpersist()
+    common.destroy()  # the families are checkpointed and never need it again
     members = distinct.join(families, distinct.set_key == families.node).select("set_key", "first_id", "component", "n")
     blocks = members.groupBy("component").agg(
         F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
@@ -299,7 +296,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
              .withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks"))
              .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .select(F.col("first_id").alias("doc_id"), "set_key", "component",
-                     F.least("block", "with").alias("x"), F.greatest("block", "with").alias("y")))
+                     F.least("block", "with").alias("x"), F.greatest("block", "with").alias("y"),
+                     (F.col("blocks") == 1).alias("whole")))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         own = {}  # a repeated doc_id also brings texts with other sets
@@ -307,10 +305,15 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
             values, begins, keys = _sets(part, width)
             own |= {key: values[i:j] for key, wanted, i, j in zip(keys.tolist(), part.column("set_key").to_pylist(), begins[:-1], begins[1:])
                     if key == wanted}
-        return pd.DataFrame(links_within(np.array(list(own)), list(own.values()), percent), columns=["a", "b"]).astype("int64")
-
-    links = docs.join(dealt, "doc_id").groupBy("component", "x", "y").applyInPandas(compare, "a long, b long")
-    found = connected_components(links, "a", "b")
+        found = pd.DataFrame({"node": list(own), "whole": rows["whole"].iloc[0]})
+        found["component"] = found.groupby(groups_within(list(own.values()), percent))["node"].transform("min")
+        return found[found["node"] != found["component"]]
+
+    (docs.join(dealt, "doc_id").groupBy("component", "x", "y")
+     .applyInPandas(compare, "node long, whole boolean, component long").write.parquet(f"{folder}/links"))
+    links = spark.read.parquet(f"{folder}/links")
+    found = links.where("whole").select("node", "component").union(
+        connected_components(links.where("not whole"), "node", "component"))
     grouped = distinct.join(found, distinct.set_key == found.node, "left").select(
         "set_key", "first_id", F.coalesce("component", "set_key").alias("group"))
     named = grouped.join(grouped.groupBy("group").agg(F.min("first_id").alias("component_id")), "group").select("set_key", "component_id")
