@@ -705,9 +705,8 @@ def batch_replay_worksheet(spark, root):
 def resume_after_stop(spark, root):
     """Audit rows of a restartable batch replay, one INSERT per stay."""
     from staylytics.plans import replay
-    runner = replay.BatchReplay(landing.stays(spark, root), _run_dir(spark, "resume_after_stop"),
-                                unit="month")
-    runner.run()
+    runner = replay.BatchReplay(landing.stays(spark, root), _run_dir(spark, "resume_after_stop"))
+    runner.run(at_once=31)
     return runner.audit_rows().select("audit_id", "stay_id", "operation_type", "new_status",
                                       "new_total_amount", "changed_at")
 

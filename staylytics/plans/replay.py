@@ -6,21 +6,21 @@ stay wins, and it overwrites whatever the fact held.  So the fact after the
 last batch holds, per stay, its first row within the latest batch that
 carried it, which one aggregation computes directly (``replayed_state``).
 
-For an operational run the batches are applied in commit units (a day, or a
-month of days when catching up).  Each unit writes its audit rows, then its
-fact changes, then a commit record; a restart skips committed units and a
-retried unit overwrites its own partial output.  The fact is kept as a log
-of per-unit changes partitioned by unit, so a unit writes only its own rows;
-the fact as of any unit is the latest change per stay up to it.
+For an operational run the input is staged once: each batch's merge, one row per
+stay, in files sorted by batch within a folder for each month.  Applying a batch
+then reads only its part of these.  It writes the audit rows of stays that no earlier batch held, then a commit record,
+which makes the batch's changes part of the fact.  A restart goes on with the
+first batch without a record, and a retried batch overwrites its own audit rows.
+The fact as of any batch is the latest change per stay up to it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from staylytics.schemas import MONEY
 
@@ -44,116 +44,129 @@ def replayed_state(stays: DataFrame) -> DataFrame:
     return _latest_batch_first_row(tagged, cols).select(*cols)
 
 
-_COMMITS = T.StructType([T.StructField("unit", T.StringType()),
-                         T.StructField("committed_at", T.TimestampNTZType())])
+_STAGED = "stage int, last_batch date"
+_COMMITS = "batch_date date, committed_at timestamp_ntz, last_audit_id long"
 
 
 class BatchReplay:
-    """Restartable replay of batches in commit units, with audit backfill.
+    """Restartable replay of nightly batches with audit backfill.
 
-    ``unit`` is ``"day"`` (one batch per commit) or ``"month"``.
+    ``stays`` is read when it is staged, which the first run does.  Call ``stage``
+    again to take in the batches that landed since.  Rows without a stay id or a
+    load time belong to no batch's merge.
     """
 
-    def __init__(self, stays: DataFrame, out_dir: str, unit: str = "day"):
+    def __init__(self, stays: DataFrame, out_dir: str):
         self.spark: SparkSession = stays.sparkSession
         self.stays = stays
         self.out_dir = out_dir
-        fmt = {"day": "yyyy-MM-dd", "month": "yyyy-MM"}[unit]
-        self.unit_col = F.date_format(F.to_date("load_timestamp"), fmt)
 
     # -- state ------------------------------------------------------------
-    def committed(self) -> set[str]:
+    def _log(self, name: str, schema: str) -> list[Row]:
+        """Records of a log with one small row per stage or batch; none before its first."""
         try:
-            log = self.spark.read.schema(_COMMITS).parquet(f"{self.out_dir}/_commits")
-            return {r["unit"] for r in log.select("unit").distinct().collect()}
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return set()
+            return self.spark.read.schema(schema).parquet(f"{self.out_dir}/{name}").collect()
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                return []
             raise
 
-    def units(self) -> list[str]:
-        """Commit units present in the input: one small row per unit."""
-        rows = (self.stays.select(self.unit_col.alias("u")).filter(F.col("u").isNotNull())
-                .distinct().orderBy("u").collect())
-        return [r["u"] for r in rows]
-
-    def _table(self, name: str, units: set[str]) -> DataFrame | None:
-        if not units:
-            return None
-        df = self.spark.read.parquet(f"{self.out_dir}/{name}")
-        return df.filter(F.col("unit").isin(sorted(units)))
-
-    def fact_log(self) -> DataFrame | None:
-        return self._table("fact_log", self.committed())
-
-    def audit_rows(self) -> DataFrame | None:
-        return self._table("audit", self.committed())
-
-    # -- one unit ---------------------------------------------------------
-    def _next_audit_id(self, done: set[str]) -> int:
-        prior = self._table("audit", done)
-        if prior is None:
-            return 1
-        return prior.select(F.coalesce(F.max("audit_id"), F.lit(0))).first()[0] + 1
-
-    def apply_unit(self, unit: str, stop_before_publish: bool = False,
-                   done: set[str] | None = None, next_id: int | None = None) -> int:
-        """Apply one unit and return the next free audit id.
-
-        ``done`` and ``next_id`` default to what the committed output says;
-        a run passes them along to avoid re-reading them for every unit.
+    def _record(self, name: str, schema: str, rows: list[tuple]) -> None:
+        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{self.out_dir}/{name}")
+
+    def committed(self) -> set[dt.date]:
+        return {r.batch_date for r in self._log("_commits", _COMMITS)}
+
+    def changes(self) -> DataFrame:
+        """The merges of all staged batches; ``is_new`` marks each stay's first."""
+        complete = len(self._log("_staged", _STAGED))
+        return self.spark.read.parquet(f"{self.out_dir}/staged").where(F.col("stage") < complete).drop("stage")
+
+    def _changes_of(self, batches: list[dt.date]) -> DataFrame:
+        months = sorted({f"{batch:%Y-%m}" for batch in batches})
+        return self.changes().where(F.col("month").isin(months) & F.col("batch_date").isin(batches))
+
+    def batches(self) -> list[dt.date]:
+        """Dates of the staged batches: one small row per batch."""
+        return [r.batch_date for r in self.changes().select("batch_date").distinct().orderBy("batch_date").collect()]
+
+    def _of_committed(self, table: DataFrame) -> DataFrame:
+        commits = self.spark.read.schema(_COMMITS).parquet(f"{self.out_dir}/_commits")
+        return table.join(commits.select("batch_date"), "batch_date", "left_semi")
+
+    def audit_rows(self) -> DataFrame:
+        return self._of_committed(self.spark.read.parquet(f"{self.out_dir}/audit"))
+
+    def current_fact(self) -> DataFrame:
+        """Latest change per stay over the committed batches."""
+        return state_from_log(self._of_committed(self.changes()), self.stays.columns)
+
+    # -- steps ------------------------------------------------------------
+    def stage(self) -> None:
+        """Merge each batch that landed after the last staged one, in one pass over the input."""
+        done = self._log("_staged", _STAGED)
+        rows = self.stays.where("stay_id is not null and load_timestamp is not null")
+        if done:
+            rows = rows.where(F.col("load_timestamp") >= F.lit(max(r.last_batch for r in done) + dt.timedelta(days=1)))
+        merged = batch_merges(with_batch(rows), self.stays.columns)
+        # At most one row per batch is left of a stay, however often it was sent.
+        earlier = F.lag("batch_date").over(Window.partitionBy("stay_id").orderBy("batch_date"))
+        merged = merged.withColumn("is_new", earlier.isNull())
+        if done:
+            known = self.changes().where("is_new").select("stay_id", F.lit(True).alias("known"))
+            merged = (merged.join(known, "stay_id", "left")
+                      .withColumn("is_new", F.col("is_new") & F.col("known").isNull()).drop("known"))
+        path = f"{self.out_dir}/staged/stage={len(done)}"
+        write_by_batch(merged.withColumn("month", F.date_format("batch_date", "yyyy-MM")), path, "month")
+        last = self.spark.read.parquet(path).agg(F.max("batch_date")).first()[0]
+        if last is not None:
+            self._record("_staged", _STAGED, [(len(done), last)])
+
+    def apply(self, batches: list[dt.date], stop_before_commit: bool = False) -> None:
+        """Write the audit rows of the given batches, then commit each of them."""
+        last_id = max((r.last_audit_id for r in self._log("_commits", _COMMITS)), default=0)
+        written = Observation()
+        audit = (self._changes_of(batches).where("is_new").select(
+            (F.lit(last_id + 1) + F.monotonically_increasing_id()).alias("audit_id"),
+            "stay_id", F.lit("INSERT").alias("operation_type"), F.col("status").alias("new_status"),
+            F.col("total_amount").cast(MONEY).alias("new_total_amount"),
+            F.localtimestamp().alias("changed_at"), "batch_date")
+            .observe(written, F.max("audit_id").alias("last_id")))
+        # A retry begins with the same batch, so it replaces what was left behind.
+        audit.write.mode("overwrite").parquet(f"{self.out_dir}/audit/first={batches[0]}")
+        if not stop_before_commit:
+            last_id, now = written.get["last_id"] or last_id, dt.datetime.now()
+            self._record("_commits", _COMMITS, [(batch, now, last_id) for batch in batches])
+
+    def run(self, at_once: int = 1, stop_after: int | None = None) -> None:
+        """Apply every uncommitted batch in order, ``at_once`` in one job to catch up.
+
+        ``stop_after`` ends the run early, after that number of jobs.
         """
-        done = self.committed() if done is None else done
-        next_id = self._next_audit_id(done) if next_id is None else next_id
-        rows = self.stays.filter((self.unit_col == unit) & F.col("stay_id").isNotNull())
-        tagged = with_batch(rows)
-        cols = [c for c in self.stays.columns]
-        changes = _latest_batch_first_row(tagged, cols).select(*cols)
-        seen = self._table("fact_log", done)
-        order = F.struct("batch_date", "ingest_seq")
-        firsts = tagged.groupBy("stay_id").agg(
-            F.min_by("status", order).alias("new_status"),
-            F.min_by("total_amount", order).alias("new_total_amount"))
-        if seen is not None:
-            firsts = firsts.join(seen.select("stay_id"), "stay_id", "left_anti")
-        audit = firsts.select(
-            (F.lit(next_id) + F.monotonically_increasing_id()).alias("audit_id"),
-            "stay_id", F.lit("INSERT").alias("operation_type"),
-            "new_status", F.col("new_total_amount").cast(MONEY).alias("new_total_amount"),
-            F.localtimestamp().alias("changed_at"), F.lit(unit).alias("unit"))
-        # Audit rows first, then the fact changes, then the commit record.
-        path = f"{self.out_dir}/audit/unit={unit}"
-        audit.write.mode("overwrite").parquet(path)
-        written_max = self.spark.read.parquet(path).select(F.max("audit_id")).first()[0]
-        if stop_before_publish:
-            return next_id
-        changes.write.mode("overwrite").parquet(f"{self.out_dir}/fact_log/unit={unit}")
-        commit = self.spark.createDataFrame([(unit, dt.datetime.now())], _COMMITS)
-        commit.coalesce(1).write.mode("append").parquet(f"{self.out_dir}/_commits")
-        return next_id if written_max is None else max(next_id, written_max + 1)
-
-    def run(self, stop_after: int | None = None) -> None:
-        """Apply every uncommitted unit in order; ``stop_after`` stops early."""
+        if not self._log("_staged", _STAGED):
+            self.stage()
         done = self.committed()
-        next_id = self._next_audit_id(done)
-        applied = 0
-        for unit in self.units():
-            if unit in done:
-                continue
-            if stop_after is not None and applied >= stop_after:
-                return
-            next_id = self.apply_unit(unit, done=done, next_id=next_id)
-            done = done | {unit}
-            applied += 1
+        waiting = [batch for batch in self.batches() if batch not in done]
+        for start in range(0, len(waiting), at_once)[:stop_after]:
+            self.apply(waiting[start:start + at_once])
 
-    def current_fact(self) -> DataFrame:
-        """Latest change per stay over the committed units."""
-        log = self.fact_log()
-        order = F.struct("unit", "batch_date", (-F.col("ingest_seq")).alias("neg"))
-        cols = [c for c in self.stays.columns if c != "stay_id"]
-        tagged = log.withColumn("batch_date", F.to_date("load_timestamp"))
-        return (tagged.groupBy("stay_id").agg(*[F.max_by(c, order).alias(c) for c in cols])
-                .select(*self.stays.columns))
+
+def batch_merges(tagged: DataFrame, columns: list[str]) -> DataFrame:
+    """The first landed row of each stay in each batch."""
+    cols = [c for c in columns if c != "stay_id"]
+    return (tagged.filter(F.col("stay_id").isNotNull()).groupBy("stay_id", "batch_date")
+            .agg(*[F.min_by(c, "ingest_seq").alias(c) for c in cols]))
+
+
+def write_by_batch(merges: DataFrame, path: str, folder: str = "batch_date") -> None:
+    """Write merges sorted by batch, into a folder for each value of column ``folder``.
+
+    Range partitioning gives each task a run of consecutive batches, so each
+    folder gets few files, while a very large batch is still split over several tasks.
+    """
+    parts = int(merges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (merges.repartitionByRange(parts, "batch_date", "stay_id").sortWithinPartitions(folder, "batch_date")
+     .write.mode("overwrite").partitionBy(folder).parquet(path))
 
 
 def write_batches(stays: DataFrame, out_dir: str) -> DataFrame:
@@ -164,18 +177,10 @@ def write_batches(stays: DataFrame, out_dir: str) -> DataFrame:
     Returns a reader over the change log.
     """
     tagged = with_batch(stays)
-    # Range-partitioning by (batch_date, ingest_seq) gives each task a run of
-    # consecutive batches, so each batch folder gets few files, while a very
-    # large batch is still split over several tasks.
     parts = int(stays.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (tagged.repartitionByRange(parts, "batch_date", "ingest_seq").sortWithinPartitions("batch_date")
      .write.mode("overwrite").partitionBy("batch_date").parquet(f"{out_dir}/stg_checkin_checkout"))
-    cols = [c for c in stays.columns if c != "stay_id"]
-    order = F.col("ingest_seq")
-    per_batch = (tagged.filter(F.col("stay_id").isNotNull()).groupBy("stay_id", "batch_date")
-                 .agg(*[F.min_by(c, order).alias(c) for c in cols]))
-    (per_batch.repartitionByRange(parts, "batch_date", "stay_id").sortWithinPartitions("batch_date")
-     .write.mode("overwrite").partitionBy("batch_date").parquet(f"{out_dir}/fact_log"))
+    write_by_batch(batch_merges(tagged, stays.columns), f"{out_dir}/fact_log")
     return stays.sparkSession.read.parquet(f"{out_dir}/fact_log")
 
 

@@ -99,7 +99,7 @@ def test_rooms_series_estimate_within_five_percent(spark):
 
 
 def _replay(spark, out, **kw):
-    runner = replay.BatchReplay(landing.stays(spark, data_dir("sf0.001")), out, unit="month")
+    runner = replay.BatchReplay(landing.stays(spark, data_dir("sf0.001")), out)
     runner.run(**kw)
     return runner
 
@@ -110,14 +110,14 @@ def _audit_set(runner):
 
 
 def test_replay_resumes_without_loss_or_repeat(spark):
-    whole = _replay(spark, tempfile.mkdtemp(prefix="replay-"))
+    whole = _replay(spark, tempfile.mkdtemp(prefix="replay-"), at_once=100)
     out = tempfile.mkdtemp(prefix="replay-")
     first = _replay(spark, out, stop_after=3)
+    assert sorted(first.committed()) == first.batches()[:3]
+    first.apply(first.batches()[3:5], stop_before_commit=True)
     assert len(first.committed()) == 3
-    units = first.units()
-    pending = [u for u in units if u not in first.committed()][0]
-    first.apply_unit(pending, stop_before_publish=True)
-    resumed = _replay(spark, out)
+    resumed = _replay(spark, out, at_once=100)
+    assert sorted(resumed.committed()) == resumed.batches()
     assert _audit_set(resumed) == _audit_set(whole)
     assert resumed.audit_rows().select("stay_id").distinct().count() == resumed.audit_rows().count()
     a = sorted(tuple(r) for r in resumed.current_fact().collect())
@@ -127,6 +127,25 @@ def test_replay_resumes_without_loss_or_repeat(spark):
     assert a == set_based
 
 
+def test_replay_reads_its_input_once_and_takes_in_later_batches(spark):
+    stays = landing.stays(spark, data_dir("sf0.001"))
+    folder, out = tempfile.mkdtemp(prefix="landed-"), tempfile.mkdtemp(prefix="replay-")
+    stays.where("load_timestamp < '2024-01-01'").write.parquet(f"{folder}/a")
+    runner = replay.BatchReplay(spark.read.parquet(f"{folder}/a"), out)
+    runner.stage()
+    # Once staged, batches are applied without the landed rows.
+    gone = replay.BatchReplay(spark.read.parquet(f"{folder}/a").where("raise_error('read again') is null"), out)
+    gone.run(at_once=100)
+    before = gone.audit_rows().count()
+    later = replay.BatchReplay(stays, out)
+    later.stage()
+    later.run(at_once=200)
+    whole = replay.replayed_state(stays)
+    assert 0 < before < later.audit_rows().count() == whole.count()
+    assert later.audit_rows().select("audit_id").distinct().count() == whole.count()
+    assert sorted(map(tuple, later.current_fact().collect())) == sorted(map(tuple, whole.collect()))
+
+
 def test_streaming_upsert_restart_and_duplicate_delivery(spark):
     root = data_dir("sf0.001")
     stays = landing.stays(spark, root)
