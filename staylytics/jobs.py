@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from staylytics.functions import expressions as X
@@ -318,10 +318,10 @@ def drop_invalid_stays(spark, root):
     from staylytics.sources import staging
     stays, guests, rooms = _inputs(spark, root)
     out = _run_dir(spark, "drop_invalid_stays")
-    kept = staging.replace_table(quality.drop_invalid(stays, guests, rooms), f"{out}/kept")
-    staging.replace_table(
-        stays.agg(F.count("*").alias("extracted")).withColumn("dropped", F.col("extracted") - kept.count()),
-        f"{out}/drop_counts")
+    counted = Observation()
+    kept = staging.replace_table(quality.drop_invalid(stays, guests, rooms, counted), f"{out}/kept")
+    counts = (counted.get.get("extracted", 0), counted.get.get("dropped", 0))
+    staging.replace_table(spark.createDataFrame([counts], "extracted long, dropped long"), f"{out}/drop_counts")
     return kept
 
 
@@ -661,33 +661,24 @@ def load_counts(spark, root):
     """Row counts of one load under each rule set."""
     from staylytics.operators import changes
     stays, guests, rooms = _inputs(spark, root)
-    audit = landing.audit_log(spark, root)
     ws_fact = worksheet_fact(spark, root, STAY_ONLY)
-    kept = quality.drop_invalid(stays, guests, rooms)
-
-    def measure(variant, name, df):
-        return df.agg(F.count("*").alias("row_count")).select(
-            F.lit(variant).alias("variant"), F.lit(name).alias("measure"), "row_count")
-
-    parts = [
-        measure("worksheet", "extracted", stays),
-        stays.limit(0).agg(F.count("*").alias("row_count")).select(
-            F.lit("worksheet").alias("variant"), F.lit("dropped").alias("measure"), "row_count"),
-        measure("worksheet", "enriched", ws_fact),
-        measure("worksheet", "upserted", ws_fact),
-        measure("worksheet", "audited", changes.audit_backfill(ws_fact, audit)),
-        measure("worksheet", "fact", ws_fact),
-        measure("script", "extracted", stays),
-        measure("script", "dropped", quality.invalid_rows(stays, guests, rooms)),
-        measure("script", "enriched", kept),
-        measure("script", "upserted", kept.filter(F.col("stay_id").isNotNull())),
-        measure("script", "audited", changes.audit_changes(_valid_versions(spark, root))),
-        measure("script", "fact", script_fact(spark, root, STAY_ONLY)),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows, valid = F.count("*"), quality.valid_condition()
+
+    def counts(df, **measures):
+        """One pass over ``df`` for measures named variant_measure."""
+        long = df.agg(*(m.alias(name) for name, m in measures.items())).unpivot([], list(measures), "name", "row_count")
+        return long.select(F.split_part("name", F.lit("_"), F.lit(1)).alias("variant"),
+                           F.split_part("name", F.lit("_"), F.lit(2)).alias("measure"), "row_count")
+
+    return reduce(DataFrame.union, [
+        counts(quality.with_membership(stays, guests, rooms),
+               worksheet_extracted=rows, worksheet_dropped=F.lit(0).cast("long"), script_extracted=rows,
+               script_dropped=F.count_if(~valid), script_enriched=F.count_if(valid),
+               script_upserted=F.count_if(valid & F.col("stay_id").isNotNull())),
+        counts(ws_fact, worksheet_enriched=rows, worksheet_upserted=rows, worksheet_fact=rows),
+        counts(changes.audit_backfill(ws_fact, landing.audit_log(spark, root)), worksheet_audited=rows),
+        counts(changes.audit_changes(_valid_versions(spark, root)), script_audited=rows),
+        counts(script_fact(spark, root, STAY_ONLY), script_fact=rows)])
 
 
 def batch_replay_worksheet(spark, root):

@@ -7,7 +7,7 @@ hot guest or room does not land in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from staylytics.operators.joins import hot_key_values, lookup
@@ -78,14 +78,19 @@ def valid_condition():
             & (F.col("total_amount") >= 0)).eqNullSafe(True)
 
 
-def drop_invalid(stays: DataFrame, guests: DataFrame, rooms: DataFrame) -> DataFrame:
+def drop_invalid(stays: DataFrame, guests: DataFrame, rooms: DataFrame,
+                 counted: Observation | None = None) -> DataFrame:
     """Keep rows with a known guest and room, a check-in and a total >= 0.
 
     A NULL total is dropped, reversed dates are kept, and repeated master rows
-    never multiply stay rows.
+    never multiply stay rows.  ``counted`` learns how many rows were ``extracted``
+    and ``dropped`` while the result is computed.
     """
-    return (with_membership(stays, guests, rooms).filter(valid_condition())
-            .drop("_guest_known", "_room_known"))
+    flagged = with_membership(stays, guests, rooms)
+    if counted is not None:
+        flagged = flagged.observe(counted, F.count("*").alias("extracted"),
+                                  F.count_if(~valid_condition()).alias("dropped"))
+    return flagged.filter(valid_condition()).drop("_guest_known", "_room_known")
 
 
 def invalid_rows(stays: DataFrame, guests: DataFrame, rooms: DataFrame) -> DataFrame:

@@ -2,9 +2,12 @@
 
 import tempfile
 
+import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from staylytics import jobs
+from staylytics.operators import quality
 from staylytics.plans import script, worksheet
 from staylytics.sources import landing
 from staylytics.sources.load_tables import LoadTables
@@ -87,6 +90,16 @@ def test_load_counts_add_up(spark):
     assert c[("worksheet", "dropped")] == 0
 
 
+@pytest.mark.parametrize("condition", ["true", "false"])
+def test_dropped_rows_are_counted_while_valid_rows_are_computed(spark, condition):
+    root, counted = data_dir(ROOT), Observation()
+    stays = landing.stays(spark, root).where(condition)
+    kept = quality.drop_invalid(stays, landing.guests(spark, root), landing.rooms(spark, root), counted).collect()
+    n = stays.count()
+    assert counted.get.get("extracted", 0) == n
+    assert counted.get.get("dropped", 0) == n - len(kept)
+
+
 def test_plans_stay_on_the_jvm_and_push_filters(spark):
     root = data_dir(ROOT)
     plan = jobs.worksheet_fact(spark, root)._jdf.queryExecution().executedPlan().toString()
