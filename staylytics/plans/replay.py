@@ -82,10 +82,6 @@ class BatchReplay:
         complete = len(self._log("_staged", _STAGED))
         return self.spark.read.parquet(f"{self.out_dir}/staged").where(F.col("stage") < complete).drop("stage")
 
-    def _changes_of(self, batches: list[dt.date]) -> DataFrame:
-        months = sorted({f"{batch:%Y-%m}" for batch in batches})
-        return self.changes().where(F.col("month").isin(months) & F.col("batch_date").isin(batches))
-
     def batches(self) -> list[dt.date]:
         """Dates of the staged batches: one small row per batch."""
         return [r.batch_date for r in self.changes().select("batch_date").distinct().orderBy("batch_date").collect()]
@@ -122,11 +118,16 @@ class BatchReplay:
         if last is not None:
             self._record("_staged", _STAGED, [(len(done), last)])
 
-    def apply(self, batches: list[dt.date], stop_before_commit: bool = False) -> None:
-        """Write the audit rows of the given batches, then commit each of them."""
+    def apply(self, batches: list[dt.date], stop_before_commit: bool = False, changes: DataFrame | None = None) -> None:
+        """Write the audit rows of the given batches, then commit each of them.
+
+        A run passes ``changes`` along, so that their folders are listed only once.
+        """
         last_id = max((r.last_audit_id for r in self._log("_commits", _COMMITS)), default=0)
         written = Observation()
-        audit = (self._changes_of(batches).where("is_new").select(
+        months = sorted({f"{batch:%Y-%m}" for batch in batches})
+        mine = (self.changes() if changes is None else changes).where(F.col("month").isin(months) & F.col("batch_date").isin(batches))
+        audit = (mine.where("is_new").select(
             (F.lit(last_id + 1) + F.monotonically_increasing_id()).alias("audit_id"),
             "stay_id", F.lit("INSERT").alias("operation_type"), F.col("status").alias("new_status"),
             F.col("total_amount").cast(MONEY).alias("new_total_amount"),
@@ -145,10 +146,10 @@ class BatchReplay:
         """
         if not self._log("_staged", _STAGED):
             self.stage()
-        done = self.committed()
+        done, changes = self.committed(), self.changes()
         waiting = [batch for batch in self.batches() if batch not in done]
         for start in range(0, len(waiting), at_once)[:stop_after]:
-            self.apply(waiting[start:start + at_once])
+            self.apply(waiting[start:start + at_once], changes=changes)
 
 
 def batch_merges(tagged: DataFrame, columns: list[str]) -> DataFrame:
