@@ -834,7 +834,9 @@ def guest_golden_records(spark, root):
 def cancellation_propensity(spark, root):
     """Cancellation probability of each open booking from a model trained on finished stays."""
     from staylytics.operators import models
-    return models.cancellation_propensity(landing.stays(spark, root))
+    from staylytics.sources import staging
+    path = f"{_run_dir(spark, 'cancellation_propensity')}/booking_features"
+    return models.cancellation_propensity(landing.stays(spark, root), lambda rows: staging.replace_table(rows, path))
 
 
 def occupancy_forecast(spark, root):

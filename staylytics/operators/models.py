@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -74,12 +76,18 @@ def propensity_pipeline() -> Pipeline:
     ])
 
 
-def cancellation_propensity(stays: DataFrame) -> DataFrame:
-    """Cancellation probability of each open booking (latest status CheckedIn, no check-out)."""
-    feats = booking_features(stays)
+def cancellation_propensity(stays: DataFrame, write: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Cancellation probability of each open booking (latest status CheckedIn, no check-out).
+
+    Training and scoring read the features several times, so ``write`` stores
+    them first and returns them as written.
+    """
+    is_open = F.coalesce((F.col("_status") == "CHECKEDIN") & F.col("checkout_ts").isNull(), F.lit(False))
+    feats = write(booking_features(stays).select(
+        "stay_id", "guest_id", "source", "lead_time_days", "rate", "guest_prior_stays", "guest_prior_cancel_rate",
+        "label", is_open.alias("open")).filter(F.col("open") | F.col("label").isNotNull()))
     model = propensity_pipeline().fit(feats.filter(F.col("label").isNotNull()))
-    open_ = feats.filter((F.col("_status") == "CHECKEDIN") & F.col("checkout_ts").isNull())
-    scored = model.transform(open_)
+    scored = model.transform(feats.filter("open"))
     return scored.select(
         "stay_id", "guest_id", F.col("source").alias("booking_source"), "lead_time_days",
         F.col("rate").alias("room_rate"), "guest_prior_stays", "guest_prior_cancel_rate",

@@ -172,6 +172,15 @@ def test_cancellation_model_beats_chance_on_held_out_stays(spark):
     assert auc > 0.55
 
 
+def test_cancellation_scores_read_stored_features_only(spark):
+    scored = jobs.cancellation_propensity(spark, data_dir("sf0.001"))
+    files = scored.inputFiles()
+    assert files and all("/booking_features/" in f for f in files)
+    last = {r.stay_id: r for r in sorted(landing.stays(spark, data_dir("sf0.001")).collect(), key=lambda r: r.ingest_seq)}
+    want = {k for k, r in last.items() if k is not None and (r.status or "").strip(" ").upper() == "CHECKEDIN" and r.checkout_ts is None}
+    assert {r.stay_id for r in scored.collect()} == want
+
+
 def test_forecast_beats_flat_mean_on_last_weeks(spark):
     nightly = jobs.nightly_occupancy_by_room_type(spark, data_dir("sf0.01")).persist()
     last = nightly.agg(F.max("night")).first()[0]
