@@ -7,11 +7,16 @@ version with the one before it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylytics.schemas import MONEY
 
+#: Keys that are sent to every task at most, some 40 bytes each; longer lists are shuffled.
+SENT_KEYS = 4_000_000
+
 
 def upsert(target: DataFrame, source: DataFrame, key: str = "stay_id") -> DataFrame:
     """Merge ``source`` into ``target`` by ``key``: matches are overwritten in
@@ -23,6 +28,26 @@ def upsert(target: DataFrame, source: DataFrame, key: str = "stay_id") -> DataFr
     return kept.unionByName(source.select(*target.columns))
 
 
+def upsert_stored(target: DataFrame, source: DataFrame, keys: DataFrame, write: Callable[[DataFrame], DataFrame],
+                  key: str = "stay_id") -> DataFrame:
+    """``upsert`` into a large stored ``target`` whose keys are never NULL.
+
+    Which target rows are overwritten is settled on keys alone, so that its wide
+    rows stay where they are: ``keys`` has the keys of ``source``, repeats
+    allowed, and ``write`` stores the marked keys and returns them as written.
+    The shorter list, of overwritten or of kept keys, then picks the rows.
+    """
+    new = keys.select(key).distinct().withColumn("overwritten", F.lit(True))
+    marked = write(target.select(key).join(new, key, "left").fillna(False, subset=["overwritten"]))
+    counts = {r["overwritten"]: r["count"] for r in marked.groupBy("overwritten").count().collect()}
+    overwritten, kept = counts.get(True, 0), counts.get(False, 0)
+    few = marked.filter(F.col("overwritten") == F.lit(overwritten <= kept)).select(key)
+    if min(overwritten, kept) <= SENT_KEYS:
+        few = F.broadcast(few)
+    rows = target.join(few, key, "left_anti" if overwritten <= kept else "left_semi")
+    return rows.unionByName(source.select(*target.columns))
+
+
 def _changed(old, new):
     return ~old.eqNullSafe(new)
 

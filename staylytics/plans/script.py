@@ -79,7 +79,8 @@ def run_load(stays: DataFrame, guests: DataFrame, rooms: DataFrame, tables: Load
         "stg_checkin_checkout": lambda: (load.append if append else load.replace)("stg_checkin_checkout", stay_rows)}))
     written["bill_discrepancy_count"] = load.replace(
         "bill_discrepancy_count", written["bill_discrepancies"].agg(F.count("*").alias("warnings")))
-    fact = load.replace("guest_stay", changes.upsert(prior, source))
+    fact = load.replace("guest_stay", changes.upsert_stored(
+        prior, source, kept, lambda keys: load.replace("merged_keys", keys)))
     versions = dedupe.distinct_versions(kept.filter(F.col("stay_id").isNotNull()))
     written["audit_new"] = load.append("guest_stay_audit", changes.log_entries(changes.audit_changes(versions, prior), log))
     if with_reports:

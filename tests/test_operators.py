@@ -117,6 +117,20 @@ def test_upsert_is_idempotent_and_keeps_keys_unique(spark):
     assert sorted(once.collect()) == sorted(twice.collect()) == [(1, "a"), (2, "B"), (3, "C")]
 
 
+def test_upsert_into_a_stored_table_leaves_its_rows_in_place(spark, tmp_path):
+    def write(keys):
+        keys.write.mode("overwrite").parquet(f"{tmp_path}/keys")
+        return spark.read.parquet(f"{tmp_path}/keys")
+
+    spark.range(100).selectExpr("id AS stay_id", "'old' AS v").write.parquet(f"{tmp_path}/stays")
+    target = spark.read.parquet(f"{tmp_path}/stays")
+    for first in (3, 95):  # nearly all rows are overwritten, or hardly any
+        batch = spark.range(first, 110).selectExpr("id AS stay_id", "'new' AS v")
+        merged = changes.upsert_stored(target, batch, batch.unionByName(batch), write)
+        assert "hashpartitioning" not in merged._jdf.queryExecution().executedPlan().toString()
+        assert sorted(merged.collect()) == [(i, "old" if i < first else "new") for i in range(110)]
+
+
 def test_audit_changes_compare_with_previous_version(spark):
     v = spark.createDataFrame([
         (1, 10, "CheckedIn", Decimal("100.10")), (2, 10, "CheckedIn", Decimal("100.10")),
