@@ -69,7 +69,8 @@ def run_full_load(stays: DataFrame, guests: DataFrame, rooms: DataFrame, tables:
     written = write_outputs(load, {"staging_row_counts": staging_row_counts(stg),
                                    "quality_report": quality.quality_report(s, g, r, "worksheet")})
     source = enrich.fact_worksheet(s, g, r, as_of, load_ts)
-    fact = load.replace("guest_stay", changes.upsert(tables.read("guest_stay"), source))
+    fact = load.replace("guest_stay", changes.upsert_stored(
+        tables.read("guest_stay"), source, s, lambda keys: load.replace("merged_keys", keys)))
     written["audit_new"] = load.append("guest_stay_audit", changes.log_entries(changes.audit_backfill(fact, log), log))
     if with_reports:
         written.update(write_outputs(load, worksheet_reports(fact, r, day)))
