@@ -64,7 +64,7 @@ class Load:
 
     def _write(self, name: str, rows: DataFrame, kept: list[int]) -> DataFrame:
         path = self.tables.folder(name, self.number)
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.mode("overwrite").option("compression", "zstd").parquet(path)
         self._loads[name] = [*kept, self.number]
         return self.tables.spark.read.schema(rows.schema).parquet(path)
 

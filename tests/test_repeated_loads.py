@@ -93,6 +93,12 @@ def test_a_stopped_load_leaves_nothing_and_its_retry_replaces_it(spark, tmp_path
         assert tables.read("guest_stay_audit").count() == 20 * (number + 1)
 
 
+def test_load_tables_are_stored_compactly(spark, tmp_path):
+    load = LoadTables(spark, str(tmp_path)).begin()
+    rows = load.replace("guest_stay_audit", landing.audit_log(spark, data_dir("sf0.001")))
+    assert rows.inputFiles() and all(f.endswith(".zstd.parquet") for f in rows.inputFiles())
+
+
 def test_sql_tables_follow_repeated_loads(spark):
     root = data_dir("sf0.001")
     stays, guests, rooms = landing.stays(spark, root), landing.guests(spark, root), landing.rooms(spark, root)
