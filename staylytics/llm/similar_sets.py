@@ -10,11 +10,17 @@ sets share a signature.
 Passages that many unrelated documents quote would make those share signatures
 too.  So the domain leaves out shingles that are too common, as long as enough of
 a set remains; leaving shingles out of both sets never makes them differ more.
+
+Near copies share many signatures, and each would report the same link again.  So
+signatures link kins, not sets: a kin is named by one rare shingle that most near
+copies have in common, and two signatures of one kin make no link.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -60,12 +66,21 @@ class Commonness:
     ``levels`` has 0 for slots counted once at most, and ``STEPS`` more for each
     doubling.  The first domain holds shingles hardly more common than the mean
     slot; each later one goes eight times further, and the last holds all.
+
+    The levels may come as compressed regions, which are unpacked where they are
+    first used, so that the driver never holds the whole table.
     """
 
-    def __init__(self, levels: np.ndarray, mean: float):
-        self.levels = levels
+    def __init__(self, levels: np.ndarray | list[bytes], mean: float):
+        self._given = levels
         self.limits = STEPS * np.log2((mean + 4 * mean**0.5 + 8) * 8.0 ** np.arange(3))
 
+    @cached_property
+    def levels(self) -> np.ndarray:
+        if isinstance(self._given, np.ndarray):
+            return self._given
+        return np.frombuffer(b"".join(map(zlib.decompress, self._given)), np.uint8)
+
     def of(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first domain that each shingle is in, and whether no other set has it."""
         level = self.levels[(values >> SLOT_SHIFT).astype(np.int64)]
@@ -130,6 +145,21 @@ def signatures(values: np.ndarray, begins: np.ndarray, percent: int, common: Com
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
+def kins(values: np.ndarray, begins: np.ndarray, keys: np.ndarray, common: Commonness) -> np.ndarray:
+    """The least shingle of each set in the first domain that holds ``ENOUGH`` of it.
+
+    Most near copies have the same one, and few other sets do.  In the wider
+    domains many unrelated sets could, so a set that needs these has its own key.
+    """
+    found, (domain, _) = keys.copy(), common.of(values)
+    for d in (1, 0):
+        at = np.flatnonzero(domain <= d)
+        first, end = np.searchsorted(at, begins[:-1]), np.searchsorted(at, begins[1:])
+        enough = (end > first) & (end - first >= ENOUGH * np.diff(begins))
+        found[enough] = values[at[first[enough]]].view(np.int64)  # shingles are sorted within a set
+    return found
+
+
 def _sets(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Shingles of a batch's texts, where each text's begin, and a key of each whole set."""
     data, offsets = text_bytes(batch.column("text"))
@@ -139,22 +169,23 @@ def _sets(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray, np
     return values, begins, mix(np.diff(sums[begins]) + np.diff(begins).astype(U64)).view(np.int64)
 
 
-def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, n_shingles and set_key; equal sets, and only they, share a key."""
+def shingle_sets(docs: DataFrame, width: int, common: Broadcast) -> DataFrame:
+    """doc_id, n_shingles, set_key and kin; equal sets, and only they, share a key."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in parts(b, "text")):
-            _, begins, keys = _sets(part, width)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(begins)), pa.array(keys)],
-                                             ["doc_id", "n_shingles", "set_key"])
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_key long")
+            values, begins, keys = _sets(part, width)
+            kin = kins(values, begins, keys, common.value)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(begins)), pa.array(keys), pa.array(kin)],
+                                             ["doc_id", "n_shingles", "set_key", "kin"])
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_key long, kin long")
 
 
 def count_shingles(docs: DataFrame, width: int) -> Commonness:
     """Count how many sets hold the shingles of each slot.
 
-    The table has a fixed size, 32 MB.  Shingles that share a slot are counted
-    together, which makes them look more common but never less.  Spark adds up
-    the slots region by region.
+    The table has a fixed size, 32 MB, and travels compressed.  Shingles that share
+    a slot are counted together, which makes them look more common but never less.
+    Spark adds up the slots region by region.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in parts(b, "text")):
@@ -172,14 +203,14 @@ def count_shingles(docs: DataFrame, width: int) -> Commonness:
     def add(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         counts = sum(np.bincount(np.frombuffer(x, np.uint16), minlength=1 << 16) for x in rows["slots"])
         levels = np.minimum(STEPS * np.log2(np.maximum(counts, 1)), 255).astype(np.uint8)
-        return pd.DataFrame({"region": [key[0]], "levels": [levels.tobytes()], "total": [counts.sum()]})
+        return pd.DataFrame({"region": [key[0]], "levels": [zlib.compress(levels, 1)], "total": [counts.sum()]})
 
-    table, total = np.zeros((REGIONS, 1 << 16), np.uint8), 0
+    table, total = [zlib.compress(bytes(1 << 16), 1)] * REGIONS, 0
     counted = docs.select("text").mapInArrow(count, "region long, slots binary").groupBy("region")
     for region, levels, n in counted.applyInPandas(add, "region long, levels binary, total long").toLocalIterator():
-        table[region] = np.frombuffer(levels, np.uint8)
+        table[region] = bytes(levels)
         total += n
-    return Commonness(table.reshape(-1), total / table.size)
+    return Commonness(table, total / (REGIONS << 16))
 
 
 def _linked(found: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -193,11 +224,11 @@ def _linked(found: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _candidate_links(docs: DataFrame, width: int, percent: int, buckets: int, common: Broadcast) -> DataFrame:
-    """Links from each set to the smallest key it shares a signature with.
+    """Links from each kin to the smallest one it shares a signature with.
 
     Signatures travel packed, one binary per bucket and slice of a batch.  A
     bucket takes a range of signatures, of which 32 more bits are sent; a chance
-    match only makes a family larger.  Of the sets in a slice that share a
+    match only makes a family larger.  Of the kins in a slice that share a
     signature only one goes to the bucket; the others are linked to it on the spot,
     so a very common signature sends one entry a slice instead of one a document.
     """
@@ -205,7 +236,7 @@ def _candidate_links(docs: DataFrame, width: int, percent: int, buckets: int, co
         for part in (p for b in batches for p in parts(b, "text")):
             values, begins, keys = _sets(part, width)
             found, of = signatures(values, begins, percent, common.value)
-            found, keys, local = _linked(found, keys[of])
+            found, keys, local = _linked(found, kins(values, begins, keys, common.value)[of])
             bucket = ((found >> U64(40)) * U64(buckets) >> U64(24)).astype(np.int64)
             cuts, low = np.searchsorted(bucket, np.arange(buckets + 1)), found.astype(np.uint32)
             rows = [(b, low[i:j].tobytes(), keys[i:j].tobytes()) for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if j > i]
@@ -271,8 +302,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     component of an equal set, if one has an id, and else null.  Other columns
     of ``docs`` are not read.  An empty table gives an empty result.
 
-    Equal sets count as one from the start.  Sets that share signatures form
-    families, whose texts are compared in blocks of a bounded size.  The task that
+    Equal sets count as one from the start.  Sets of one kin, and kins that share
+    signatures, form families, whose texts are compared in blocks of a bounded size.  The task that
     compares a family also finds its groups; only a family larger than a block is
     compared block against block, and its groups are then put together.
     """
@@ -280,17 +311,18 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     folder = new_run_folder(spark, "similar-groups")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shingle_sets(docs, width).write.parquet(f"{folder}/sets")
+    common = spark.sparkContext.broadcast(count_shingles(docs, width))
+    shingle_sets(docs, width, common).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     distinct = (sets.where("n_shingles > 0").groupBy("set_key")
-                .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n")))
+                .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("kin").alias("kin")))
 
-    common = spark.sparkContext.broadcast(count_shingles(docs, width))
     families = connected_components(_candidate_links(docs, width, percent, buckets, common), "a", "b")
     common.destroy()  # the families are checkpointed and never need it again
-    members = distinct.join(families, distinct.set_key == families.node).select("set_key", "first_id", "component", "n")
+    members = distinct.join(families, distinct.kin == families.node, "left").select(
+        "set_key", "first_id", F.coalesce("component", "kin").alias("component"), "n")
     blocks = members.groupBy("component").agg(
-        F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+        F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"), F.count("*").alias("sets")).where("sets > 1").drop("sets")
     # Block x meets every block, itself included, once: as (x, y) with x <= y.
     dealt = (members.join(blocks, "component")
              .withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks"))

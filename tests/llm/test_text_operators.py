@@ -7,6 +7,7 @@ import base64
 import hashlib
 import json
 import os
+import pickle
 import random
 import re
 from collections import defaultdict
@@ -133,6 +134,19 @@ def test_shared_passages_make_no_candidates(spark):
     assert similar_sets._candidate_links(docs, 5, 80, 4, common).isEmpty()
 
 
+def test_near_copies_make_fewer_links_than_copies(spark):
+    edited = lambda i, j: " ".join(f"w{i}-{k}" if k != 7 * j else f"new{i}-{j}" for k in range(200))
+    docs = spark.createDataFrame([(20 * i + j, edited(i, j)) for j in range(20) for i in range(10)], "doc_id long, text string").repartition(8)
+    common = spark.sparkContext.broadcast(similar_sets.count_shingles(docs, 5))
+    assert similar_sets._candidate_links(docs, 5, 80, 16, common).count() < 100
+    assert similar_sets.similar_groups(docs).select("component_id").distinct().count() == 10
+
+
+def test_counts_of_few_shingles_are_sent_small(spark):
+    docs = spark.createDataFrame([(i, f"a few words of text {i}") for i in range(50)], "doc_id long, text string")
+    assert len(pickle.dumps(similar_sets.count_shingles(docs, 5))) < 1 << 20
+
+
 def test_repeated_lines(docs, rows):
     key = lambda x: fold(x.strip(WHITE))
     held = defaultdict(set)
